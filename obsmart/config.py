@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,7 +23,11 @@ def checkpoint_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(found)
             found = sc.getCheckpointDir()
     if not found:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at storage every executor can reach")
+        # A single-machine session has no shared storage to name; use a fresh local folder.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="obsmart-checkpoints-"))
+        found = sc.getCheckpointDir()
     return found.rstrip("/")
 
 
