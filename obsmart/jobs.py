@@ -131,3 +131,374 @@ def dedup_observations(spark: SparkSession, root: str) -> DataFrame:
 
 def transform_backfill(spark: SparkSession, root: str) -> DataFrame:
     return TR.transform_backfill(_landing(spark, root))
+
+
+# Extraction from the recorded API calls.
+
+
+def _calls(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "fetch_log")
+
+
+def response_status_filter(spark: SparkSession, root: str) -> DataFrame:
+    from obsmart.plans import extract
+
+    return extract.response_status(_calls(spark, root))
+
+
+def fetch_id(spark: SparkSession, root: str, length: int = 8) -> DataFrame:
+    from obsmart.plans import extract
+
+    return extract.with_fetch_ids(extract.usable_responses(_calls(spark, root)), length).select(
+        "request_id", "city_id", "fetch_id"
+    )
+
+
+def ingest_envelope(spark: SparkSession, root: str) -> DataFrame:
+    from obsmart.plans import extract
+
+    return extract.envelopes(_calls(spark, root)).select("request_id", "envelope")
+
+
+def failed_fetch_report(spark: SparkSession, root: str) -> DataFrame:
+    from obsmart.plans import extract
+
+    return extract.failed_fetch_report(_calls(spark, root))
+
+
+def request_urls(spark: SparkSession, root: str) -> DataFrame:
+    from obsmart.plans import extract
+
+    return extract.request_urls(_calls(spark, root))
+
+
+def extract_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Land every usable response as an envelope under its UTC hour folder.
+
+    Failed calls are logged and land nothing; the others land regardless.
+    Returns the landed envelopes.
+    """
+    import logging
+
+    from pyspark.sql import functions as F
+
+    from obsmart.config import new_work_dir
+    from obsmart.plans import extract
+
+    calls = _calls(spark, root)
+    env = extract.envelopes(calls).checkpoint()
+    extract.land_envelopes(env, new_work_dir(spark, "raw") + "/raw")
+    for row in extract.failed_fetch_report(calls).collect():
+        logging.getLogger(__name__).warning("failed calls: %s", row.asDict())
+    return env.select(
+        "request_id",
+        extract.raw_object_key(F.col("request_hour"), F.col("fetch_id")).alias("object_key"),
+        "fetch_id",
+        "source",
+        "status_code",
+        "fetched_ts",
+        "request_hour",
+        "city_id",
+        "data",
+    )
+
+
+def raw_json_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Land the envelopes as JSON Lines by hour folder, then read every record back."""
+    from obsmart.config import new_work_dir
+    from obsmart.plans import extract
+
+    raw_root = new_work_dir(spark, "raw") + "/raw"
+    extract.land_envelopes(extract.envelopes(_calls(spark, root)), raw_root)
+    return extract.read_landed(spark, raw_root)
+
+
+def split_city_list(spark: SparkSession, root: str) -> DataFrame:
+    from obsmart.plans import geocode
+
+    return geocode.split_city_list(read_table(spark, root, "fetch_settings"))
+
+
+def geocode_cities(spark: SparkSession, root: str) -> DataFrame:
+    from obsmart.plans import geocode
+
+    return geocode.geocode_cities(read_table(spark, root, "fetch_settings"), read_table(spark, root, "geocode_log"))
+
+
+def geocode_failures(spark: SparkSession, root: str) -> DataFrame:
+    from obsmart.plans import geocode
+
+    return geocode.geocode_failures(read_table(spark, root, "fetch_settings"), read_table(spark, root, "geocode_log"))
+
+
+# Building the star schema from the landing zone.
+
+
+def _staged(spark: SparkSession, root: str) -> DataFrame:
+    return TR.transform_backfill(_landing(spark, root))
+
+
+def _clean_staged(spark: SparkSession, root: str) -> DataFrame:
+    from obsmart.plans import star as S
+
+    return S.clean_rows(_staged(spark, root))
+
+
+def latest_hour(landing: DataFrame) -> str | None:
+    """The most recent hour label of the landing zone: the hour an hourly run processes."""
+    from pyspark.sql import functions as F
+
+    return landing.select(F.max(L.key_hour(F.col("object_key")))).first()[0]
+
+
+def dim_location(spark: SparkSession, root: str) -> DataFrame:
+    """Stored locations, plus each new city id with the values of its first clean row."""
+    from obsmart.plans import star as S
+
+    stored = Star.stored(spark, root).location
+    adds = S.dimension_additions(_clean_staged(spark, root), stored, "location", S.staged_order())
+    cols = ["city_id", "city_name", "lat", "lon"]
+    return stored.select(*cols).unionByName(adds.select(*cols))
+
+
+def dim_weather_condition(spark: SparkSession, root: str) -> DataFrame:
+    from obsmart.plans import star as S
+
+    stored = Star.stored(spark, root).condition
+    adds = S.dimension_additions(_clean_staged(spark, root), stored, "condition", S.staged_order())
+    cols = ["condition_id", "main", "description"]
+    return stored.select(*cols).unionByName(adds.select(*cols))
+
+
+def ingest_metadata(spark: SparkSession, root: str) -> DataFrame:
+    from obsmart.plans import star as S
+
+    stored = Star.stored(spark, root).metadata
+    order = S.staged_order(["request_hour", "fetch_ts"])
+    adds = S.dimension_additions(_clean_staged(spark, root), stored, "metadata", order)
+    cols = ["fetch_id", "fetch_ts", "source"]
+    return stored.select(*cols).unionByName(adds.select(*cols))
+
+
+def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    from obsmart.plans import star as S
+
+    return S.date_rows(_clean_staged(spark, root))
+
+
+def dim_time(spark: SparkSession, root: str) -> DataFrame:
+    from obsmart.plans import star as S
+
+    return S.time_rows(_clean_staged(spark, root))
+
+
+def _stored_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    star = Star.stored(spark, root)
+    return {
+        "date": star.date,
+        "time": star.time,
+        "condition": star.condition,
+        "metadata": star.metadata,
+        "location": star.location,
+    }
+
+
+def dim_insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
+    """Natural keys of clean staged rows that each stored dimension lacks."""
+    from obsmart.plans import star as S
+
+    return S.insert_list(_clean_staged(spark, root), _stored_dimensions(spark, root), S.staged_order())
+
+
+def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Ids for the new dimension rows: above the stored maximum, dense, by natural key."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    from obsmart.operators.keys import assign_dense_ids, max_id
+    from obsmart.plans import star as S
+
+    staged = _clean_staged(spark, root).checkpoint()
+    stored = _stored_dimensions(spark, root)
+    parts = []
+    for dim in S.DIMENSION_COLUMNS:
+        key = S.DIMENSION_COLUMNS[dim][0]
+        adds = S.dimension_additions(staged, stored[dim], dim, S.staged_order())
+        ided = assign_dense_ids(adds.select(key), [key], max_id(stored[dim]))
+        parts.append(ided.select(F.lit(dim).alias("dimension"), S.natural_key_text(dim).alias("natural_key"), "id"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def fact_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Facts of a fresh build: the first clean staged row of every (city_id, date, time)."""
+    from obsmart.plans import star as S
+
+    return S.resolved_fact_rows(S.first_facts(_clean_staged(spark, root), S.staged_order()))
+
+
+def fact_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Facts of a fresh build whose (city_id, date, time) the stored facts lack."""
+    from obsmart.plans import star as S
+    from obsmart.plans.warehouse import resolved_facts
+
+    stored = resolved_facts(Star.stored(spark, root)).select("city_id", "date", "time")
+    return fact_weather(spark, root).join(stored, ["city_id", "date", "time"], "left_anti")
+
+
+def staging_append(spark: SparkSession, root: str) -> DataFrame:
+    """Append every processed hour, then the latest hour again, to an empty staging table."""
+    from obsmart.config import new_work_dir
+    from obsmart.plans.warehouse import Warehouse, append_staging
+
+    raw = _landing(spark, root)
+    wh = Warehouse(spark, new_work_dir(spark, "staging")).create()
+    append_staging(wh, TR.transform_backfill(raw).checkpoint())
+    hour = latest_hour(raw)
+    if hour is not None:
+        batch = TR.transform_batch(raw, hour)
+        # Columns in another order are matched by name.
+        append_staging(wh, batch.select(*reversed(batch.columns)).checkpoint())
+    return wh.read("staging_weather").drop("id")
+
+
+def parquet_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write all processed hours, rewrite the latest hour, read everything back."""
+    from obsmart.config import new_work_dir
+
+    raw = _landing(spark, root)
+    out = new_work_dir(spark, "processed")
+    TR.write_processed(TR.transform_backfill(raw), out)
+    hour = latest_hour(raw)
+    if hour is not None:
+        TR.write_processed(TR.transform_batch(raw, hour), out)
+    return TR.read_processed(spark, out)
+
+
+def transform_batch(spark: SparkSession, root: str, hour: str | None = None) -> DataFrame:
+    """Processed observations of one hour (default: the latest), written as that hour's Parquet."""
+    from obsmart.config import new_work_dir
+
+    raw = _landing(spark, root)
+    hour = hour or latest_hour(raw)
+    if hour is None:
+        return TR.project_processed(TR.normalize(raw.limit(0)))
+    batch = TR.transform_batch(raw, hour).checkpoint()
+    TR.write_processed(batch, new_work_dir(spark, "processed"))
+    return batch
+
+
+def hour_partition_scan(spark: SparkSession, root: str, hour: str | None = None) -> DataFrame:
+    """Every object of one hour (default: the latest), bodies included."""
+    raw = _landing(spark, root)
+    hour = hour or latest_hour(raw)
+    return L.scan_hour(raw, hour or "").select("object_key", "request_hour", "body")
+
+
+def project_rename(spark: SparkSession, root: str, hour: str | None = None) -> DataFrame:
+    """Normalized observations of one hour (default: the latest) in the fixed processed layout."""
+    raw = _landing(spark, root)
+    hour = hour or latest_hour(raw)
+    return TR.project_processed(TR.normalize(L.scan_hour(raw, hour or "")))
+
+
+def validate_batch(spark: SparkSession, root: str) -> DataFrame:
+    from obsmart.plans.warehouse import hour_violations
+
+    return hour_violations(_staged(spark, root))
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour and required column: processed rows missing a value."""
+    from pyspark.sql import functions as F
+
+    from obsmart.operators.quality import null_counts
+    from obsmart.schemas import REQUIRED_COLUMNS
+
+    counts = null_counts(_staged(spark, root), REQUIRED_COLUMNS, ["request_hour"])
+    return counts.where(F.col("missing_rows") > 0)
+
+
+# Loading the stored warehouse.
+
+
+def _seeded(spark: SparkSession, root: str, label: str):
+    from obsmart.config import new_work_dir
+    from obsmart.plans.warehouse import Warehouse
+
+    return Warehouse(spark, new_work_dir(spark, label)).seed(Star.stored(spark, root))
+
+
+def load_star(spark: SparkSession, root: str, hour: str | None = None) -> DataFrame:
+    """Load one hour (default: the latest) into a copy of the stored warehouse; all facts after."""
+    from obsmart.plans.warehouse import load_batch, resolved_facts
+
+    raw = _landing(spark, root)
+    wh = _seeded(spark, root, "load")
+    hour = hour or latest_hour(raw)
+    if hour is not None:
+        load_batch(wh, TR.transform_batch(raw, hour))
+    return resolved_facts(wh.star())
+
+
+def replay_idempotent(spark: SparkSession, root: str, hour: str | None = None) -> DataFrame:
+    """Row counts of every table after loading one hour once and after loading it again."""
+    from obsmart.plans.warehouse import load_batch
+
+    raw = _landing(spark, root)
+    wh = _seeded(spark, root, "replay")
+    hour = hour or latest_hour(raw)
+    counts = []
+    for _ in range(2):
+        if hour is not None:
+            load_batch(wh, TR.transform_batch(raw, hour))
+        counts.append(wh.counts())
+    rows = [(t, counts[0][t], counts[1][t]) for t in counts[0]]
+    return spark.createDataFrame(rows, "table_name string, rows_after_first bigint, rows_after_second bigint")
+
+
+def load_crash_recovery(spark: SparkSession, root: str, hour: str | None = None, steps_done: int = 3) -> DataFrame:
+    """Stop a load after staging and ``steps_done`` dimension writes, then replay it whole."""
+    from obsmart.plans import star as S
+    from obsmart.plans.warehouse import load_batch, load_steps, resolved_facts
+
+    raw = _landing(spark, root)
+    wh = _seeded(spark, root, "crash")
+    hour = hour or latest_hour(raw)
+    if hour is not None:
+        batch = TR.transform_batch(raw, hour).checkpoint()
+        for _, step in load_steps(wh, batch, S.staged_order(columns=batch.columns))[: 1 + steps_done]:
+            step()
+        load_batch(wh, batch)
+    return resolved_facts(wh.star())
+
+
+def hourly_weather_etl(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed hour loaded in order into the stored warehouse, a rejected hour loading nothing."""
+    from obsmart.config import new_work_dir
+    from obsmart.plans.warehouse import catch_up, resolved_facts
+
+    staged = _staged(spark, root).checkpoint()
+    TR.write_processed(staged, new_work_dir(spark, "processed"))
+    wh = _seeded(spark, root, "etl")
+    catch_up(wh, staged)
+    return resolved_facts(wh.star())
+
+
+def load_with_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Like the hourly load, but only violating rows are set aside, in a quarantine table."""
+    from obsmart.plans.warehouse import catch_up, resolved_facts
+
+    wh = _seeded(spark, root, "quarantine")
+    catch_up(wh, _staged(spark, root).checkpoint(), per_row=True)
+    return resolved_facts(wh.star())
+
+
+def raw_to_star_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The whole star schema rebuilt from the landing zone alone, hour by hour in effect."""
+    from obsmart.config import new_work_dir
+    from obsmart.plans.warehouse import Warehouse, catch_up, resolved_facts
+
+    wh = Warehouse(spark, new_work_dir(spark, "snapshot")).create()
+    catch_up(wh, _staged(spark, root).checkpoint())
+    return resolved_facts(wh.star())
