@@ -502,3 +502,182 @@ def raw_to_star_snapshot(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, new_work_dir(spark, "snapshot")).create()
     catch_up(wh, _staged(spark, root).checkpoint())
     return resolved_facts(wh.star())
+
+
+# Monitoring the landing zone.
+
+
+def hourly_file_inventory(spark: SparkSession, root: str) -> DataFrame:
+    from obsmart.plans import monitoring as M
+
+    return M.hourly_file_inventory(_landing(spark, root))
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    from obsmart.plans import monitoring as M
+
+    return M.late_arrivals(_landing(spark, root))
+
+
+def stale_observations(spark: SparkSession, root: str) -> DataFrame:
+    from obsmart.plans import monitoring as M
+
+    return M.stale_observations(_landing(spark, root))
+
+
+def repeat_observation_rate(spark: SparkSession, root: str) -> DataFrame:
+    from obsmart.plans import monitoring as M
+
+    return M.repeat_observation_rate(_landing(spark, root))
+
+
+def cross_hour_repeats(spark: SparkSession, root: str) -> DataFrame:
+    from obsmart.plans import monitoring as M
+
+    return M.cross_hour_repeats(_staged(spark, root))
+
+
+def stale_cities(spark: SparkSession, root: str) -> DataFrame:
+    from obsmart.plans import monitoring as M
+
+    return M.stale_cities(_landing(spark, root))
+
+
+def condition_wording_drift(spark: SparkSession, root: str) -> DataFrame:
+    from obsmart.plans import monitoring as M
+
+    return M.condition_wording_drift(_landing(spark, root), Star.stored(spark, root).condition)
+
+
+def city_name_drift(spark: SparkSession, root: str) -> DataFrame:
+    from obsmart.plans import monitoring as M
+
+    return M.city_name_drift(_landing(spark, root), Star.stored(spark, root).location)
+
+
+def fetch_id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    from obsmart.plans import monitoring as M
+
+    return M.fetch_id_collisions(_landing(spark, root))
+
+
+def dst_collapsed_observations(spark: SparkSession, root: str) -> DataFrame:
+    from obsmart.plans import monitoring as M
+
+    return M.dst_collapsed_observations(_landing(spark, root))
+
+
+def approx_distinct_cities_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    from obsmart.plans import monitoring as M
+
+    return M.approx_distinct_cities_per_hour(_landing(spark, root))
+
+
+def check_types(spark: SparkSession, root: str) -> DataFrame:
+    from obsmart.plans import monitoring as M
+
+    return M.check_types(_landing(spark, root))
+
+
+# Streaming.
+
+
+def _feed(spark: SparkSession, root: str, slices: int = 8) -> str:
+    from obsmart.config import new_work_dir
+    from obsmart.streaming.feed import write_feed
+
+    feed_dir = new_work_dir(spark, "feed")
+    write_feed(_landing(spark, root), feed_dir, slices)
+    return feed_dir
+
+
+def _run_stream_load(spark: SparkSession, root: str, label: str):
+    from obsmart.config import new_work_dir
+    from obsmart.streaming import incremental
+    from obsmart.streaming.feed import read_feed
+
+    feed_dir = _feed(spark, root)
+    wh = _seeded(spark, root, label)
+    incremental.run_until_caught_up(spark, read_feed(spark, feed_dir), wh, new_work_dir(spark, "stream-checkpoint"))
+    return wh
+
+
+def stream_incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landing zone, in arrival order, into a copy of the stored warehouse."""
+    from obsmart.plans.warehouse import resolved_facts
+
+    return resolved_facts(_run_stream_load(spark, root, "stream").star())
+
+
+def stream_restart_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Stop the streaming load halfway, with the next micro-batch half written, then resume it."""
+    from obsmart.config import new_work_dir
+    from obsmart.plans.warehouse import resolved_facts
+    from obsmart.streaming import incremental
+    from obsmart.streaming.feed import FEED_DDL, read_feed, write_feed
+
+    raw = _landing(spark, root)
+    wh = _seeded(spark, root, "restart")
+    checkpoint = new_work_dir(spark, "stream-checkpoint")
+    feed_dir = new_work_dir(spark, "feed")
+    staged_dir = new_work_dir(spark, "feed-pending")
+    write_feed(raw, staged_dir, 8)
+    slices = spark.read.schema(FEED_DDL).parquet(staged_dir).inputFiles()
+    first, rest = sorted(slices)[: len(slices) // 2], sorted(slices)[len(slices) // 2 :]
+    ordered = spark.read.schema(FEED_DDL).parquet(staged_dir)
+    cut = None
+    if rest:
+        cut = spark.read.schema(FEED_DDL).parquet(*rest).agg({"landed_ts": "min"}).first()[0]
+    early = ordered.where(ordered.landed_ts < cut) if cut is not None else ordered
+    late = ordered.where(ordered.landed_ts >= cut) if cut is not None else ordered.limit(0)
+    write_feed(early, feed_dir, 4)
+    incremental.run_until_caught_up(spark, read_feed(spark, feed_dir), wh, checkpoint)
+    # A micro-batch that stopped after staging and two dimensions...
+    incremental.load_micro_batch(wh, late, steps=3)
+    # ...is replayed, with everything after it, when the stream resumes.
+    write_feed(late, feed_dir, 4)
+    incremental.run_until_caught_up(spark, read_feed(spark, feed_dir), wh, checkpoint)
+    return resolved_facts(wh.star())
+
+
+def stream_late_data(spark: SparkSession, root: str, max_age_seconds: int = 86400) -> DataFrame:
+    """Facts the streaming load added whose observation was over a day older than its fetch."""
+    from pyspark.sql import functions as F
+
+    from obsmart.plans.warehouse import resolved_facts
+
+    stored = resolved_facts(Star.stored(spark, root)).select("city_id", "date", "time")
+    after = resolved_facts(_run_stream_load(spark, root, "late").star())
+    added = after.join(stored, ["city_id", "date", "time"], "left_anti")
+    obs = TR.normalize(_landing(spark, root), extra=("dt",)).groupBy("city_id", "date", "time", "fetch_id").agg(
+        F.min("dt").alias("dt"), F.min("fetch_ts").alias("fetch_ts")
+    )
+    joined = added.join(obs, ["city_id", "date", "time", "fetch_id"])
+    age = F.col("fetch_ts") - F.col("dt")
+    return joined.where(age > max_age_seconds).select(
+        "city_id", "date", "time", "fetch_id", F.floor(age / 3600).cast("bigint").alias("lag_hours")
+    )
+
+
+def stream_arrival_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Files per hour of arrival, valid and rejected, counted by a streaming aggregate."""
+    from obsmart.config import new_work_dir
+    from obsmart.streaming import monitors
+    from obsmart.streaming.feed import read_feed
+
+    out = new_work_dir(spark, "arrivals")
+    q = monitors.start_arrival_counts(read_feed(spark, _feed(spark, root)), out, new_work_dir(spark, "arrivals-checkpoint"))
+    q.awaitTermination()
+    return monitors.latest_versions(spark, out, ["window_start"], monitors.ARRIVALS_DDL)
+
+
+def stream_current_weather(spark: SparkSession, root: str) -> DataFrame:
+    """The current observation per city, maintained from the stream by upserts."""
+    from obsmart.config import new_work_dir
+    from obsmart.streaming import monitors
+    from obsmart.streaming.feed import read_feed
+
+    out = new_work_dir(spark, "current")
+    q = monitors.start_current_weather(read_feed(spark, _feed(spark, root)), out, new_work_dir(spark, "current-checkpoint"))
+    q.awaitTermination()
+    return monitors.latest_versions(spark, out, ["city_id"], monitors.CURRENT_DDL)

@@ -16,19 +16,33 @@ def max_id(df: DataFrame, id_col: str = "id") -> int:
     return int(value) if value is not None else 0
 
 
+SMALL_INPUT_ROWS = 1_000_000
+
+
 def assign_dense_ids(
-    df: DataFrame, order: Sequence[str], base: int, id_col: str = "id", partitions: int | None = None
+    df: DataFrame,
+    order: Sequence[str],
+    base: int,
+    id_col: str = "id",
+    partitions: int | None = None,
+    small_rows: int = SMALL_INPUT_ROWS,
 ) -> DataFrame:
-    """Number rows base+1, base+2, ... in ``order`` without one global sort task.
+    """Number rows base+1, base+2, ... in ``order``; ``order`` must be unique per row.
 
-    Rows are range-partitioned on ``order`` and checkpointed so the partition
-    of every row is fixed; each partition's row count (one small row per
-    partition) gives its starting offset, and rows are numbered within their
-    partition. The result equals a global ``row_number`` and does not depend
-    on the input partitioning. ``order`` must be unique per row.
+    The rows are counted first. Up to ``small_rows`` rows are numbered by one
+    ordered window, a single task of checked size. Larger inputs are
+    range-partitioned on ``order`` and checkpointed so the partition of every
+    row is fixed; each partition's row count (one small row per partition)
+    gives its starting offset, and rows are numbered within their partition.
+    Either way the result equals a global ``row_number`` and does not depend
+    on the input partitioning.
     """
+    rows = df.count()
+    if rows <= small_rows:
+        w = Window.orderBy(*order)
+        return df.withColumn(id_col, F.lit(base) + F.row_number().over(w))
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // small_rows + 1)
     ranged = df.repartitionByRange(n, *order).withColumn("_id_part", F.spark_partition_id()).checkpoint(eager=True)
     counts = ranged.groupBy("_id_part").agg(F.count(F.lit(1)).alias("_id_rows"))
     before = Window.orderBy("_id_part").rowsBetween(Window.unboundedPreceding, -1)
