@@ -582,7 +582,7 @@ def check_types(spark: SparkSession, root: str) -> DataFrame:
 # Streaming.
 
 
-def _feed(spark: SparkSession, root: str, slices: int = 8) -> str:
+def _feed(spark: SparkSession, root: str, slices: int = 4) -> str:
     from obsmart.config import new_work_dir
     from obsmart.streaming.feed import write_feed
 
@@ -681,3 +681,52 @@ def stream_current_weather(spark: SparkSession, root: str) -> DataFrame:
     q = monitors.start_current_weather(read_feed(spark, _feed(spark, root)), out, new_work_dir(spark, "current-checkpoint"))
     q.awaitTermination()
     return monitors.latest_versions(spark, out, ["city_id"], monitors.CURRENT_DDL)
+
+
+# Relational round trip and live fetching.
+
+
+def jdbc_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Append the stored locations to a relational table in batches and read them back.
+
+    Uses an in-memory database embedded in the Spark JVM; point ``url`` of
+    :mod:`obsmart.sources.jdbc` at a real database in production.
+    """
+    import uuid
+
+    from obsmart.sources import jdbc
+
+    url = jdbc.embedded_derby_url(f"wh{uuid.uuid4().hex[:8]}")
+    rows = Star.stored(spark, root).location.select("id", "city_id", "city_name", "lat", "lon")
+    jdbc.write_table(rows, url, "dim_location", driver=jdbc.EMBEDDED_DERBY_DRIVER)
+    back = jdbc.read_table(
+        spark, url, "dim_location", driver=jdbc.EMBEDDED_DERBY_DRIVER,
+        custom_schema="id BIGINT, city_id INT, city_name STRING, lat DOUBLE, lon DOUBLE",
+    )
+    return back.checkpoint()
+
+
+def fetch_observations(spark: SparkSession, root: str) -> DataFrame:
+    """One weather response per located city, answered from the recorded call log.
+
+    Without network access the latest recorded call of each located city
+    stands in for the live call (a join); live fetching goes through
+    :func:`obsmart.sources.transport.fetch_observations` with
+    :class:`obsmart.sources.transport.HttpTransport`.
+    """
+    from pyspark.sql import functions as F
+
+    from obsmart.functions import text as TX
+    from obsmart.operators.dedup import keep_first
+    from obsmart.plans import extract, geocode
+
+    located = geocode.geocode_cities(read_table(spark, root, "fetch_settings"), read_table(spark, root, "geocode_log"))
+    calls = extract.distinct_calls(_calls(spark, root))
+    latest = keep_first(calls, ["city", "country_code"], [F.col("request_ts").desc(), F.col("request_id").desc()])
+    answers = located.where(F.col("found")).join(
+        latest.select("city", "country_code", "request_ts", "status_code", "error", "body"), ["city", "country_code"]
+    )
+    return answers.select(
+        "city", "country_code", "lat", "lon", TX.weather_url(F.col("lat"), F.col("lon")).alias("url"),
+        "request_ts", "status_code", "error", "body",
+    )
