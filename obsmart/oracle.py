@@ -16,6 +16,142 @@ JOIN wh_time t ON f.time_id = t.id
 JOIN wh_condition c ON f.weather_condition_id = c.id
 """
 
+_FACTS = f"({OBSERVATIONS_BY_CITY_TIME})"
+
+DAILY_CITY_WEATHER = f"""
+SELECT city_id, min(city_name) AS city_name, date, count(*) AS observations,
+       min(temperature_celsius) AS min_temp, max(temperature_celsius) AS max_temp,
+       avg(temperature_celsius) AS avg_temp, avg(humidity_percent)::DOUBLE AS avg_humidity,
+       max(wind_speed_mps) AS max_wind
+FROM {_FACTS} o GROUP BY city_id, date
+"""
+
+DAILY_PRECIPITATION = f"""
+SELECT city_id, date, sum(coalesce(rain_volume_last_1h, 0)) AS rain_mm,
+       sum(coalesce(snow_volume_last_1h, 0)) AS snow_mm,
+       count(*) FILTER (WHERE coalesce(rain_volume_last_1h, 0) > 0 OR coalesce(snow_volume_last_1h, 0) > 0)
+         AS wet_observations
+FROM {_FACTS} o GROUP BY city_id, date
+"""
+
+CONDITION_FREQUENCY = f"""
+SELECT city_id, condition_id, min(main) AS main, min(description) AS description, count(*) AS observations,
+       count(*) / sum(count(*)) OVER (PARTITION BY city_id) AS share
+FROM {_FACTS} o GROUP BY city_id, condition_id
+"""
+
+HOURLY_TEMPERATURE_PROFILE = f"""
+SELECT city_id, CAST(substr(time, 1, 2) AS INTEGER) AS local_hour, count(*) AS observations,
+       avg(temperature_celsius) AS avg_temp
+FROM {_FACTS} o GROUP BY city_id, local_hour
+"""
+
+OBSERVATION_COVERAGE = f"""
+SELECT city_id, date, count(*) AS observations,
+       CAST(count(DISTINCT substr(time, 1, 2)) AS INTEGER) AS hours_covered,
+       CAST(24 - count(DISTINCT substr(time, 1, 2)) AS INTEGER) AS missing_hours
+FROM {_FACTS} o GROUP BY city_id, date
+"""
+
+WARMEST_CITIES_PER_DAY = f"""
+SELECT date, rank, city_id, city_name, max_temp FROM (
+  SELECT date, CAST(row_number() OVER (PARTITION BY date ORDER BY max_temp DESC, city_id) AS INTEGER) AS rank,
+         city_id, city_name, max_temp
+  FROM ({DAILY_CITY_WEATHER}) d
+) WHERE rank <= 3
+"""
+
+ROLLING_24H_TEMPERATURE = f"""
+WITH o AS (
+  SELECT city_id, date, time, temperature_celsius,
+         epoch(date + CAST(time AS TIME)) AS t
+  FROM {_FACTS} x
+)
+SELECT a.city_id, a.date, a.time, a.temperature_celsius,
+       avg(b.temperature_celsius) AS avg_temp_24h, count(*) AS window_rows
+FROM o a JOIN o b ON a.city_id = b.city_id AND b.t > a.t - 86400 AND b.t <= a.t
+GROUP BY a.city_id, a.date, a.time, a.temperature_celsius
+"""
+
+ORPHAN_METADATA_ROWS = """
+SELECT id, fetch_id, fetch_ts FROM wh_ingest
+WHERE id NOT IN (SELECT metadata_id FROM wh_fact WHERE metadata_id IS NOT NULL)
+"""
+
+CHECK_UNIQUE = """
+SELECT table_name, key_value, rows FROM (
+  SELECT 'wh_location' AS table_name, CAST(city_id AS VARCHAR) AS key_value, count(*) AS rows FROM wh_location GROUP BY 2
+  UNION ALL SELECT 'wh_ingest', fetch_id, count(*) FROM wh_ingest GROUP BY 2
+  UNION ALL SELECT 'wh_date', strftime(date, '%Y-%m-%d'), count(*) FROM wh_date GROUP BY 2
+  UNION ALL SELECT 'wh_time', time, count(*) FROM wh_time GROUP BY 2
+  UNION ALL SELECT 'wh_condition', CAST(condition_id AS VARCHAR), count(*) FROM wh_condition GROUP BY 2
+  UNION ALL SELECT 'wh_fact', CAST(location_id AS VARCHAR) || '|' || CAST(date_id AS VARCHAR) || '|' || CAST(time_id AS VARCHAR),
+                   count(*) FROM wh_fact GROUP BY 2
+) WHERE rows > 1
+"""
+
+CHECK_FOREIGN_KEYS = """
+SELECT f.id AS fact_id, 'location_id' AS column_name, f.location_id AS value FROM wh_fact f
+  WHERE NOT EXISTS (SELECT 1 FROM wh_location d WHERE d.id = f.location_id)
+UNION ALL SELECT f.id, 'metadata_id', f.metadata_id FROM wh_fact f
+  WHERE NOT EXISTS (SELECT 1 FROM wh_ingest d WHERE d.id = f.metadata_id)
+UNION ALL SELECT f.id, 'date_id', f.date_id FROM wh_fact f
+  WHERE NOT EXISTS (SELECT 1 FROM wh_date d WHERE d.id = f.date_id)
+UNION ALL SELECT f.id, 'time_id', f.time_id FROM wh_fact f
+  WHERE NOT EXISTS (SELECT 1 FROM wh_time d WHERE d.id = f.time_id)
+UNION ALL SELECT f.id, 'weather_condition_id', f.weather_condition_id FROM wh_fact f
+  WHERE NOT EXISTS (SELECT 1 FROM wh_condition d WHERE d.id = f.weather_condition_id)
+"""
+
+LATE_ARRIVALS = """
+WITH o AS (
+  SELECT object_key, substr(object_key, 5, 13) AS request_hour, landed_ts,
+         strptime(substr(object_key, 5, 13), '%Y/%m/%d/%H') AS start
+  FROM raw_landing WHERE regexp_matches(object_key, '^raw/[0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2}/')
+)
+SELECT object_key, request_hour, landed_ts,
+       CAST(floor(date_diff('second', start, landed_ts) / 60) - 60 AS BIGINT) AS delay_minutes
+FROM o WHERE landed_ts >= start + INTERVAL 2 HOUR
+"""
+
+SPLIT_CITY_LIST = """
+SELECT setting_id, CAST(pos AS INTEGER) AS position, city, coalesce(country_code, 'PL') AS country_code
+FROM (
+  SELECT setting_id, country_code, unnest(string_split(cities, ',')) AS city,
+         generate_subscripts(string_split(cities, ','), 1) AS pos
+  FROM fetch_settings WHERE cities IS NOT NULL AND cities <> ''
+)
+"""
+
+RESPONSE_STATUS_FILTER = """
+SELECT DISTINCT request_id,
+       CASE WHEN error IS NOT NULL OR status_code IS NULL THEN 'transport_error'
+            WHEN status_code >= 400 THEN 'http_error' ELSE 'ok' END AS outcome,
+       status_code, error
+FROM fetch_log
+"""
+
+FAILED_FETCH_REPORT = f"""
+SELECT city, country_code, status_code, error, count(*) AS calls, min(request_ts) AS first_ts, max(request_ts) AS last_ts
+FROM (SELECT DISTINCT * FROM fetch_log) c
+WHERE error IS NOT NULL OR status_code IS NULL OR status_code >= 400
+GROUP BY city, country_code, status_code, error
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "observations_by_city_time": OBSERVATIONS_BY_CITY_TIME,
+    "daily_city_weather": DAILY_CITY_WEATHER,
+    "daily_precipitation": DAILY_PRECIPITATION,
+    "condition_frequency": CONDITION_FREQUENCY,
+    "hourly_temperature_profile": HOURLY_TEMPERATURE_PROFILE,
+    "observation_coverage": OBSERVATION_COVERAGE,
+    "warmest_cities_per_day": WARMEST_CITIES_PER_DAY,
+    "rolling_24h_temperature": ROLLING_24H_TEMPERATURE,
+    "orphan_metadata_rows": ORPHAN_METADATA_ROWS,
+    "check_unique": CHECK_UNIQUE,
+    "check_foreign_keys": CHECK_FOREIGN_KEYS,
+    "late_arrivals": LATE_ARRIVALS,
+    "split_city_list": SPLIT_CITY_LIST,
+    "response_status_filter": RESPONSE_STATUS_FILTER,
+    "failed_fetch_report": FAILED_FETCH_REPORT,
 }
