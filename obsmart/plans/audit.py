@@ -17,7 +17,7 @@ def _key_text(table: str) -> Column:
     if table == "wh_ingest":
         return F.col("fetch_id")
     if table == "wh_date":
-        return F.date_format(F.col("date"), "yyyy-MM-dd")
+        return F.col("date").cast("string")
     if table == "wh_time":
         return F.col("time")
     if table == "wh_condition":
