@@ -58,36 +58,43 @@ def json_type(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def is_number(value: Column) -> Column:
-    t = json_type(value)
+# Each helper takes the node and, optionally, its already computed JSON type
+# (``json_type(value)``), so that a type is computed once per field and row.
+
+
+def is_number(value: Column, kind: Column | None = None) -> Column:
+    t = json_type(value) if kind is None else kind
     return t.isin(*_NUMERIC_TYPES) | t.startswith("DECIMAL")
 
 
-def as_string(value: Column) -> Column:
+def as_string(value: Column, kind: Column | None = None) -> Column:
     """The value when it is a JSON string, else NULL."""
-    return F.when(json_type(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    t = json_type(value) if kind is None else kind
+    return F.when(t == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def as_double(value: Column) -> Column:
+def as_double(value: Column, kind: Column | None = None) -> Column:
     """The value when it is a JSON number, as DOUBLE, else NULL."""
-    return F.when(is_number(value), F.try_variant_get(value, "$", "double"))
+    return F.when(is_number(value, kind), F.try_variant_get(value, "$", "double"))
 
 
-def is_whole(value: Column) -> Column:
+def is_whole(value: Column, kind: Column | None = None) -> Column:
     """True when the value is a JSON number without a fractional part."""
-    d = as_double(value)
-    return is_number(value) & (d == F.floor(d))
+    d = as_double(value, kind)
+    return is_number(value, kind) & (d == F.floor(d))
 
 
-def as_integer(value: Column, sql_type: str = "int") -> Column:
+def as_integer(value: Column, sql_type: str = "int", kind: Column | None = None) -> Column:
     """The value when it is a whole JSON number that fits ``sql_type``, else NULL."""
-    return F.when(is_whole(value), F.try_variant_get(value, "$", sql_type))
+    return F.when(is_whole(value, kind), F.try_variant_get(value, "$", sql_type))
 
 
-def as_array(value: Column, element_ddl: str) -> Column:
+def as_array(value: Column, element_ddl: str, kind: Column | None = None) -> Column:
     """The value when it is a JSON array, with elements read as ``element_ddl``."""
-    return F.when(json_type(value).startswith("ARRAY"), F.try_variant_get(value, "$", f"array<{element_ddl}>"))
+    t = json_type(value) if kind is None else kind
+    return F.when(t.startswith("ARRAY"), F.try_variant_get(value, "$", f"array<{element_ddl}>"))
 
 
-def is_array(value: Column) -> Column:
-    return F.coalesce(json_type(value).startswith("ARRAY"), F.lit(False))
+def is_array(value: Column, kind: Column | None = None) -> Column:
+    t = json_type(value) if kind is None else kind
+    return F.coalesce(t.startswith("ARRAY"), F.lit(False))

@@ -114,15 +114,15 @@ def flatten_nested(spark: SparkSession, root: str) -> DataFrame:
 
 
 def primary_condition(spark: SparkSession, root: str) -> DataFrame:
-    return L.valid_objects(_landing(spark, root)).select("object_key", *TR.primary_condition_columns())
+    return TR.valid_fields(_landing(spark, root)).select("object_key", *TR.primary_condition_columns())
 
 
 def local_date_time(spark: SparkSession, root: str) -> DataFrame:
-    return L.valid_objects(_landing(spark, root)).select("object_key", *TR.local_date_time_columns())
+    return TR.valid_fields(_landing(spark, root)).select("object_key", *TR.local_date_time_columns())
 
 
 def precipitation_defaults(spark: SparkSession, root: str) -> DataFrame:
-    return L.valid_objects(_landing(spark, root)).select("object_key", *TR.precipitation_columns())
+    return TR.valid_fields(_landing(spark, root)).select("object_key", *TR.precipitation_columns())
 
 
 def dedup_observations(spark: SparkSession, root: str) -> DataFrame:

@@ -20,8 +20,60 @@ from obsmart.sources import landing as L
 WEATHER_ELEMENT = "struct<id: int, main: string, description: string>"
 
 
-def _at(path: str) -> Column:
-    return J.node(F.col("doc"), path)
+# Payload fields read by the transform: short name -> JSON path.
+FIELDS: dict[str, str] = {
+    "fetch_id": "$.metadata.fetch_id",
+    "fetched_ts": "$.metadata.fetched_ts",
+    "source": "$.metadata.source",
+    "id": "$.data.id",
+    "name": "$.data.name",
+    "dt": "$.data.dt",
+    "timezone": "$.data.timezone",
+    "lat": "$.data.coord.lat",
+    "lon": "$.data.coord.lon",
+    "weather_id": "$.data.weather[0].id",
+    "weather_main": "$.data.weather[0].main",
+    "weather_description": "$.data.weather[0].description",
+    "temp": "$.data.main.temp",
+    "feels_like": "$.data.main.feels_like",
+    "pressure": "$.data.main.pressure",
+    "humidity": "$.data.main.humidity",
+    "wind_speed": "$.data.wind.speed",
+    "clouds": "$.data.clouds.all",
+    "rain_1h": "$.data.rain['1h']",
+    "snow_1h": "$.data.snow['1h']",
+}
+
+
+def with_fields(parsed: DataFrame) -> DataFrame:
+    """Adds each field's node (``_n_<name>``) and JSON type (``_t_<name>``).
+
+    Nodes and types are computed in projections of their own, once per row,
+    and the typed values are read from them.
+    """
+    keep = [c for c in parsed.columns if c != "doc"]
+    nodes = parsed.select(*keep, *[J.node(F.col("doc"), p).alias(f"_n_{k}") for k, p in FIELDS.items()])
+    return nodes.select(*nodes.columns, *[J.json_type(F.col(f"_n_{k}")).alias(f"_t_{k}") for k in FIELDS])
+
+
+def _n(name: str) -> Column:
+    return F.col(f"_n_{name}")
+
+
+def _t(name: str) -> Column:
+    return F.col(f"_t_{name}")
+
+
+def _str(name: str) -> Column:
+    return J.as_string(_n(name), _t(name))
+
+
+def _dbl(name: str) -> Column:
+    return J.as_double(_n(name), _t(name))
+
+
+def _int(name: str, sql_type: str = "int") -> Column:
+    return J.as_integer(_n(name), sql_type, _t(name))
 
 
 def envelope(doc: Column) -> Column:
@@ -64,30 +116,27 @@ def flatten_envelopes(landing: DataFrame) -> DataFrame:
 
 
 def primary_condition_columns() -> list[Column]:
-    """First element of ``data.weather`` when it is a non-empty array, else NULLs."""
-    first = "$.data.weather[0]"
+    """First element of ``data.weather`` when it is a non-empty array, else NULLs (after :func:`with_fields`)."""
     return [
-        J.as_integer(_at(f"{first}.id")).alias("condition_id"),
-        J.as_string(_at(f"{first}.main")).alias("main_weather"),
-        J.as_string(_at(f"{first}.description")).alias("weather_description"),
+        _int("weather_id").alias("condition_id"),
+        _str("weather_main").alias("main_weather"),
+        _str("weather_description").alias("weather_description"),
     ]
 
 
 def local_date_time_columns() -> list[Column]:
-    """City-local date and 'HH:mm:ss' of ``data.dt`` shifted by ``data.timezone``."""
-    x = clock.local_seconds(J.as_integer(_at("$.data.dt"), "bigint"), J.as_integer(_at("$.data.timezone"), "bigint"))
+    """City-local date and 'HH:mm:ss' of ``data.dt`` shifted by ``data.timezone`` (after :func:`with_fields`)."""
+    x = clock.local_seconds(_int("dt", "bigint"), _int("timezone", "bigint"))
     return [clock.date_of_seconds(x).alias("date"), clock.time_of_seconds(x).alias("time")]
 
 
 def precipitation_columns() -> list[Column]:
-    return [
-        precipitation(J.as_double(_at("$.data.rain['1h']"))).alias("rain_1h"),
-        precipitation(J.as_double(_at("$.data.snow['1h']"))).alias("snow_1h"),
-    ]
+    """Last-hour rain and snow, 0.0 when not reported (after :func:`with_fields`)."""
+    return [precipitation(_dbl("rain_1h")).alias("rain_1h"), precipitation(_dbl("snow_1h")).alias("snow_1h")]
 
 
-def _whole(path: str) -> Column:
-    return to_int_or_null(round_half_away(J.as_double(_at(path))))
+def _whole(name: str) -> Column:
+    return to_int_or_null(round_half_away(_dbl(name)))
 
 
 def observation_columns() -> list[Column]:
@@ -96,24 +145,24 @@ def observation_columns() -> list[Column]:
     cond_id, cond_main, cond_desc = primary_condition_columns()
     rain, snow = precipitation_columns()
     return [
-        J.as_string(_at("$.metadata.fetch_id")).alias("fetch_id"),
-        J.as_integer(_at("$.metadata.fetched_ts"), "bigint").alias("fetch_ts"),
-        J.as_string(_at("$.metadata.source")).alias("source"),
-        J.as_integer(_at("$.data.id")).alias("city_id"),
-        J.as_string(_at("$.data.name")).alias("city_name"),
-        J.as_double(_at("$.data.coord.lat")).alias("lat"),
-        J.as_double(_at("$.data.coord.lon")).alias("lon"),
+        _str("fetch_id").alias("fetch_id"),
+        _int("fetched_ts", "bigint").alias("fetch_ts"),
+        _str("source").alias("source"),
+        _int("id").alias("city_id"),
+        _str("name").alias("city_name"),
+        _dbl("lat").alias("lat"),
+        _dbl("lon").alias("lon"),
         date_col,
         time_col,
         cond_id,
         cond_main,
         cond_desc,
-        J.as_double(_at("$.data.main.temp")).alias("temperature_c"),
-        J.as_double(_at("$.data.main.feels_like")).alias("temperature_feels_like_c"),
-        _whole("$.data.main.pressure").alias("pressure"),
-        _whole("$.data.main.humidity").alias("humidity"),
-        J.as_double(_at("$.data.wind.speed")).alias("wind_speed"),
-        _whole("$.data.clouds.all").alias("clouds_percent"),
+        _dbl("temp").alias("temperature_c"),
+        _dbl("feels_like").alias("temperature_feels_like_c"),
+        _whole("pressure").alias("pressure"),
+        _whole("humidity").alias("humidity"),
+        _dbl("wind_speed").alias("wind_speed"),
+        _whole("clouds").alias("clouds_percent"),
         rain,
         snow,
         F.col("request_hour"),
@@ -128,10 +177,15 @@ def normalize(landing: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """
     extras = []
     if "dt" in extra:
-        extras.append(J.as_integer(_at("$.data.dt"), "bigint").alias("dt"))
+        extras.append(_int("dt", "bigint").alias("dt"))
     if "landed_ts" in extra:
         extras.append(F.col("landed_ts"))
-    return L.valid_objects(landing).select(F.col("object_key"), *observation_columns(), *extras)
+    return valid_fields(landing).select(F.col("object_key"), *observation_columns(), *extras)
+
+
+def valid_fields(landing: DataFrame) -> DataFrame:
+    """Valid files with their payload fields extracted (see :func:`with_fields`)."""
+    return with_fields(L.valid_objects(landing))
 
 
 def project_processed(df: DataFrame) -> DataFrame:
