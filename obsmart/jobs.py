@@ -19,7 +19,9 @@ from obsmart.sources import landing as L
 
 
 def _landing(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "raw_landing")
+    from obsmart.config import table_path
+
+    return L.read_landing(spark, table_path(root, "raw_landing"))
 
 
 # Reports over the stored star schema.

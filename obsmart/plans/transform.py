@@ -180,7 +180,12 @@ def normalize(landing: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         extras.append(_int("dt", "bigint").alias("dt"))
     if "landed_ts" in extra:
         extras.append(F.col("landed_ts"))
-    return valid_fields(landing).select(F.col("object_key"), *observation_columns(), *extras)
+    cols = [F.col("object_key"), *observation_columns(), *extras]
+    # Observations come out of a one-element generator, so that filters on
+    # them are evaluated on the finished columns rather than pushed into (and
+    # repeating) the field extraction.
+    row = F.explode(F.array(F.struct(*cols))).alias("_obs")
+    return valid_fields(landing).select(row).select("_obs.*")
 
 
 def valid_fields(landing: DataFrame) -> DataFrame:

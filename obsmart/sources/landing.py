@@ -72,3 +72,21 @@ def log_rejects(rejects: DataFrame, limit: int = 20) -> None:
     """Log a sample of skipped objects; the full list stays a DataFrame."""
     for row in rejects.limit(limit).collect():
         log.warning("skipped %s: %s", row["object_key"], row["reason"])
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    Parsing bodies is CPU-bound. A landing table stored in few large files
+    scans as few partitions; those are redistributed round-robin before the
+    parse. Inputs that already scan as enough partitions are left alone.
+    """
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < n:
+        return df.repartition(n)
+    return df
+
+
+def read_landing(spark, path: str) -> DataFrame:
+    """The landing table at ``path``, spread for parsing."""
+    return spread(spark.read.parquet(path))

@@ -20,6 +20,7 @@ from obsmart.functions.values import violation_list
 from obsmart.plans import star as S
 from obsmart.plans import transform as TR
 from obsmart.plans.warehouse import Warehouse, load_steps
+from obsmart.sources.landing import spread
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ ARRIVAL_ORDER = ["landed_ts", "object_key"]
 
 def prepare_rows(batch: DataFrame) -> DataFrame:
     """Landed objects of a micro-batch as observations with their violations."""
-    return TR.normalize(batch, extra=("landed_ts",)).withColumn("violations", violation_list())
+    return TR.normalize(spread(batch), extra=("landed_ts",)).withColumn("violations", violation_list())
 
 
 def load_micro_batch(wh: Warehouse, batch: DataFrame, steps: int | None = None) -> None:
