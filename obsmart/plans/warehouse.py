@@ -25,6 +25,7 @@ from obsmart.plans import star as S
 from obsmart.plans.star_model import Star
 from obsmart.schemas import (
     DIMENSIONS,
+    STORED_TABLES,
     FACT_MEASURES,
     OBSERVATION_KEY,
     PROCESSED_COLUMNS,
@@ -43,11 +44,17 @@ EXTRA_DDL = {
 
 
 class Warehouse:
-    """The staging, dimension and fact tables below ``root``."""
+    """The staging, dimension and fact tables below ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With a ``base`` star schema, its tables are a read-only lower layer: every
+    read is the base rows plus the rows appended below ``root``, and loads only
+    ever append there. Starting from a stored warehouse thus copies nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: Star | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base
 
     def ddl(self, table: str) -> str:
         return WAREHOUSE_DDL.get(table) or EXTRA_DDL[table]
@@ -56,13 +63,16 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def read(self, table: str) -> DataFrame:
-        """The table as stored now; an absent table reads as empty."""
+        """The table as stored now (base rows and appended rows); absent reads as empty."""
         try:
-            return self.spark.read.schema(self.ddl(table)).parquet(self.path(table))
+            added = self.spark.read.schema(self.ddl(table)).parquet(self.path(table))
         except AnalysisException as e:
             if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
                 raise
-            return self.spark.createDataFrame([], self.ddl(table))
+            added = self.spark.createDataFrame([], self.ddl(table))
+        if self.base is not None and table in STORED_TABLES:
+            return self.base.table(table).select(*added.columns).unionByName(added)
+        return added
 
     def append(self, table: str, rows: DataFrame) -> None:
         cols = self.spark.createDataFrame([], self.ddl(table)).columns
@@ -83,11 +93,9 @@ class Warehouse:
             return False
 
     def seed(self, stored: Star) -> "Warehouse":
-        """Start from stored tables: copy them in, with an empty staging table."""
-        for table in ("dim_date", "dim_time", "dim_weather_condition", "ingest_metadata", "dim_location", "fact_weather"):
-            cols = self.spark.createDataFrame([], self.ddl(table)).columns
-            stored.table(table).select(*cols).write.mode("overwrite").parquet(self.path(table))
-        return self.create()
+        """Start from stored tables, used in place as the base layer; staging starts empty."""
+        self.base = stored
+        return self
 
     def star(self) -> Star:
         return Star(
