@@ -32,20 +32,30 @@ def prepare_rows(batch: DataFrame) -> DataFrame:
     return TR.normalize(spread(batch), extra=("landed_ts",)).withColumn("violations", violation_list())
 
 
-def load_micro_batch(wh: Warehouse, batch: DataFrame, steps: int | None = None) -> None:
+def load_micro_batch(wh: Warehouse, batch: DataFrame, steps: int | None = None, batch_id: int | None = None) -> None:
     """Quarantine violating rows and load the rest; earliest-landed rows win.
 
-    ``steps`` limits the load to its first steps (staging, then dimensions),
+    With a ``batch_id`` every finished step is recorded in ``load_log``, and a
+    replay of the same micro-batch skips the steps already done, so staging
+    and quarantine rows are not written twice (dimensions and facts are
+    insert-if-absent anyway). ``steps`` limits the load to its first steps,
     which is what a load interrupted between tables leaves behind.
     """
+    done: set[str] = set()
+    if batch_id is not None:
+        log_rows = wh.read("load_log").where(F.col("batch_id") == batch_id).select("step").collect()
+        done = {r["step"] for r in log_rows}
     flagged = prepare_rows(batch).checkpoint()
-    bad = flagged.where(F.size("violations") > 0)
-    wh.append("quarantine", bad)
     rows = flagged.where(F.size("violations") == 0).drop("violations")
     order = S.staged_order(ARRIVAL_ORDER, rows.columns)
-    todo = load_steps(wh, rows, order)
-    for _, step in todo[:steps] if steps is not None else todo:
+    todo = [("quarantine", lambda: wh.append("quarantine", flagged.where(F.size("violations") > 0)))]
+    todo += load_steps(wh, rows, order)
+    for name, step in todo[: 1 + steps] if steps is not None else todo:
+        if name in done:
+            continue
         step()
+        if batch_id is not None:
+            wh.append("load_log", wh.spark.createDataFrame([(batch_id, name)], "batch_id bigint, step string"))
 
 
 def start(
@@ -53,7 +63,7 @@ def start(
 ) -> StreamingQuery:
     """Start the load; with ``continuous`` it polls hourly, else it stops once caught up."""
     writer = (
-        stream.writeStream.foreachBatch(lambda df, epoch: load_micro_batch(wh, df))
+        stream.writeStream.foreachBatch(lambda df, epoch: load_micro_batch(wh, df, batch_id=epoch))
         .option("checkpointLocation", checkpoint)
         .queryName(f"weather_load_{abs(hash(checkpoint)) % 10**8}")
     )

@@ -28,3 +28,15 @@ def test_stream_load_keeps_earliest_landed_new_keys(spark, scratch):
     new = firsts.join(stored_facts.select("city_id", "date", "time"), ["city_id", "date", "time"], "left_anti")
     want = sorted(tuple(r) for r in stored_facts.unionByName(S.resolved_fact_rows(new)).collect())
     assert got == want
+
+
+def test_replayed_micro_batch_adds_nothing(spark, scratch):
+    root = data_dir("sf0.001")
+    raw = read_table(spark, root, "raw_landing")
+    wh = Warehouse(spark, scratch + "/wh").seed(Star.stored(spark, root))
+    incremental.load_micro_batch(wh, raw, steps=2, batch_id=7)
+    incremental.load_micro_batch(wh, raw, batch_id=7)
+    once = Warehouse(spark, scratch + "/once").seed(Star.stored(spark, root))
+    incremental.load_micro_batch(once, raw, batch_id=7)
+    assert wh.counts() == once.counts()
+    assert wh.read("quarantine").count() == once.read("quarantine").count()
