@@ -218,8 +218,8 @@ def load_batch(wh: Warehouse, batch: DataFrame, order: list[str] | None = None)
     """
     order = order or S.staged_order(["request_hour", "fetch_id"], batch.columns)
     batch = batch.checkpoint()
-    verdict = hour_violations(batch)
-    rejected = verdict.where(~F.col("accepted"))
+    per_hour = hour_violations(batch)
+    rejected = per_hour.where(~F.col("accepted"))
     bad = rejected.collect()
     if bad:
         for row in bad:
@@ -245,10 +245,10 @@ def catch_up(wh: Warehouse, staged: DataFrame, per_row: bool = False) -> None:
         wh.append("quarantine", flagged.where(F.size("violations") > 0))
         accepted = flagged.where(F.size("violations") == 0).drop("violations")
     else:
-        verdict = hour_violations(staged).checkpoint()
-        wh.append("rejected_hours", verdict.where(~F.col("accepted")).drop("accepted"))
+        per_hour = hour_violations(staged).checkpoint()
+        wh.append("rejected_hours", per_hour.where(~F.col("accepted")).drop("accepted"))
         # One row per hour: 24 a day.
-        ok_hours = F.broadcast(verdict.where(F.col("accepted")).select("request_hour"))
+        ok_hours = F.broadcast(per_hour.where(F.col("accepted")).select("request_hour"))
         accepted = staged.join(ok_hours, "request_hour", "left_semi")
     accepted = accepted.checkpoint()
     order = S.staged_order(["request_hour", "fetch_id"], accepted.columns)

@@ -1,4 +1,4 @@
-"""Column names, types and keys shared by every stage of the pipeline."""
+"""Column names, types and keys shared by every stage of the jobs."""
 
 from __future__ import annotations
 

@@ -1 +1 @@
-"""Readers and writers at the edges of the pipeline."""
+"""Readers and writers at the edges of the jobs."""
