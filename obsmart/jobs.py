@@ -480,10 +480,11 @@ def hourly_weather_etl(spark: SparkSession, root: str) -> DataFrame:
     from obsmart.config import new_work_dir
     from obsmart.plans.warehouse import catch_up, resolved_facts
 
-    staged = _staged(spark, root).checkpoint()
-    TR.write_processed(staged, new_work_dir(spark, "processed"))
+    processed = new_work_dir(spark, "processed")
+    TR.write_processed(_staged(spark, root), processed)
     wh = _seeded(spark, root, "etl")
-    catch_up(wh, staged)
+    # The written hours are the materialized input of the load.
+    catch_up(wh, TR.read_processed(spark, processed), materialize=False)
     return resolved_facts(wh.star())
 
 

@@ -26,18 +26,20 @@ def assign_dense_ids(
     id_col: str = "id",
     partitions: int | None = None,
     small_rows: int = SMALL_INPUT_ROWS,
+    known_small: bool = False,
 ) -> DataFrame:
     """Number rows base+1, base+2, ... in ``order``; ``order`` must be unique per row.
 
-    The rows are counted first. Up to ``small_rows`` rows are numbered by one
-    ordered window, a single task of checked size. Larger inputs are
+    The rows are counted first, unless the caller knows they are few
+    (``known_small``, e.g. keys bounded by their domain). Up to ``small_rows``
+    rows are numbered by one ordered window, a single task of checked size. Larger inputs are
     range-partitioned on ``order`` and checkpointed so the partition of every
     row is fixed; each partition's row count (one small row per partition)
     gives its starting offset, and rows are numbered within their partition.
     Either way the result equals a global ``row_number`` and does not depend
     on the input partitioning.
     """
-    rows = df.count()
+    rows = 0 if known_small else df.count()
     if rows <= small_rows:
         w = Window.orderBy(*order)
         return df.withColumn(id_col, F.lit(base) + F.row_number().over(w))

@@ -63,10 +63,15 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    # Appended facts are partitioned by date, so the conflict check of a load
+    # reads only the dates that load touches.
+    PARTITIONS = {"fact_weather": ["date_id"]}
+
     def read(self, table: str) -> DataFrame:
         """The table as stored now (base rows and appended rows); absent reads as empty."""
+        cols = self.spark.createDataFrame([], self.ddl(table)).columns
         try:
-            added = self.spark.read.schema(self.ddl(table)).parquet(self.path(table))
+            added = self.spark.read.schema(self.ddl(table)).parquet(self.path(table)).select(*cols)
         except AnalysisException as e:
             if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
                 raise
@@ -77,13 +82,16 @@ class Warehouse:
 
     def append(self, table: str, rows: DataFrame) -> None:
         cols = self.spark.createDataFrame([], self.ddl(table)).columns
-        rows.select(*cols).write.mode("append").parquet(self.path(table))
+        writer = rows.select(*cols).write.mode("append")
+        if table in self.PARTITIONS:
+            writer = writer.partitionBy(*self.PARTITIONS[table])
+        writer.parquet(self.path(table))
 
     def create(self) -> "Warehouse":
         """Create every table that does not exist yet, empty (create-if-absent)."""
         for table in list(WAREHOUSE_DDL) + list(EXTRA_DDL):
             if not self._has_folder(table):
-                self.spark.createDataFrame([], self.ddl(table)).write.mode("append").parquet(self.path(table))
+                self.append(table, self.spark.createDataFrame([], self.ddl(table)))
         return self
 
     def _has_folder(self, table: str) -> bool:
@@ -148,7 +156,9 @@ def add_dimension(wh: Warehouse, rows: DataFrame, dimension: str, order: list[st
     adds = S.dimension_additions(rows, current, dimension, order)
     id_order = ([id_group] if id_group else []) + [key]
     keep = S.DIMENSION_COLUMNS[dimension][1] + ([id_group] if id_group else [])
-    with_ids = assign_dense_ids(adds.select(*keep), id_order, max_id(current))
+    # New dates, times and condition codes are bounded by their domains.
+    bounded = dimension in ("date", "time", "condition")
+    with_ids = assign_dense_ids(adds.select(*keep), id_order, max_id(current), known_small=bounded)
     wh.append(table, with_ids)
 
 
@@ -231,14 +241,17 @@ def load_batch(wh: Warehouse, batch: DataFrame, order: list[str] | None = None)
     return True
 
 
-def catch_up(wh: Warehouse, staged: DataFrame, per_row: bool = False) -> None:
+def catch_up(wh: Warehouse, staged: DataFrame, per_row: bool = False, materialize: bool = True) -> None:
     """Load many hours at once with the outcome of loading them one by one in order.
 
     A (city_id, date, time) without a stored fact gets the row of the earliest
     accepted hour holding it; dimension values come from stored rows, else the
     first accepted occurrence; new ids follow hour order, then natural key.
     With ``per_row`` only violating rows are set aside (in ``quarantine``)
-    instead of their whole hour (in ``rejected_hours``).
+    instead of their whole hour (in ``rejected_hours``). Pass
+    ``materialize=False`` when ``staged`` is already a scan of written rows
+    (such as the processed Parquet output); otherwise the accepted rows are
+    checkpointed once so the load steps do not recompute them.
     """
     if per_row:
         flagged = staged.withColumn("violations", violation_list()).checkpoint()
@@ -250,7 +263,8 @@ def catch_up(wh: Warehouse, staged: DataFrame, per_row: bool = False) -> None:
         # One row per hour: 24 a day.
         ok_hours = F.broadcast(per_hour.where(F.col("accepted")).select("request_hour"))
         accepted = staged.join(ok_hours, "request_hour", "left_semi")
-    accepted = accepted.checkpoint()
+    if materialize:
+        accepted = accepted.checkpoint()
     order = S.staged_order(["request_hour", "fetch_id"], accepted.columns)
     for _, step in load_steps(wh, accepted, order, id_group="request_hour"):
         step()
