@@ -480,11 +480,12 @@ def hourly_weather_etl(spark: SparkSession, root: str) -> DataFrame:
     from obsmart.config import new_work_dir
     from obsmart.plans.warehouse import catch_up, resolved_facts
 
-    processed = new_work_dir(spark, "processed")
-    TR.write_processed(_staged(spark, root), processed)
+    staged = _staged(spark, root).checkpoint()
+    TR.write_processed(staged, new_work_dir(spark, "processed"))
     wh = _seeded(spark, root, "etl")
-    # The written hours are the materialized input of the load.
-    catch_up(wh, TR.read_processed(spark, processed), materialize=False)
+    # The checkpointed rows (one file per task) feed the load; re-reading the
+    # hour folders would list every hour's files once per load step.
+    catch_up(wh, staged, materialize=False)
     return resolved_facts(wh.star())
 
 

@@ -249,9 +249,9 @@ def catch_up(wh: Warehouse, staged: DataFrame, per_row: bool = False, materializ
     first accepted occurrence; new ids follow hour order, then natural key.
     With ``per_row`` only violating rows are set aside (in ``quarantine``)
     instead of their whole hour (in ``rejected_hours``). Pass
-    ``materialize=False`` when ``staged`` is already a scan of written rows
-    (such as the processed Parquet output); otherwise the accepted rows are
-    checkpointed once so the load steps do not recompute them.
+    ``materialize=False`` when ``staged`` is already checkpointed or a scan of
+    written rows; otherwise the accepted rows are checkpointed once so the
+    load steps do not recompute them.
     """
     if per_row:
         flagged = staged.withColumn("violations", violation_list()).checkpoint()
