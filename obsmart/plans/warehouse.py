@@ -13,6 +13,7 @@ DataFrame that produced new rows must not be reused after they are appended.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from obsmart.functions.values import violation_list
-from obsmart.operators.keys import assign_dense_ids, max_id
+from obsmart.operators.keys import assign_dense_ids, max_id, restrict_to_keys
 from obsmart.plans import star as S
 from obsmart.plans.star_model import Star
 from obsmart.schemas import (
@@ -143,28 +144,43 @@ def _key_ids(dim: DataFrame, key: str, id_name: str) -> DataFrame:
     return dim.groupBy(key).agg(F.min("id").alias(id_name))
 
 
-def append_staging(wh: Warehouse, rows: DataFrame) -> None:
-    base = max_id(wh.read("staging_weather"))
+def max_ids(wh: Warehouse) -> dict[str, int]:
+    """Greatest id of every warehouse table (0 when empty), in one job."""
+    parts = [wh.read(t).select(F.lit(t).alias("t"), F.col("id")) for t in WAREHOUSE_DDL]
+    rows = reduce(DataFrame.unionByName, parts).groupBy("t").agg(F.max("id").alias("m")).collect()
+    found = {r["t"]: int(r["m"]) for r in rows if r["m"] is not None}
+    return {t: found.get(t, 0) for t in WAREHOUSE_DDL}
+
+
+def append_staging(wh: Warehouse, rows: DataFrame, base: int | None = None) -> None:
+    base = max_id(wh.read("staging_weather")) if base is None else base
     order = S.staged_order(["request_hour", "fetch_id"], rows.columns)
     wh.append("staging_weather", assign_dense_ids(rows.select(*PROCESSED_NAMES), order, base))
 
 
-def add_dimension(wh: Warehouse, rows: DataFrame, dimension: str, order: list[str], id_group: str | None) -> None:
+def add_dimension(
+    wh: Warehouse, rows: DataFrame, dimension: str, order: list[str], id_group: str | None, base: int | None = None
+) -> None:
     """Append the rows ``dimension`` lacks; ids follow ``id_group`` (if any), then the natural key."""
     table, key, _ = DIMENSIONS[dimension]
     current = wh.read(table)
+    base = max_id(current) if base is None else base
+    if dimension in ("metadata", "location"):
+        # These grow with the data: compare against the stored rows of the batch's keys only.
+        current = restrict_to_keys(current, rows, key)
     adds = S.dimension_additions(rows, current, dimension, order)
     id_order = ([id_group] if id_group else []) + [key]
     keep = S.DIMENSION_COLUMNS[dimension][1] + ([id_group] if id_group else [])
     # New dates, times and condition codes are bounded by their domains.
     bounded = dimension in ("date", "time", "condition")
-    with_ids = assign_dense_ids(adds.select(*keep), id_order, max_id(current), known_small=bounded)
+    with_ids = assign_dense_ids(adds.select(*keep), id_order, base, known_small=bounded)
     wh.append(table, with_ids)
 
 
-def add_facts(wh: Warehouse, rows: DataFrame, order: list[str], id_group: str | None) -> None:
+def add_facts(wh: Warehouse, rows: DataFrame, order: list[str], id_group: str | None, base: int | None = None) -> None:
     """Append one fact per (city_id, date, time) of ``rows`` not yet stored."""
     star = wh.star()
+    base = max_id(star.fact) if base is None else base
     firsts = S.first_facts(rows, order)
     batch_dates = firsts.select("date").distinct().join(star.date.select(F.col("id").alias("date_id"), "date"), "date")
     # Only stored facts of the batch's dates can conflict; dates are few per batch.
@@ -180,8 +196,8 @@ def add_facts(wh: Warehouse, rows: DataFrame, order: list[str], id_group: str |
         new.join(F.broadcast(_key_ids(star.date, "date", "date_id")), "date")
         .join(F.broadcast(_key_ids(star.time, "time", "time_id")), "time")
         .join(F.broadcast(_key_ids(star.condition, "condition_id", "weather_condition_id")), "condition_id")
-        .join(_key_ids(star.location, "city_id", "location_id"), "city_id")
-        .join(_key_ids(star.metadata, "fetch_id", "metadata_id"), "fetch_id")
+        .join(_key_ids(restrict_to_keys(star.location, new, "city_id"), "city_id", "location_id"), "city_id")
+        .join(_key_ids(restrict_to_keys(star.metadata, new, "fetch_id"), "fetch_id", "metadata_id"), "fetch_id")
     )
     facts = keyed.select(
         *(([id_group] if id_group else [])),
@@ -190,7 +206,7 @@ def add_facts(wh: Warehouse, rows: DataFrame, order: list[str], id_group: str |
         *[F.col(src).alias(dst) for src, dst in FACT_MEASURES],
     )
     id_order = ([id_group] if id_group else []) + ["date", "time", "city_id"]
-    wh.append("fact_weather", assign_dense_ids(facts, id_order, max_id(star.fact)))
+    wh.append("fact_weather", assign_dense_ids(facts, id_order, base))
 
 
 DIMENSION_LOAD_ORDER = ["date", "time", "condition", "metadata", "location"]
@@ -199,11 +215,26 @@ DIMENSION_LOAD_ORDER = ["date", "time", "condition", "metadata", "location"]
 def load_steps(
     wh: Warehouse, rows: DataFrame, order: list[str], id_group: str | None = None
 ) -> list[tuple[str, Callable[[], None]]]:
-    """The steps of loading validated rows, in order: staging, five dimensions, facts."""
-    steps: list[tuple[str, Callable[[], None]]] = [("staging_weather", lambda: append_staging(wh, rows))]
+    """The steps of loading validated rows, in order: staging, five dimensions, facts.
+
+    The greatest ids of all tables are read once, in one job, when the first
+    step runs; each table is appended only by its own step, so they stay
+    valid for the whole load.
+    """
+    bases: dict[str, int] = {}
+
+    def base(table: str) -> int:
+        if not bases:
+            bases.update(max_ids(wh))
+        return bases[table]
+
+    steps: list[tuple[str, Callable[[], None]]] = [
+        ("staging_weather", lambda: append_staging(wh, rows, base("staging_weather")))
+    ]
     for dim in DIMENSION_LOAD_ORDER:
-        steps.append((DIMENSIONS[dim][0], lambda d=dim: add_dimension(wh, rows, d, order, id_group)))
-    steps.append(("fact_weather", lambda: add_facts(wh, rows, order, id_group)))
+        table = DIMENSIONS[dim][0]
+        steps.append((table, lambda d=dim, t=table: add_dimension(wh, rows, d, order, id_group, base(t))))
+    steps.append(("fact_weather", lambda: add_facts(wh, rows, order, id_group, base("fact_weather"))))
     return steps
 
 
