@@ -9,18 +9,41 @@ the landing zone ``raw_landing``, the call logs ``fetch_log`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+import uuid
+from functools import reduce
 
-from obsmart.config import read_table
-from obsmart.plans import audit, reports
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from obsmart.config import new_work_dir, read_table, table_path
+from obsmart.functions import jsonvalues as J
+from obsmart.functions import text as TX
+from obsmart.operators.dedup import keep_first
+from obsmart.operators.keys import assign_dense_ids, max_id
+from obsmart.operators.quality import null_counts
+from obsmart.plans import audit, extract, geocode, reports
+from obsmart.plans import monitoring as M
+from obsmart.plans import star as S
 from obsmart.plans import transform as TR
 from obsmart.plans.star_model import Star
+from obsmart.plans.warehouse import (
+    Warehouse,
+    append_staging,
+    catch_up,
+    hour_violations,
+    load_batch,
+    load_steps,
+    resolved_facts,
+)
+from obsmart.schemas import REQUIRED_COLUMNS
+from obsmart.sources import jdbc
 from obsmart.sources import landing as L
+from obsmart.streaming import incremental, monitors
+from obsmart.streaming.feed import FEED_DDL, read_feed, write_feed
 
 
 def _landing(spark: SparkSession, root: str) -> DataFrame:
-    from obsmart.config import table_path
-
     return L.read_landing(spark, table_path(root, "raw_landing"))
 
 
@@ -92,9 +115,6 @@ def normalize_observations(spark: SparkSession, root: str) -> DataFrame:
 
 def tolerant_json_scan(spark: SparkSession, root: str) -> DataFrame:
     """Valid files with a few typed fields; skipped files are logged."""
-    from pyspark.sql import functions as F
-
-    from obsmart.functions import jsonvalues as J
 
     raw = _landing(spark, root)
     L.log_rejects(L.rejected_objects(raw))
@@ -143,34 +163,24 @@ def _calls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def response_status_filter(spark: SparkSession, root: str) -> DataFrame:
-    from obsmart.plans import extract
-
     return extract.response_status(_calls(spark, root))
 
 
 def fetch_id(spark: SparkSession, root: str, length: int = 8) -> DataFrame:
-    from obsmart.plans import extract
-
     return extract.with_fetch_ids(extract.usable_responses(_calls(spark, root)), length).select(
         "request_id", "city_id", "fetch_id"
     )
 
 
 def ingest_envelope(spark: SparkSession, root: str) -> DataFrame:
-    from obsmart.plans import extract
-
     return extract.envelopes(_calls(spark, root)).select("request_id", "envelope")
 
 
 def failed_fetch_report(spark: SparkSession, root: str) -> DataFrame:
-    from obsmart.plans import extract
-
     return extract.failed_fetch_report(_calls(spark, root))
 
 
 def request_urls(spark: SparkSession, root: str) -> DataFrame:
-    from obsmart.plans import extract
-
     return extract.request_urls(_calls(spark, root))
 
 
@@ -180,12 +190,8 @@ def extract_batch(spark: SparkSession, root: str) -> DataFrame:
     Failed calls are logged and land nothing; the others land regardless.
     Returns the landed envelopes.
     """
-    import logging
 
-    from pyspark.sql import functions as F
 
-    from obsmart.config import new_work_dir
-    from obsmart.plans import extract
 
     calls = _calls(spark, root)
     env = extract.envelopes(calls).checkpoint()
@@ -207,29 +213,20 @@ def extract_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_json_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Land the envelopes as JSON Lines by hour folder, then read every record back."""
-    from obsmart.config import new_work_dir
-    from obsmart.plans import extract
-
     raw_root = new_work_dir(spark, "raw") + "/raw"
     extract.land_envelopes(extract.envelopes(_calls(spark, root)), raw_root)
     return extract.read_landed(spark, raw_root)
 
 
 def split_city_list(spark: SparkSession, root: str) -> DataFrame:
-    from obsmart.plans import geocode
-
     return geocode.split_city_list(read_table(spark, root, "fetch_settings"))
 
 
 def geocode_cities(spark: SparkSession, root: str) -> DataFrame:
-    from obsmart.plans import geocode
-
     return geocode.geocode_cities(read_table(spark, root, "fetch_settings"), read_table(spark, root, "geocode_log"))
 
 
 def geocode_failures(spark: SparkSession, root: str) -> DataFrame:
-    from obsmart.plans import geocode
-
     return geocode.geocode_failures(read_table(spark, root, "fetch_settings"), read_table(spark, root, "geocode_log"))
 
 
@@ -241,22 +238,16 @@ def _staged(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _clean_staged(spark: SparkSession, root: str) -> DataFrame:
-    from obsmart.plans import star as S
-
     return S.clean_rows(_staged(spark, root))
 
 
 def latest_hour(landing: DataFrame) -> str | None:
     """The most recent hour label of the landing zone: the hour an hourly run processes."""
-    from pyspark.sql import functions as F
-
     return landing.select(F.max(L.key_hour(F.col("object_key")))).first()[0]
 
 
 def dim_location(spark: SparkSession, root: str) -> DataFrame:
     """Stored locations, plus each new city id with the values of its first clean row."""
-    from obsmart.plans import star as S
-
     stored = Star.stored(spark, root).location
     adds = S.dimension_additions(_clean_staged(spark, root), stored, "location", S.staged_order())
     cols = ["city_id", "city_name", "lat", "lon"]
@@ -264,8 +255,6 @@ def dim_location(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_weather_condition(spark: SparkSession, root: str) -> DataFrame:
-    from obsmart.plans import star as S
-
     stored = Star.stored(spark, root).condition
     adds = S.dimension_additions(_clean_staged(spark, root), stored, "condition", S.staged_order())
     cols = ["condition_id", "main", "description"]
@@ -273,8 +262,6 @@ def dim_weather_condition(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_metadata(spark: SparkSession, root: str) -> DataFrame:
-    from obsmart.plans import star as S
-
     stored = Star.stored(spark, root).metadata
     order = S.staged_order(["request_hour", "fetch_ts"])
     adds = S.dimension_additions(_clean_staged(spark, root), stored, "metadata", order)
@@ -283,14 +270,10 @@ def ingest_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    from obsmart.plans import star as S
-
     return S.date_rows(_clean_staged(spark, root))
 
 
 def dim_time(spark: SparkSession, root: str) -> DataFrame:
-    from obsmart.plans import star as S
-
     return S.time_rows(_clean_staged(spark, root))
 
 
@@ -307,19 +290,12 @@ def _stored_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def dim_insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
     """Natural keys of clean staged rows that each stored dimension lacks."""
-    from obsmart.plans import star as S
-
     return S.insert_list(_clean_staged(spark, root), _stored_dimensions(spark, root), S.staged_order())
 
 
 def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Ids for the new dimension rows: above the stored maximum, dense, by natural key."""
-    from functools import reduce
 
-    from pyspark.sql import functions as F
-
-    from obsmart.operators.keys import assign_dense_ids, max_id
-    from obsmart.plans import star as S
 
     staged = _clean_staged(spark, root).checkpoint()
     stored = _stored_dimensions(spark, root)
@@ -334,25 +310,17 @@ def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_weather(spark: SparkSession, root: str) -> DataFrame:
     """Facts of a fresh build: the first clean staged row of every (city_id, date, time)."""
-    from obsmart.plans import star as S
-
     return S.resolved_fact_rows(S.first_facts(_clean_staged(spark, root), S.staged_order()))
 
 
 def fact_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Facts of a fresh build whose (city_id, date, time) the stored facts lack."""
-    from obsmart.plans import star as S
-    from obsmart.plans.warehouse import resolved_facts
-
     stored = resolved_facts(Star.stored(spark, root)).select("city_id", "date", "time")
     return fact_weather(spark, root).join(stored, ["city_id", "date", "time"], "left_anti")
 
 
 def staging_append(spark: SparkSession, root: str) -> DataFrame:
     """Append every processed hour, then the latest hour again, to an empty staging table."""
-    from obsmart.config import new_work_dir
-    from obsmart.plans.warehouse import Warehouse, append_staging
-
     raw = _landing(spark, root)
     wh = Warehouse(spark, new_work_dir(spark, "staging")).create()
     append_staging(wh, TR.transform_backfill(raw).checkpoint())
@@ -366,8 +334,6 @@ def staging_append(spark: SparkSession, root: str) -> DataFrame:
 
 def parquet_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Write all processed hours, rewrite the latest hour, read everything back."""
-    from obsmart.config import new_work_dir
-
     raw = _landing(spark, root)
     out = new_work_dir(spark, "processed")
     TR.write_processed(TR.transform_backfill(raw), out)
@@ -379,8 +345,6 @@ def parquet_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 def transform_batch(spark: SparkSession, root: str, hour: str | None = None) -> DataFrame:
     """Processed observations of one hour (default: the latest), written as that hour's Parquet."""
-    from obsmart.config import new_work_dir
-
     raw = _landing(spark, root)
     hour = hour or latest_hour(raw)
     if hour is None:
@@ -405,17 +369,11 @@ def project_rename(spark: SparkSession, root: str, hour: str | None = None) -> D
 
 
 def validate_batch(spark: SparkSession, root: str) -> DataFrame:
-    from obsmart.plans.warehouse import hour_violations
-
     return hour_violations(_staged(spark, root))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Per hour and required column: processed rows missing a value."""
-    from pyspark.sql import functions as F
-
-    from obsmart.operators.quality import null_counts
-    from obsmart.schemas import REQUIRED_COLUMNS
 
     counts = null_counts(_staged(spark, root), REQUIRED_COLUMNS, ["request_hour"])
     return counts.where(F.col("missing_rows") > 0)
@@ -425,16 +383,12 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _seeded(spark: SparkSession, root: str, label: str):
-    from obsmart.config import new_work_dir
-    from obsmart.plans.warehouse import Warehouse
 
     return Warehouse(spark, new_work_dir(spark, label)).seed(Star.stored(spark, root))
 
 
 def load_star(spark: SparkSession, root: str, hour: str | None = None) -> DataFrame:
     """Load one hour (default: the latest) into a copy of the stored warehouse; all facts after."""
-    from obsmart.plans.warehouse import load_batch, resolved_facts
-
     raw = _landing(spark, root)
     wh = _seeded(spark, root, "load")
     hour = hour or latest_hour(raw)
@@ -445,8 +399,6 @@ def load_star(spark: SparkSession, root: str, hour: str | None = None) -> DataFr
 
 def replay_idempotent(spark: SparkSession, root: str, hour: str | None = None) -> DataFrame:
     """Row counts of every table after loading one hour once and after loading it again."""
-    from obsmart.plans.warehouse import load_batch
-
     raw = _landing(spark, root)
     wh = _seeded(spark, root, "replay")
     hour = hour or latest_hour(raw)
@@ -461,9 +413,6 @@ def replay_idempotent(spark: SparkSession, root: str, hour: str | None = None) -
 
 def load_crash_recovery(spark: SparkSession, root: str, hour: str | None = None, steps_done: int = 3) -> DataFrame:
     """Stop a load after staging and ``steps_done`` dimension writes, then replay it whole."""
-    from obsmart.plans import star as S
-    from obsmart.plans.warehouse import load_batch, load_steps, resolved_facts
-
     raw = _landing(spark, root)
     wh = _seeded(spark, root, "crash")
     hour = hour or latest_hour(raw)
@@ -477,9 +426,6 @@ def load_crash_recovery(spark: SparkSession, root: str, hour: str | None = None,
 
 def hourly_weather_etl(spark: SparkSession, root: str) -> DataFrame:
     """Every landed hour loaded in order into the stored warehouse, a rejected hour loading nothing."""
-    from obsmart.config import new_work_dir
-    from obsmart.plans.warehouse import catch_up, resolved_facts
-
     staged = _staged(spark, root).checkpoint()
     TR.write_processed(staged, new_work_dir(spark, "processed"))
     wh = _seeded(spark, root, "etl")
@@ -491,8 +437,6 @@ def hourly_weather_etl(spark: SparkSession, root: str) -> DataFrame:
 
 def load_with_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Like the hourly load, but only violating rows are set aside, in a quarantine table."""
-    from obsmart.plans.warehouse import catch_up, resolved_facts
-
     wh = _seeded(spark, root, "quarantine")
     catch_up(wh, _staged(spark, root).checkpoint(), per_row=True)
     return resolved_facts(wh.star())
@@ -500,9 +444,6 @@ def load_with_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_to_star_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The whole star schema rebuilt from the landing zone alone, hour by hour in effect."""
-    from obsmart.config import new_work_dir
-    from obsmart.plans.warehouse import Warehouse, catch_up, resolved_facts
-
     wh = Warehouse(spark, new_work_dir(spark, "snapshot")).create()
     catch_up(wh, _staged(spark, root).checkpoint())
     return resolved_facts(wh.star())
@@ -512,74 +453,50 @@ def raw_to_star_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_file_inventory(spark: SparkSession, root: str) -> DataFrame:
-    from obsmart.plans import monitoring as M
-
     return M.hourly_file_inventory(_landing(spark, root))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    from obsmart.plans import monitoring as M
-
     return M.late_arrivals(_landing(spark, root))
 
 
 def stale_observations(spark: SparkSession, root: str) -> DataFrame:
-    from obsmart.plans import monitoring as M
-
     return M.stale_observations(_landing(spark, root))
 
 
 def repeat_observation_rate(spark: SparkSession, root: str) -> DataFrame:
-    from obsmart.plans import monitoring as M
-
     return M.repeat_observation_rate(_landing(spark, root))
 
 
 def cross_hour_repeats(spark: SparkSession, root: str) -> DataFrame:
-    from obsmart.plans import monitoring as M
-
     return M.cross_hour_repeats(_staged(spark, root))
 
 
 def stale_cities(spark: SparkSession, root: str) -> DataFrame:
-    from obsmart.plans import monitoring as M
-
     return M.stale_cities(_landing(spark, root))
 
 
 def condition_wording_drift(spark: SparkSession, root: str) -> DataFrame:
-    from obsmart.plans import monitoring as M
-
     return M.condition_wording_drift(_landing(spark, root), Star.stored(spark, root).condition)
 
 
 def city_name_drift(spark: SparkSession, root: str) -> DataFrame:
-    from obsmart.plans import monitoring as M
-
     return M.city_name_drift(_landing(spark, root), Star.stored(spark, root).location)
 
 
 def fetch_id_collisions(spark: SparkSession, root: str) -> DataFrame:
-    from obsmart.plans import monitoring as M
-
     return M.fetch_id_collisions(_landing(spark, root))
 
 
 def dst_collapsed_observations(spark: SparkSession, root: str) -> DataFrame:
-    from obsmart.plans import monitoring as M
-
     return M.dst_collapsed_observations(_landing(spark, root))
 
 
 def approx_distinct_cities_per_hour(spark: SparkSession, root: str) -> DataFrame:
-    from obsmart.plans import monitoring as M
-
     return M.approx_distinct_cities_per_hour(_landing(spark, root))
 
 
 def check_types(spark: SparkSession, root: str) -> DataFrame:
-    from obsmart.plans import monitoring as M
-
     return M.check_types(_landing(spark, root))
 
 
@@ -587,18 +504,12 @@ def check_types(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, root: str, slices: int = 4) -> str:
-    from obsmart.config import new_work_dir
-    from obsmart.streaming.feed import write_feed
-
     feed_dir = new_work_dir(spark, "feed")
     write_feed(_landing(spark, root), feed_dir, slices)
     return feed_dir
 
 
 def _run_stream_load(spark: SparkSession, root: str, label: str):
-    from obsmart.config import new_work_dir
-    from obsmart.streaming import incremental
-    from obsmart.streaming.feed import read_feed
 
     feed_dir = _feed(spark, root)
     wh = _seeded(spark, root, label)
@@ -608,18 +519,11 @@ def _run_stream_load(spark: SparkSession, root: str, label: str):
 
 def stream_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landing zone, in arrival order, into a copy of the stored warehouse."""
-    from obsmart.plans.warehouse import resolved_facts
-
     return resolved_facts(_run_stream_load(spark, root, "stream").star())
 
 
 def stream_restart_recovery(spark: SparkSession, root: str) -> DataFrame:
     """Stop the streaming load halfway, with the next micro-batch half written, then resume it."""
-    from obsmart.config import new_work_dir
-    from obsmart.plans.warehouse import resolved_facts
-    from obsmart.streaming import incremental
-    from obsmart.streaming.feed import FEED_DDL, read_feed, write_feed
-
     raw = _landing(spark, root)
     wh = _seeded(spark, root, "restart")
     checkpoint = new_work_dir(spark, "stream-checkpoint")
@@ -646,9 +550,6 @@ def stream_restart_recovery(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_late_data(spark: SparkSession, root: str, max_age_seconds: int = 86400) -> DataFrame:
     """Facts the streaming load added whose observation was over a day older than its fetch."""
-    from pyspark.sql import functions as F
-
-    from obsmart.plans.warehouse import resolved_facts
 
     stored = resolved_facts(Star.stored(spark, root)).select("city_id", "date", "time")
     after = resolved_facts(_run_stream_load(spark, root, "late").star())
@@ -665,10 +566,6 @@ def stream_late_data(spark: SparkSession, root: str, max_age_seconds: int = 8640
 
 def stream_arrival_counts(spark: SparkSession, root: str) -> DataFrame:
     """Files per hour of arrival, valid and rejected, counted by a streaming aggregate."""
-    from obsmart.config import new_work_dir
-    from obsmart.streaming import monitors
-    from obsmart.streaming.feed import read_feed
-
     out = new_work_dir(spark, "arrivals")
     q = monitors.start_arrival_counts(read_feed(spark, _feed(spark, root)), out, new_work_dir(spark, "arrivals-checkpoint"))
     q.awaitTermination()
@@ -677,10 +574,6 @@ def stream_arrival_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_current_weather(spark: SparkSession, root: str) -> DataFrame:
     """The current observation per city, maintained from the stream by upserts."""
-    from obsmart.config import new_work_dir
-    from obsmart.streaming import monitors
-    from obsmart.streaming.feed import read_feed
-
     out = new_work_dir(spark, "current")
     q = monitors.start_current_weather(read_feed(spark, _feed(spark, root)), out, new_work_dir(spark, "current-checkpoint"))
     q.awaitTermination()
@@ -696,9 +589,7 @@ def jdbc_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     Uses an in-memory database embedded in the Spark JVM; point ``url`` of
     :mod:`obsmart.sources.jdbc` at a real database in production.
     """
-    import uuid
 
-    from obsmart.sources import jdbc
 
     url = jdbc.embedded_derby_url(f"wh{uuid.uuid4().hex[:8]}")
     rows = Star.stored(spark, root).location.select("id", "city_id", "city_name", "lat", "lon")
@@ -718,11 +609,7 @@ def fetch_observations(spark: SparkSession, root: str) -> DataFrame:
     :func:`obsmart.sources.transport.fetch_observations` with
     :class:`obsmart.sources.transport.HttpTransport`.
     """
-    from pyspark.sql import functions as F
 
-    from obsmart.functions import text as TX
-    from obsmart.operators.dedup import keep_first
-    from obsmart.plans import extract, geocode
 
     located = geocode.geocode_cities(read_table(spark, root, "fetch_settings"), read_table(spark, root, "geocode_log"))
     calls = extract.distinct_calls(_calls(spark, root))
