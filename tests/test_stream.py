@@ -40,3 +40,42 @@ def test_replayed_micro_batch_adds_nothing(spark, scratch):
     incremental.load_micro_batch(once, raw, batch_id=7)
     assert wh.counts() == once.counts()
     assert wh.read("quarantine").count() == once.read("quarantine").count()
+
+
+def test_stream_monitors_equal_batch_statements(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from obsmart.sources import landing as L
+    from obsmart.streaming import monitors
+
+    root = data_dir("sf0.001")
+    raw = read_table(spark, root, "raw_landing")
+    write_feed(raw, scratch + "/feed", 3)
+    q = monitors.start_arrival_counts(read_feed(spark, scratch + "/feed"), scratch + "/arr", scratch + "/ck1")
+    q.awaitTermination()
+    got = sorted(tuple(r) for r in monitors.latest_versions(spark, scratch + "/arr", ["window_start"], monitors.ARRIVALS_DDL).collect())
+    parsed = L.parse_objects(raw).withColumn("window_start", F.date_trunc("hour", F.col("landed_ts")))
+    want = sorted(
+        tuple(r)
+        for r in parsed.groupBy("window_start").agg(
+            F.count(F.lit(1)).alias("files"),
+            F.count_if(F.col("state") == "valid").alias("valid"),
+            F.count_if(F.col("state") != "valid").alias("rejected"),
+        ).collect()
+    )
+    assert got == want
+
+    q = monitors.start_current_weather(read_feed(spark, scratch + "/feed"), scratch + "/cur", scratch + "/ck2")
+    q.awaitTermination()
+    got = sorted(tuple(r) for r in monitors.latest_versions(spark, scratch + "/cur", ["city_id"], monitors.CURRENT_DDL).collect())
+    obs = TR.normalize(raw, extra=("dt", "landed_ts")).where("city_id IS NOT NULL AND dt IS NOT NULL AND temperature_c IS NOT NULL").collect()
+    best = {}
+    for o in obs:
+        rank = (-o["dt"], o["landed_ts"], o["object_key"])
+        if o["city_id"] not in best or rank < best[o["city_id"]][0]:
+            best[o["city_id"]] = (rank, o)
+    want = sorted(
+        (o["city_id"], o["city_name"], o["dt"], o["date"], o["time"], o["temperature_c"], o["condition_id"], o["fetch_id"])
+        for _, o in best.values()
+    )
+    assert got == want
