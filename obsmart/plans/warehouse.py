@@ -191,7 +191,8 @@ def add_facts(wh: Warehouse, rows: DataFrame, order: list[str], id_group: str |
         .join(star.location.select(F.col("id").alias("location_id"), "city_id"), "location_id")
         .select(*OBSERVATION_KEY)
     )
-    new = firsts.join(stored_keys, OBSERVATION_KEY, "left_anti")
+    # Materialized once: the key lookups below count it and the write reads it.
+    new = firsts.join(stored_keys, OBSERVATION_KEY, "left_anti").checkpoint()
     keyed = (
         new.join(F.broadcast(_key_ids(star.date, "date", "date_id")), "date")
         .join(F.broadcast(_key_ids(star.time, "time", "time_id")), "time")
