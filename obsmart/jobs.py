@@ -621,3 +621,20 @@ def fetch_observations(spark: SparkSession, root: str) -> DataFrame:
         "city", "country_code", "lat", "lon", TX.weather_url(F.col("lat"), F.col("lon")).alias("url"),
         "request_ts", "status_code", "error", "body",
     )
+
+
+def extract_transform_load(spark: SparkSession, root: str) -> DataFrame:
+    """The whole hourly flow from the call log: land envelopes, read the landed files, transform, load.
+
+    Usable responses become JSON files under hour folders; those files are
+    read back as landing objects, normalized and deduplicated per hour, and
+    loaded hour by hour in effect into the stored warehouse. Returns all facts.
+    """
+    raw_root = new_work_dir(spark, "raw") + "/raw"
+    extract.land_envelopes(extract.envelopes(_calls(spark, root)), raw_root)
+    landing = L.spread(extract.landed_objects(spark, raw_root))
+    staged = TR.transform_backfill(landing).checkpoint()
+    TR.write_processed(staged, new_work_dir(spark, "processed"))
+    wh = _seeded(spark, root, "flow")
+    catch_up(wh, staged, materialize=False)
+    return resolved_facts(wh.star())

@@ -158,3 +158,19 @@ def read_landed(spark, raw_root: str) -> DataFrame:
         body_city_id(F.col("e.data")).alias("city_id"),
         F.col("e.data").alias("data"),
     )
+
+
+def landed_objects(spark, raw_root: str) -> DataFrame:
+    """Landed JSON Lines as landing objects: object_key, landed_ts, body.
+
+    The key is rebuilt as ``raw/<hour>/<fetch_id>.json`` from the hour folder
+    and the envelope's fetch id; the landing time is the file's modification
+    time (whole seconds, UTC wall clock).
+    """
+    lines = spark.read.option("basePath", raw_root).schema(
+        "value string, year string, month string, day string, hour string"
+    ).text(raw_root)
+    hour = F.concat_ws("/", "year", "month", "day", "hour")
+    fetch = F.get_json_object(F.col("value"), "$.metadata.fetch_id")
+    landed = clock.timestamp_of_seconds(F.unix_seconds(F.col("_metadata.file_modification_time")))
+    return lines.select(raw_object_key(hour, fetch).alias("object_key"), landed.alias("landed_ts"), F.col("value").alias("body"))

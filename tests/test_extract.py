@@ -81,3 +81,29 @@ def test_geocode_cities_and_failures(spark):
     failures = {(r["city"], r["country_code"]): (r["reason"], r["attempts"])
                 for r in jobs.geocode_failures(spark, data_dir(ROOT)).collect()}
     assert failures == reasons
+
+
+def test_extract_transform_load_adds_first_clean_observations(spark):
+    from pyspark.sql import functions as F
+
+    from obsmart.plans import extract
+    from obsmart.plans import star as S
+    from obsmart.plans import transform as TR
+    from obsmart.plans.star_model import Star
+    from obsmart.plans.warehouse import resolved_facts
+
+    root = data_dir("sf0.01")
+    env = extract.envelopes(read_table(spark, root, "fetch_log"))
+    landing = env.select(
+        extract.raw_object_key(F.col("request_hour"), F.col("fetch_id")).alias("object_key"),
+        F.lit(None).cast("timestamp_ntz").alias("landed_ts"),
+        F.col("envelope").alias("body"),
+    )
+    clean = S.clean_rows(TR.transform_backfill(landing))
+    stored = resolved_facts(Star.stored(spark, root))
+    new = S.first_facts(clean, S.staged_order(columns=clean.columns)).join(
+        stored.select("city_id", "date", "time"), ["city_id", "date", "time"], "left_anti"
+    )
+    want = sorted(tuple(r) for r in stored.unionByName(S.resolved_fact_rows(new)).collect())
+    got = sorted(tuple(r) for r in jobs.extract_transform_load(spark, root).collect())
+    assert got == want
