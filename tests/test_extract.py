@@ -86,6 +86,7 @@ def test_geocode_cities_and_failures(spark):
 def test_extract_transform_load_adds_first_clean_observations(spark):
     from pyspark.sql import functions as F
 
+    from obsmart.functions.values import is_clean
     from obsmart.plans import extract
     from obsmart.plans import star as S
     from obsmart.plans import transform as TR
@@ -99,7 +100,10 @@ def test_extract_transform_load_adds_first_clean_observations(spark):
         F.lit(None).cast("timestamp_ntz").alias("landed_ts"),
         F.col("envelope").alias("body"),
     )
-    clean = S.clean_rows(TR.transform_backfill(landing))
+    staged = TR.transform_backfill(landing)
+    # A batch hour with any violating row loads nothing.
+    bad_hours = staged.where(~is_clean()).select("request_hour").distinct()
+    clean = staged.join(bad_hours, "request_hour", "left_anti")
     stored = resolved_facts(Star.stored(spark, root))
     new = S.first_facts(clean, S.staged_order(columns=clean.columns)).join(
         stored.select("city_id", "date", "time"), ["city_id", "date", "time"], "left_anti"
