@@ -79,3 +79,30 @@ def test_stream_monitors_equal_batch_statements(spark, scratch):
         for _, o in best.values()
     )
     assert got == want
+
+
+def test_restart_mid_stream_equals_uninterrupted(spark, scratch):
+    root = data_dir("sf0.001")
+    raw = read_table(spark, root, "raw_landing")
+    stored = Star.stored(spark, root)
+
+    whole = Warehouse(spark, scratch + "/whole").seed(stored)
+    write_feed(raw, scratch + "/feed-whole", 4)
+    incremental.run_until_caught_up(spark, read_feed(spark, scratch + "/feed-whole"), whole, scratch + "/ck-whole")
+
+    median = sorted(r["landed_ts"] for r in raw.select("landed_ts").collect())[raw.count() // 2]
+    early, late = raw.where(F.col("landed_ts") < median), raw.where(F.col("landed_ts") >= median)
+    parts = Warehouse(spark, scratch + "/parts").seed(stored)
+    write_feed(early, scratch + "/feed", 2)
+    incremental.run_until_caught_up(spark, read_feed(spark, scratch + "/feed"), parts, scratch + "/ck")
+    # A micro-batch that stopped after quarantine, staging and two dimensions...
+    incremental.load_micro_batch(parts, late, steps=3)
+    # ...is followed by the resumed stream, which loads the same files again.
+    write_feed(late, scratch + "/feed", 2)
+    incremental.run_until_caught_up(spark, read_feed(spark, scratch + "/feed"), parts, scratch + "/ck")
+    a = sorted(tuple(r) for r in resolved_facts(whole.star()).collect())
+    b = sorted(tuple(r) for r in resolved_facts(parts.star()).collect())
+    assert a == b
+    for table in ("dim_location", "ingest_metadata", "dim_date", "dim_time", "dim_weather_condition", "fact_weather"):
+        ids = [r["id"] for r in parts.read(table).collect()]
+        assert len(ids) == len(set(ids)), table
