@@ -236,9 +236,15 @@ def dedup_observations(landing: DataFrame) -> DataFrame:
 
 
 def write_processed(df: DataFrame, root: str) -> None:
-    """Write processed rows partitioned by hour, replacing only the hours written."""
+    """Write processed rows partitioned by hour, replacing only the hours written.
+
+    Rows are range-partitioned on (hour, city) first: each task then holds a
+    contiguous run of hours, so an hour is written as about one file instead
+    of one per task, and an unusually large hour is still split by city.
+    """
     (
-        df.write.mode("overwrite")
+        df.repartitionByRange("request_hour", "city_id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("request_hour")
         .parquet(root)

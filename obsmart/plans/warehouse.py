@@ -83,9 +83,13 @@ class Warehouse:
 
     def append(self, table: str, rows: DataFrame) -> None:
         cols = self.spark.createDataFrame([], self.ddl(table)).columns
-        writer = rows.select(*cols).write.mode("append")
+        rows = rows.select(*cols)
         if table in self.PARTITIONS:
-            writer = writer.partitionBy(*self.PARTITIONS[table])
+            keys = self.PARTITIONS[table]
+            # Contiguous runs of partition values per task: few files per value.
+            writer = rows.repartitionByRange(*keys, "id").write.mode("append").partitionBy(*keys)
+        else:
+            writer = rows.write.mode("append")
         writer.parquet(self.path(table))
 
     def create(self) -> "Warehouse":
