@@ -349,6 +349,7 @@ def transform_batch(spark: SparkSession, root: str, hour: str | None = None) ->
     hour = hour or latest_hour(raw)
     if hour is None:
         return TR.project_processed(TR.normalize(raw.limit(0)))
+    L.log_rejects(L.rejected_objects(L.scan_hour(raw, hour)))
     batch = TR.transform_batch(raw, hour).checkpoint()
     TR.write_processed(batch, new_work_dir(spark, "processed"))
     return batch

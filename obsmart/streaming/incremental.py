@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 
 ARRIVAL_ORDER = ["landed_ts", "object_key"]
 
+# Steps whose writes are plain appends: replays must skip them.
+LOGGED_STEPS = ("quarantine", "staging_weather")
+
 
 def prepare_rows(batch: DataFrame) -> DataFrame:
     """Landed objects of a micro-batch as observations with their violations."""
@@ -35,10 +38,10 @@ def prepare_rows(batch: DataFrame) -> DataFrame:
 def load_micro_batch(wh: Warehouse, batch: DataFrame, steps: int | None = None, batch_id: int | None = None) -> None:
     """Quarantine violating rows and load the rest; earliest-landed rows win.
 
-    With a ``batch_id`` every finished step is recorded in ``load_log``, and a
-    replay of the same micro-batch skips the steps already done, so staging
-    and quarantine rows are not written twice (dimensions and facts are
-    insert-if-absent anyway). ``steps`` limits the load to its first steps,
+    With a ``batch_id`` the append-only steps (quarantine, staging) are
+    recorded in ``load_log`` when finished, and a replay of the same
+    micro-batch skips them, so their rows are not written twice. Dimensions
+    and facts are insert-if-absent, so running them again adds nothing. ``steps`` limits the load to its first steps,
     which is what a load interrupted between tables leaves behind.
     """
     done: set[str] = set()
@@ -54,7 +57,7 @@ def load_micro_batch(wh: Warehouse, batch: DataFrame, steps: int | None = None,
         if name in done:
             continue
         step()
-        if batch_id is not None:
+        if batch_id is not None and name in LOGGED_STEPS:
             wh.append("load_log", wh.spark.createDataFrame([(batch_id, name)], "batch_id bigint, step string"))
 
 
