@@ -36,7 +36,7 @@ from obsmart.plans.warehouse import (
     load_steps,
     resolved_facts,
 )
-from obsmart.schemas import REQUIRED_COLUMNS
+from obsmart.schemas import REQUIRED_COLUMNS, WAREHOUSE_DDL
 from obsmart.sources import jdbc
 from obsmart.sources import landing as L
 from obsmart.streaming import incremental, monitors
@@ -639,3 +639,14 @@ def extract_transform_load(spark: SparkSession, root: str) -> DataFrame:
     wh = _seeded(spark, root, "flow")
     catch_up(wh, staged, materialize=False)
     return resolved_facts(wh.star())
+
+
+def star_schema_init(spark: SparkSession, root: str) -> DataFrame:
+    """Create every warehouse table that does not exist yet, around the stored tables.
+
+    Run twice on the same folder, the second run creates nothing. Returns each
+    table with its row count and column layout.
+    """
+    wh = _seeded(spark, root, "init").create().create()
+    rows = [(t, wh.read(t).count(), WAREHOUSE_DDL[t]) for t in WAREHOUSE_DDL]
+    return spark.createDataFrame(rows, "table_name string, rows bigint, columns string")
