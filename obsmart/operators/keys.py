@@ -61,17 +61,21 @@ def assign_dense_ids(
 BROADCAST_KEYS = 1_000_000
 
 
-def restrict_to_keys(stored: DataFrame, keys: DataFrame, key: str, limit: int = BROADCAST_KEYS) -> DataFrame:
+def restrict_to_keys(
+    stored: DataFrame, keys: DataFrame, key: str, limit: int = BROADCAST_KEYS, at_most: int | None = None
+) -> DataFrame:
     """``stored`` cut down to rows whose ``key`` occurs in ``keys``, when that is cheap.
 
     A load's batch is usually far smaller than a stored table that grows with
     the facts. When the batch has at most ``limit`` distinct keys (counted),
     they are broadcast and the stored table is filtered map-side, so only its
     matching rows reach the following join; otherwise ``stored`` is returned
-    as is and the join shuffles both sides.
+    as is and the join shuffles both sides. ``at_most`` is a known upper
+    bound of the key count (such as the batch's row count) that saves the count.
     """
     distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
-    if distinct.count() <= limit:
+    count = at_most if at_most is not None and at_most <= limit else distinct.count()
+    if count <= limit:
         return stored.join(F.broadcast(distinct), key, "left_semi")
     return stored
 

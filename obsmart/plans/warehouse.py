@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from obsmart.functions.values import violation_list
-from obsmart.operators.keys import assign_dense_ids, max_id, restrict_to_keys
+from obsmart.operators.keys import SMALL_INPUT_ROWS, assign_dense_ids, max_id, restrict_to_keys
 from obsmart.plans import star as S
 from obsmart.plans.star_model import Star
 from obsmart.schemas import (
@@ -156,14 +156,21 @@ def max_ids(wh: Warehouse) -> dict[str, int]:
     return {t: found.get(t, 0) for t in WAREHOUSE_DDL}
 
 
-def append_staging(wh: Warehouse, rows: DataFrame, base: int | None = None) -> None:
+def append_staging(wh: Warehouse, rows: DataFrame, base: int | None = None, batch_rows: int | None = None) -> None:
     base = max_id(wh.read("staging_weather")) if base is None else base
     order = S.staged_order(["request_hour", "fetch_id"], rows.columns)
-    wh.append("staging_weather", assign_dense_ids(rows.select(*PROCESSED_NAMES), order, base))
+    small = batch_rows is not None and batch_rows <= SMALL_INPUT_ROWS
+    wh.append("staging_weather", assign_dense_ids(rows.select(*PROCESSED_NAMES), order, base, known_small=small))
 
 
 def add_dimension(
-    wh: Warehouse, rows: DataFrame, dimension: str, order: list[str], id_group: str | None, base: int | None = None
+    wh: Warehouse,
+    rows: DataFrame,
+    dimension: str,
+    order: list[str],
+    id_group: str | None,
+    base: int | None = None,
+    batch_rows: int | None = None,
 ) -> None:
     """Append the rows ``dimension`` lacks; ids follow ``id_group`` (if any), then the natural key."""
     table, key, _ = DIMENSIONS[dimension]
@@ -171,17 +178,25 @@ def add_dimension(
     base = max_id(current) if base is None else base
     if dimension in ("metadata", "location"):
         # These grow with the data: compare against the stored rows of the batch's keys only.
-        current = restrict_to_keys(current, rows, key)
+        current = restrict_to_keys(current, rows, key, at_most=batch_rows)
     adds = S.dimension_additions(rows, current, dimension, order)
     id_order = ([id_group] if id_group else []) + [key]
     keep = S.DIMENSION_COLUMNS[dimension][1] + ([id_group] if id_group else [])
     # New dates, times and condition codes are bounded by their domains.
-    bounded = dimension in ("date", "time", "condition")
+    # Any addition is also bounded by the batch's row count.
+    bounded = dimension in ("date", "time", "condition") or (batch_rows is not None and batch_rows <= SMALL_INPUT_ROWS)
     with_ids = assign_dense_ids(adds.select(*keep), id_order, base, known_small=bounded)
     wh.append(table, with_ids)
 
 
-def add_facts(wh: Warehouse, rows: DataFrame, order: list[str], id_group: str | None, base: int | None = None) -> None:
+def add_facts(
+    wh: Warehouse,
+    rows: DataFrame,
+    order: list[str],
+    id_group: str | None,
+    base: int | None = None,
+    batch_rows: int | None = None,
+) -> None:
     """Append one fact per (city_id, date, time) of ``rows`` not yet stored."""
     star = wh.star()
     base = max_id(star.fact) if base is None else base
@@ -201,8 +216,8 @@ def add_facts(wh: Warehouse, rows: DataFrame, order: list[str], id_group: str |
         new.join(F.broadcast(_key_ids(star.date, "date", "date_id")), "date")
         .join(F.broadcast(_key_ids(star.time, "time", "time_id")), "time")
         .join(F.broadcast(_key_ids(star.condition, "condition_id", "weather_condition_id")), "condition_id")
-        .join(_key_ids(restrict_to_keys(star.location, new, "city_id"), "city_id", "location_id"), "city_id")
-        .join(_key_ids(restrict_to_keys(star.metadata, new, "fetch_id"), "fetch_id", "metadata_id"), "fetch_id")
+        .join(_key_ids(restrict_to_keys(star.location, new, "city_id", at_most=batch_rows), "city_id", "location_id"), "city_id")
+        .join(_key_ids(restrict_to_keys(star.metadata, new, "fetch_id", at_most=batch_rows), "fetch_id", "metadata_id"), "fetch_id")
     )
     facts = keyed.select(
         *(([id_group] if id_group else [])),
@@ -211,7 +226,8 @@ def add_facts(wh: Warehouse, rows: DataFrame, order: list[str], id_group: str |
         *[F.col(src).alias(dst) for src, dst in FACT_MEASURES],
     )
     id_order = ([id_group] if id_group else []) + ["date", "time", "city_id"]
-    wh.append("fact_weather", assign_dense_ids(facts, id_order, base))
+    small = batch_rows is not None and batch_rows <= SMALL_INPUT_ROWS
+    wh.append("fact_weather", assign_dense_ids(facts, id_order, base, known_small=small))
 
 
 DIMENSION_LOAD_ORDER = ["date", "time", "condition", "metadata", "location"]
@@ -231,15 +247,19 @@ def load_steps(
     def base(table: str) -> int:
         if not bases:
             bases.update(max_ids(wh))
+            # Every addition of this load is bounded by the batch's row count.
+            bases["_rows"] = rows.count()
         return bases[table]
 
     steps: list[tuple[str, Callable[[], None]]] = [
-        ("staging_weather", lambda: append_staging(wh, rows, base("staging_weather")))
+        ("staging_weather", lambda: append_staging(wh, rows, base("staging_weather"), bases["_rows"]))
     ]
     for dim in DIMENSION_LOAD_ORDER:
         table = DIMENSIONS[dim][0]
-        steps.append((table, lambda d=dim, t=table: add_dimension(wh, rows, d, order, id_group, base(t))))
-    steps.append(("fact_weather", lambda: add_facts(wh, rows, order, id_group, base("fact_weather"))))
+        steps.append(
+            (table, lambda d=dim, t=table: add_dimension(wh, rows, d, order, id_group, base(t), bases["_rows"]))
+        )
+    steps.append(("fact_weather", lambda: add_facts(wh, rows, order, id_group, base("fact_weather"), bases["_rows"])))
     return steps
 
 
