@@ -83,3 +83,71 @@ def test_flatten_nested_keeps_raw_values(spark):
             r["data_timezone"], r["data_main_temp"], r["data_main_pressure"], r["data_rain_1h"], arr,
         ))
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def _kind(v):
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "bool"
+    if isinstance(v, (int, float)):
+        return "number"
+    if isinstance(v, str):
+        return "string"
+    return "array" if isinstance(v, list) else "object"
+
+
+# Checked fields: column name, JSON path in the envelope, rule.
+_CHECKED = [
+    ("fetch_id", ("metadata", "fetch_id"), "string"), ("fetch_ts", ("metadata", "fetched_ts"), "long"),
+    ("source", ("metadata", "source"), "string"), ("city_id", ("data", "id"), "id"),
+    ("city_name", ("data", "name"), "string"), ("lat", ("data", "coord", "lat"), "number"),
+    ("lon", ("data", "coord", "lon"), "number"), ("main_weather", ("data", "weather", 0, "main"), "string"),
+    ("weather_description", ("data", "weather", 0, "description"), "string"),
+    ("condition_id", ("data", "weather", 0, "id"), "id"), ("weather", ("data", "weather"), "array"),
+    ("temperature_c", ("data", "main", "temp"), "number"),
+    ("temperature_feels_like_c", ("data", "main", "feels_like"), "number"),
+    ("pressure", ("data", "main", "pressure"), "whole"), ("humidity", ("data", "main", "humidity"), "whole"),
+    ("wind_speed", ("data", "wind", "speed"), "number"), ("clouds_percent", ("data", "clouds", "all"), "whole"),
+    ("rain_1h", ("data", "rain", "1h"), "number"), ("snow_1h", ("data", "snow", "1h"), "number"),
+    ("dt", ("data", "dt"), "long"), ("timezone", ("data", "timezone"), "long"),
+]
+
+
+def _violation(value, rule):
+    kind = _kind(value)
+    if kind == "null":
+        return None
+    if rule == "string":
+        if kind != "string":
+            return "wrong_type"
+        return "too_long" if len(value) > 255 else None
+    if rule == "array":
+        return None if kind == "array" else "wrong_type"
+    if kind != "number":
+        return "wrong_type"
+    if rule == "number":
+        return None
+    if rule == "whole":
+        r = math.floor(abs(value) + 0.5) * (1 if value >= 0 else -1)
+        return None if -(2 ** 31) <= r < 2 ** 31 else "out_of_range"
+    if value != math.floor(value):
+        return "wrong_type"
+    if rule == "id":
+        return None if -(2 ** 31) <= value < 2 ** 31 else "out_of_range"
+    return None
+
+
+def test_check_types_matches_python_rules(spark):
+    root = data_dir("odd")
+    want = []
+    for r in read_table(spark, root, "raw_landing").collect():
+        doc = parse_body(r["body"])
+        if not isinstance(doc, dict):
+            continue
+        for column, path, rule in _CHECKED:
+            reason = _violation(get(doc, *path), rule)
+            if reason:
+                want.append((r["object_key"], column, reason))
+    got = [tuple(r) for r in jobs.check_types(spark, root).collect()]
+    assert sorted(got) == sorted(want)
