@@ -232,6 +232,126 @@ SELECT fetch_id, count(DISTINCT (city_id, fetch_ts)) AS fetches, count(*) AS fil
 FROM ({NORMALIZED}) n WHERE fetch_id IS NOT NULL GROUP BY fetch_id HAVING count(DISTINCT (city_id, fetch_ts)) > 1
 """
 
+_NEW_KEYS = f"""
+SELECT 'location' AS dimension, CAST(city_id AS VARCHAR) AS natural_key, CAST(city_id AS VARCHAR) AS k_text,
+       city_id AS k_num, NULL::DATE AS k_date, 'wh_location' AS stored
+FROM (SELECT DISTINCT city_id FROM ({_CLEAN}) c) WHERE city_id NOT IN (SELECT city_id FROM wh_location)
+UNION ALL
+SELECT 'metadata', fetch_id, fetch_id, NULL, NULL, 'wh_ingest'
+FROM (SELECT DISTINCT fetch_id FROM ({_CLEAN}) c) WHERE fetch_id NOT IN (SELECT fetch_id FROM wh_ingest)
+UNION ALL
+SELECT 'date', strftime(date, '%Y-%m-%d'), NULL, NULL, date, 'wh_date'
+FROM (SELECT DISTINCT date FROM ({_CLEAN}) c) WHERE date NOT IN (SELECT date FROM wh_date)
+UNION ALL
+SELECT 'time', time, time, NULL, NULL, 'wh_time'
+FROM (SELECT DISTINCT time FROM ({_CLEAN}) c) WHERE time NOT IN (SELECT time FROM wh_time)
+UNION ALL
+SELECT 'condition', CAST(condition_id AS VARCHAR), NULL, condition_id, NULL, 'wh_condition'
+FROM (SELECT DISTINCT condition_id FROM ({_CLEAN}) c) WHERE condition_id NOT IN (SELECT condition_id FROM wh_condition)
+"""
+
+DIM_INSERT_IF_ABSENT = f"SELECT dimension, natural_key FROM ({_NEW_KEYS}) n"
+
+SURROGATE_KEYS = f"""
+SELECT dimension, natural_key,
+       CAST(CASE dimension
+         WHEN 'location' THEN (SELECT coalesce(max(id), 0) FROM wh_location)
+         WHEN 'metadata' THEN (SELECT coalesce(max(id), 0) FROM wh_ingest)
+         WHEN 'date' THEN (SELECT coalesce(max(id), 0) FROM wh_date)
+         WHEN 'time' THEN (SELECT coalesce(max(id), 0) FROM wh_time)
+         ELSE (SELECT coalesce(max(id), 0) FROM wh_condition) END
+       + row_number() OVER (PARTITION BY dimension ORDER BY k_num, k_date, k_text) AS BIGINT) AS id
+FROM ({_NEW_KEYS}) n
+"""
+
+_STORED_FACT_KEYS = """
+SELECT l.city_id, d.date, t.time FROM wh_fact f
+JOIN wh_location l ON f.location_id = l.id JOIN wh_date d ON f.date_id = d.id JOIN wh_time t ON f.time_id = t.id
+"""
+
+FACT_INCREMENTAL = f"""
+SELECT * FROM ({FACT_WEATHER}) w
+WHERE NOT EXISTS (SELECT 1 FROM ({_STORED_FACT_KEYS}) s
+                  WHERE s.city_id = w.city_id AND s.date = w.date AND s.time = w.time)
+"""
+
+_VIOLATIONS = """
+list_filter([
+  CASE WHEN city_id IS NULL THEN 'city_id' END,
+  CASE WHEN city_name IS NULL OR length(city_name) > 255 THEN 'city_name' END,
+  CASE WHEN clouds_percent IS NULL THEN 'clouds_percent' END,
+  CASE WHEN condition_id IS NULL THEN 'condition_id' END,
+  CASE WHEN date IS NULL THEN 'date' END,
+  CASE WHEN fetch_id IS NULL OR length(fetch_id) > 255 THEN 'fetch_id' END,
+  CASE WHEN fetch_ts IS NULL THEN 'fetch_ts' END,
+  CASE WHEN humidity IS NULL THEN 'humidity' END,
+  CASE WHEN lat IS NULL OR isnan(lat) THEN 'lat' END,
+  CASE WHEN lon IS NULL OR isnan(lon) THEN 'lon' END,
+  CASE WHEN main_weather IS NULL OR length(main_weather) > 255 THEN 'main_weather' END,
+  CASE WHEN pressure IS NULL THEN 'pressure' END,
+  CASE WHEN source IS NULL OR length(source) > 255 THEN 'source' END,
+  CASE WHEN temperature_c IS NULL OR isnan(temperature_c) THEN 'temperature_c' END,
+  CASE WHEN temperature_feels_like_c IS NULL OR isnan(temperature_feels_like_c) THEN 'temperature_feels_like_c' END,
+  CASE WHEN time IS NULL THEN 'time' END,
+  CASE WHEN weather_description IS NULL OR length(weather_description) > 255 THEN 'weather_description' END,
+  CASE WHEN wind_speed IS NULL OR isnan(wind_speed) THEN 'wind_speed' END
+], lambda x: x IS NOT NULL)
+"""
+
+VALIDATE_BATCH = f"""
+SELECT request_hour, count(*) AS rows,
+       len(list_sort(list_distinct(flatten(list(v))))) = 0 AS accepted,
+       list_sort(list_distinct(flatten(list(v)))) AS violations
+FROM (SELECT request_hour, {_VIOLATIONS} AS v FROM ({TRANSFORM_BACKFILL}) b) GROUP BY request_hour
+"""
+
+CHECK_NOT_NULL = f"""
+SELECT request_hour, column_name, count(*) AS missing_rows FROM (
+  SELECT request_hour, unnest(list_filter([
+    CASE WHEN fetch_id IS NULL THEN 'fetch_id' END, CASE WHEN fetch_ts IS NULL THEN 'fetch_ts' END,
+    CASE WHEN source IS NULL THEN 'source' END, CASE WHEN city_id IS NULL THEN 'city_id' END,
+    CASE WHEN city_name IS NULL THEN 'city_name' END, CASE WHEN lat IS NULL OR isnan(lat) THEN 'lat' END,
+    CASE WHEN lon IS NULL OR isnan(lon) THEN 'lon' END, CASE WHEN date IS NULL THEN 'date' END,
+    CASE WHEN time IS NULL THEN 'time' END, CASE WHEN condition_id IS NULL THEN 'condition_id' END,
+    CASE WHEN main_weather IS NULL THEN 'main_weather' END,
+    CASE WHEN weather_description IS NULL THEN 'weather_description' END,
+    CASE WHEN temperature_c IS NULL OR isnan(temperature_c) THEN 'temperature_c' END,
+    CASE WHEN temperature_feels_like_c IS NULL OR isnan(temperature_feels_like_c) THEN 'temperature_feels_like_c' END,
+    CASE WHEN pressure IS NULL THEN 'pressure' END, CASE WHEN humidity IS NULL THEN 'humidity' END,
+    CASE WHEN wind_speed IS NULL OR isnan(wind_speed) THEN 'wind_speed' END,
+    CASE WHEN clouds_percent IS NULL THEN 'clouds_percent' END
+  ], lambda x: x IS NOT NULL)) AS column_name
+  FROM ({TRANSFORM_BACKFILL}) b
+) GROUP BY request_hour, column_name
+"""
+
+STALE_CITIES = f"""
+WITH o AS (SELECT * FROM ({NORMALIZED}) n WHERE city_id IS NOT NULL AND dt IS NOT NULL),
+     t AS (SELECT max(fetch_ts) AS newest FROM o)
+SELECT city_id, max(dt) AS last_dt, CAST(floor((min(t.newest) - max(dt)) / 3600) AS BIGINT) AS lag_hours
+FROM o, t GROUP BY city_id HAVING max(dt) < min(t.newest) - 6 * 3600
+"""
+
+CITY_NAME_DRIFT = f"""
+WITH names AS (
+  SELECT city_id, city_name, count(*) AS files, min(request_hour) AS first_hour
+  FROM ({NORMALIZED}) n WHERE city_id IS NOT NULL AND city_name IS NOT NULL GROUP BY city_id, city_name
+)
+SELECT n.city_id, n.city_name, n.files, n.first_hour,
+       coalesce(bool_or(l.city_name = n.city_name), false) AS is_stored
+FROM names n LEFT JOIN wh_location l ON l.city_id = n.city_id
+WHERE n.city_id IN (SELECT city_id FROM names GROUP BY city_id HAVING count(*) > 1)
+GROUP BY n.city_id, n.city_name, n.files, n.first_hour
+"""
+
+PRIMARY_CONDITION = f"SELECT object_key, condition_id, main_weather, weather_description FROM ({NORMALIZED}) n"
+
+LOCAL_DATE_TIME = f"SELECT object_key, date, time FROM ({NORMALIZED}) n"
+
+PRECIPITATION_DEFAULTS = f"SELECT object_key, rain_1h, snow_1h FROM ({NORMALIZED}) n"
+
+TOLERANT_JSON_SCAN = f"SELECT object_key, fetch_id, city_id, dt FROM ({NORMALIZED}) n"
+
 ORACLE_SQL: dict[str, str] = {
     "normalize_observations": NORMALIZE_OBSERVATIONS,
     "transform_backfill": TRANSFORM_BACKFILL,
@@ -250,4 +370,15 @@ ORACLE_SQL: dict[str, str] = {
     "cross_hour_repeats": CROSS_HOUR_REPEATS,
     "condition_wording_drift": CONDITION_WORDING_DRIFT,
     "fetch_id_collisions": FETCH_ID_COLLISIONS,
+    "dim_insert_if_absent": DIM_INSERT_IF_ABSENT,
+    "surrogate_keys": SURROGATE_KEYS,
+    "fact_incremental": FACT_INCREMENTAL,
+    "validate_batch": VALIDATE_BATCH,
+    "check_not_null": CHECK_NOT_NULL,
+    "stale_cities": STALE_CITIES,
+    "city_name_drift": CITY_NAME_DRIFT,
+    "primary_condition": PRIMARY_CONDITION,
+    "local_date_time": LOCAL_DATE_TIME,
+    "precipitation_defaults": PRECIPITATION_DEFAULTS,
+    "tolerant_json_scan": TOLERANT_JSON_SCAN,
 }
