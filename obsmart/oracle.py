@@ -138,6 +138,69 @@ WHERE error IS NOT NULL OR status_code IS NULL OR status_code >= 400
 GROUP BY city, country_code, status_code, error
 """
 
+_CITY_ID = """
+CASE WHEN json_type(body, '$.id') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+      AND CAST(json_extract(body, '$.id') AS DOUBLE) = floor(CAST(json_extract(body, '$.id') AS DOUBLE))
+      AND CAST(json_extract(body, '$.id') AS DOUBLE) BETWEEN -2147483648 AND 2147483647
+     THEN CAST(CAST(json_extract(body, '$.id') AS DOUBLE) AS INTEGER) END
+"""
+
+_REQUEST_TIME_TEXT = """
+strftime(request_ts, '%Y-%m-%d %H:%M:%S')
+|| CASE WHEN microsecond(request_ts) % 1000000 <> 0
+        THEN '.' || lpad(CAST(microsecond(request_ts) % 1000000 AS VARCHAR), 6, '0') ELSE '' END
+|| '+00:00'
+"""
+
+FETCH_ID = f"""
+WITH ok AS (
+  SELECT DISTINCT * FROM fetch_log
+  WHERE error IS NULL AND status_code IS NOT NULL AND status_code < 400 AND body IS NOT NULL
+    AND json_valid(body) AND json_type(body) = 'OBJECT'
+), ided AS (SELECT request_id, request_ts, {_CITY_ID} AS city_id FROM ok)
+SELECT request_id, city_id,
+       substr(sha1(coalesce(CAST(city_id AS VARCHAR), 'None') || {_REQUEST_TIME_TEXT}), 1, 8) AS fetch_id
+FROM ided
+"""
+
+_CONFIGURED_CITIES = """
+SELECT DISTINCT city, coalesce(country_code, 'PL') AS country_code
+FROM (SELECT country_code, unnest(string_split(cities, ',')) AS city
+      FROM fetch_settings WHERE cities IS NOT NULL AND cities <> '')
+WHERE city <> ''
+"""
+
+_LATEST_SUCCESS = """
+SELECT city, country_code, call_id, body FROM (
+  SELECT *, row_number() OVER (PARTITION BY city, country_code ORDER BY request_ts DESC, call_id DESC) AS rn
+  FROM geocode_log WHERE status_code = 200
+) WHERE rn = 1
+"""
+
+_FOUND = """
+(g.body IS NOT NULL AND json_valid(g.body) AND json_type(g.body) = 'ARRAY' AND json_array_length(g.body) > 0)
+"""
+
+GEOCODE_CITIES = f"""
+SELECT c.city, c.country_code,
+       CASE WHEN {_FOUND} THEN g.call_id END AS call_id,
+       CASE WHEN {_FOUND} THEN CAST(json_extract(g.body, '$[0].lat') AS DOUBLE) END AS lat,
+       CASE WHEN {_FOUND} THEN CAST(json_extract(g.body, '$[0].lon') AS DOUBLE) END AS lon,
+       coalesce({_FOUND}, false) AS found
+FROM ({_CONFIGURED_CITIES}) c LEFT JOIN ({_LATEST_SUCCESS}) g ON g.city = c.city AND g.country_code = c.country_code
+"""
+
+GEOCODE_FAILURES = f"""
+SELECT f.city, f.country_code,
+       CASE WHEN coalesce(a.attempts, 0) = 0 THEN 'no_call' WHEN a.successes = 0 THEN 'no_success'
+            ELSE 'empty_answer' END AS reason,
+       CAST(coalesce(a.attempts, 0) AS BIGINT) AS attempts
+FROM ({GEOCODE_CITIES}) f
+LEFT JOIN (SELECT city, country_code, count(*) AS attempts, count(*) FILTER (WHERE status_code = 200) AS successes
+           FROM geocode_log GROUP BY city, country_code) a ON a.city = f.city AND a.country_code = f.country_code
+WHERE NOT f.found
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "observations_by_city_time": OBSERVATIONS_BY_CITY_TIME,
     "daily_city_weather": DAILY_CITY_WEATHER,
@@ -154,4 +217,7 @@ ORACLE_SQL: dict[str, str] = {
     "split_city_list": SPLIT_CITY_LIST,
     "response_status_filter": RESPONSE_STATUS_FILTER,
     "failed_fetch_report": FAILED_FETCH_REPORT,
+    "fetch_id": FETCH_ID,
+    "geocode_cities": GEOCODE_CITIES,
+    "geocode_failures": GEOCODE_FAILURES,
 }
