@@ -201,6 +201,37 @@ LEFT JOIN (SELECT city, country_code, count(*) AS attempts, count(*) FILTER (WHE
 WHERE NOT f.found
 """
 
+def _audit_rows(table: str, key: str, nulls: str) -> str:
+    """The not-null and uniqueness counts of one stored table."""
+    return f"""
+SELECT '{table}' AS table_name, 'not_null' AS check_name,
+       count(*) FILTER (WHERE {nulls}) AS violations FROM {table}
+UNION ALL
+SELECT '{table}', 'unique', CAST(coalesce(sum(n - 1), 0) AS BIGINT) FROM (SELECT count(*) AS n FROM {table} GROUP BY {key})
+"""
+
+
+_NULLS = {
+    "wh_location": "id IS NULL OR city_id IS NULL OR city_name IS NULL OR lat IS NULL OR lon IS NULL",
+    "wh_ingest": "id IS NULL OR fetch_id IS NULL OR fetch_ts IS NULL OR source IS NULL",
+    "wh_date": "id IS NULL OR date IS NULL OR day_of_week IS NULL OR day IS NULL OR month IS NULL "
+    "OR quarter IS NULL OR year IS NULL",
+    "wh_time": "id IS NULL OR time IS NULL OR hour IS NULL OR minute IS NULL OR second IS NULL",
+    "wh_condition": "id IS NULL OR condition_id IS NULL OR main IS NULL OR description IS NULL",
+    "wh_fact": "id IS NULL OR location_id IS NULL OR metadata_id IS NULL OR date_id IS NULL OR time_id IS NULL "
+    "OR weather_condition_id IS NULL OR temperature_celsius IS NULL OR temperature_feels_like_celsius IS NULL "
+    "OR pressure_hpa IS NULL OR humidity_percent IS NULL OR wind_speed_mps IS NULL OR clouds_percent IS NULL",
+}
+_KEYS = {
+    "wh_location": "city_id", "wh_ingest": "fetch_id", "wh_date": "date", "wh_time": "time",
+    "wh_condition": "condition_id", "wh_fact": "location_id, date_id, time_id",
+}
+
+WAREHOUSE_INTEGRITY_AUDIT = (
+    " UNION ALL ".join(_audit_rows(t, _KEYS[t], _NULLS[t]) for t in _KEYS)
+    + f" UNION ALL SELECT 'wh_fact', 'foreign_key', count(DISTINCT fact_id) FROM ({CHECK_FOREIGN_KEYS}) d"
+)
+
 ORACLE_SQL: dict[str, str] = {
     "observations_by_city_time": OBSERVATIONS_BY_CITY_TIME,
     "daily_city_weather": DAILY_CITY_WEATHER,
@@ -220,4 +251,5 @@ ORACLE_SQL: dict[str, str] = {
     "fetch_id": FETCH_ID,
     "geocode_cities": GEOCODE_CITIES,
     "geocode_failures": GEOCODE_FAILURES,
+    "warehouse_integrity_audit": WAREHOUSE_INTEGRITY_AUDIT,
 }

@@ -352,6 +352,58 @@ PRECIPITATION_DEFAULTS = f"SELECT object_key, rain_1h, snow_1h FROM ({NORMALIZED
 
 TOLERANT_JSON_SCAN = f"SELECT object_key, fetch_id, city_id, dt FROM ({NORMALIZED}) n"
 
+_STORED_RESOLVED = """
+SELECT l.city_id, d.date, t.time, m.fetch_id, c.condition_id, f.temperature_celsius,
+       f.temperature_feels_like_celsius, f.pressure_hpa, f.humidity_percent, f.wind_speed_mps, f.clouds_percent,
+       f.rain_volume_last_1h, f.snow_volume_last_1h
+FROM wh_fact f
+LEFT JOIN wh_location l ON f.location_id = l.id LEFT JOIN wh_ingest m ON f.metadata_id = m.id
+LEFT JOIN wh_date d ON f.date_id = d.id LEFT JOIN wh_time t ON f.time_id = t.id
+LEFT JOIN wh_condition c ON f.weather_condition_id = c.id
+"""
+
+_ACCEPTED_ROWS = f"""
+SELECT b.* FROM ({TRANSFORM_BACKFILL}) b
+WHERE b.request_hour NOT IN (
+  SELECT request_hour FROM (SELECT request_hour, {_VIOLATIONS} AS v FROM ({TRANSFORM_BACKFILL}) x) WHERE len(v) > 0
+)
+"""
+
+_ROW_CLEAN = f"SELECT * FROM (SELECT *, {_VIOLATIONS} AS v FROM ({TRANSFORM_BACKFILL}) x) WHERE len(v) = 0"
+
+
+def _first_new_facts(rows: str, stored: str | None) -> str:
+    """Facts from the first row of every key in ``rows`` by hour, then fetch id, minus ``stored`` keys."""
+    exclude = (
+        f"WHERE NOT EXISTS (SELECT 1 FROM ({stored}) s WHERE s.city_id = r.city_id AND s.date = r.date "
+        "AND s.time = r.time)"
+        if stored
+        else ""
+    )
+    return f"""
+SELECT city_id, date, time, fetch_id, condition_id, temperature_c AS temperature_celsius,
+       temperature_feels_like_c AS temperature_feels_like_celsius, pressure AS pressure_hpa,
+       humidity AS humidity_percent, wind_speed AS wind_speed_mps, clouds_percent,
+       rain_1h AS rain_volume_last_1h, snow_1h AS snow_volume_last_1h
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY city_id, date, time ORDER BY request_hour, fetch_id) AS rn
+  FROM ({rows}) a
+) r {exclude} {"AND" if stored else "WHERE"} rn = 1
+"""
+
+
+HOURLY_WEATHER_ETL = f"""
+SELECT * FROM ({_STORED_RESOLVED}) s
+UNION ALL {_first_new_facts(_ACCEPTED_ROWS, _STORED_RESOLVED)}
+"""
+
+RAW_TO_STAR_SNAPSHOT = _first_new_facts(_ACCEPTED_ROWS, None)
+
+LOAD_WITH_QUARANTINE = f"""
+SELECT * FROM ({_STORED_RESOLVED}) s
+UNION ALL {_first_new_facts(_ROW_CLEAN, _STORED_RESOLVED)}
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "normalize_observations": NORMALIZE_OBSERVATIONS,
     "transform_backfill": TRANSFORM_BACKFILL,
@@ -381,4 +433,7 @@ ORACLE_SQL: dict[str, str] = {
     "local_date_time": LOCAL_DATE_TIME,
     "precipitation_defaults": PRECIPITATION_DEFAULTS,
     "tolerant_json_scan": TOLERANT_JSON_SCAN,
+    "hourly_weather_etl": HOURLY_WEATHER_ETL,
+    "raw_to_star_snapshot": RAW_TO_STAR_SNAPSHOT,
+    "load_with_quarantine": LOAD_WITH_QUARANTINE,
 }
