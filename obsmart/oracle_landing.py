@@ -404,6 +404,43 @@ SELECT * FROM ({_STORED_RESOLVED}) s
 UNION ALL {_first_new_facts(_ROW_CLEAN, _STORED_RESOLVED)}
 """
 
+_LATEST_HOUR_ROWS = f"""
+SELECT b.* FROM ({TRANSFORM_BACKFILL}) b
+WHERE b.request_hour = (SELECT max(request_hour) FROM ({PARSED}) p)
+  AND NOT EXISTS (SELECT 1 FROM ({TRANSFORM_BACKFILL}) x
+                  WHERE x.request_hour = b.request_hour AND len({_VIOLATIONS}) > 0)
+"""
+
+LOAD_STAR = f"""
+SELECT * FROM ({_STORED_RESOLVED}) s
+UNION ALL {_first_new_facts(_LATEST_HOUR_ROWS, _STORED_RESOLVED)}
+"""
+
+_ARRIVED_CLEAN = f"SELECT * FROM (SELECT *, {_VIOLATIONS} AS v FROM ({NORMALIZED}) x) WHERE len(v) = 0"
+
+_STREAM_NEW = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY city_id, date, time
+                               ORDER BY landed_ts, object_key, fetch_id NULLS LAST, {_ROW_ORDER}) AS rn
+  FROM ({_ARRIVED_CLEAN}) a
+) r
+WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM ({_STORED_RESOLVED}) s
+                             WHERE s.city_id = r.city_id AND s.date = r.date AND s.time = r.time)
+"""
+
+STREAM_INCREMENTAL_LOAD = f"""
+SELECT * FROM ({_STORED_RESOLVED}) s
+UNION ALL
+SELECT city_id, date, time, fetch_id, condition_id, temperature_c, temperature_feels_like_c, pressure, humidity,
+       wind_speed, clouds_percent, rain_1h, snow_1h
+FROM ({_STREAM_NEW}) n
+"""
+
+STREAM_LATE_DATA = f"""
+SELECT city_id, date, time, fetch_id, CAST(floor((fetch_ts - dt) / 3600) AS BIGINT) AS lag_hours
+FROM ({_STREAM_NEW}) n WHERE fetch_ts - dt > 86400
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "normalize_observations": NORMALIZE_OBSERVATIONS,
     "transform_backfill": TRANSFORM_BACKFILL,
@@ -436,4 +473,9 @@ ORACLE_SQL: dict[str, str] = {
     "hourly_weather_etl": HOURLY_WEATHER_ETL,
     "raw_to_star_snapshot": RAW_TO_STAR_SNAPSHOT,
     "load_with_quarantine": LOAD_WITH_QUARANTINE,
+    "load_star": LOAD_STAR,
+    "load_crash_recovery": LOAD_STAR,
+    "stream_incremental_load": STREAM_INCREMENTAL_LOAD,
+    "stream_restart_recovery": STREAM_INCREMENTAL_LOAD,
+    "stream_late_data": STREAM_LATE_DATA,
 }
