@@ -17,8 +17,15 @@ _JSON_SPACE = r"^[ \t\n\r]*$"
 
 
 def parse(body: Column) -> Column:
-    """The body parsed as strict JSON, or NULL when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body parsed as strict JSON, or NULL when it is not exactly one valid JSON value.
+
+    The parser stops after the first value and tolerates what follows. So the body
+    is read as the first of two elements; only if nothing else stands between them
+    is the second one in its place.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
+    alone = (F.try_variant_get(pair, "$[1]", "string") == "end") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def is_blank(body: Column) -> Column:
@@ -27,16 +34,8 @@ def is_blank(body: Column) -> Column:
 
 
 def is_object(body: Column, parsed: Column) -> Column:
-    """True when the body is exactly one JSON object.
-
-    ``try_parse_json`` tolerates text after the first value, so the body must
-    also start with ``{`` and end with ``}`` once JSON whitespace is removed.
-    """
-    stripped = F.btrim(body, F.lit(" \t\n\r"))
-    return F.coalesce(
-        parsed.isNotNull() & stripped.startswith("{") & stripped.endswith("}"),
-        F.lit(False),
-    )
+    """True when the body is exactly one JSON object."""
+    return F.coalesce(parsed.isNotNull() & F.ltrim(body, F.lit(" \t\n\r")).startswith("{"), F.lit(False))
 
 
 def body_state(body: Column, parsed: Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsmart.config import new_work_dir, read_table, table_path
+from obsmart.functions import clock
 from obsmart.functions import jsonvalues as J
 from obsmart.functions import text as TX
 from obsmart.operators.dedup import keep_first
@@ -40,7 +41,7 @@ from obsmart.schemas import REQUIRED_COLUMNS, WAREHOUSE_DDL
 from obsmart.sources import jdbc
 from obsmart.sources import landing as L
 from obsmart.streaming import incremental, monitors
-from obsmart.streaming.feed import FEED_DDL, read_feed, write_feed
+from obsmart.streaming.feed import read_feed, write_feed
 
 
 def _landing(spark: SparkSession, root: str) -> DataFrame:
@@ -187,17 +188,15 @@ def request_urls(spark: SparkSession, root: str) -> DataFrame:
 def extract_batch(spark: SparkSession, root: str) -> DataFrame:
     """Land every usable response as an envelope under its UTC hour folder.
 
-    Failed calls are logged and land nothing; the others land regardless.
-    Returns the landed envelopes.
+    Failed calls are written to a table and land nothing; the others land
+    regardless. Returns the landed envelopes.
     """
-
-
-
     calls = _calls(spark, root)
     env = extract.envelopes(calls).checkpoint()
     extract.land_envelopes(env, new_work_dir(spark, "raw") + "/raw")
-    for row in extract.failed_fetch_report(calls).collect():
-        logging.getLogger(__name__).warning("failed calls: %s", row.asDict())
+    failures = new_work_dir(spark, "failed-calls")
+    extract.failed_fetch_report(calls).write.parquet(failures)
+    logging.getLogger(__name__).warning("failed calls are listed in %s", failures)
     return env.select(
         "request_id",
         extract.raw_object_key(F.col("request_hour"), F.col("fetch_id")).alias("object_key"),
@@ -504,20 +503,24 @@ def check_types(spark: SparkSession, root: str) -> DataFrame:
 # Streaming.
 
 
-def _feed(spark: SparkSession, root: str, slices: int = 4) -> str:
-    feed_dir = new_work_dir(spark, "feed")
-    write_feed(_landing(spark, root), feed_dir, slices)
-    return feed_dir
+def _load_as_stream(landing: DataFrame, feed_dir: str, wh, checkpoint: str, slices: int = 4) -> None:
+    """Let the landing table arrive slice by slice, each loaded before the next one lands."""
+    spark = landing.sparkSession
+    write_feed(landing, feed_dir, slices, lambda: incremental.run_until_caught_up(spark, read_feed(spark, feed_dir), wh, checkpoint))
 
 
 def _run_stream_load(spark: SparkSession, root: str, label: str):
-
-    feed_dir = _feed(spark, root)
     wh = _seeded(spark, root, label)
-    incremental.run_until_caught_up(spark, read_feed(spark, feed_dir), wh, new_work_dir(spark, "stream-checkpoint"))
+    _load_as_stream(_landing(spark, root), new_work_dir(spark, "feed"), wh, new_work_dir(spark, "stream-checkpoint"))
     return wh
 
 
+def _monitor(spark: SparkSession, root: str, start, out: str) -> None:
+    """Run a monitor over the landing table as it arrives slice by slice."""
+    feed_dir, checkpoint = new_work_dir(spark, "feed"), new_work_dir(spark, "monitor-checkpoint")
+    write_feed(_landing(spark, root), feed_dir, 4, lambda: start(read_feed(spark, feed_dir), out, checkpoint).awaitTermination())
+
+
 def stream_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landing zone, in arrival order, into a copy of the stored warehouse."""
     return resolved_facts(_run_stream_load(spark, root, "stream").star())
@@ -529,23 +532,14 @@ def stream_restart_recovery(spark: SparkSession, root: str) -> DataFrame:
     wh = _seeded(spark, root, "restart")
     checkpoint = new_work_dir(spark, "stream-checkpoint")
     feed_dir = new_work_dir(spark, "feed")
-    staged_dir = new_work_dir(spark, "feed-pending")
-    write_feed(raw, staged_dir, 8)
-    slices = spark.read.schema(FEED_DDL).parquet(staged_dir).inputFiles()
-    first, rest = sorted(slices)[: len(slices) // 2], sorted(slices)[len(slices) // 2 :]
-    ordered = spark.read.schema(FEED_DDL).parquet(staged_dir)
-    cut = None
-    if rest:
-        cut = spark.read.schema(FEED_DDL).parquet(*rest).agg({"landed_ts": "min"}).first()[0]
-    early = ordered.where(ordered.landed_ts < cut) if cut is not None else ordered
-    late = ordered.where(ordered.landed_ts >= cut) if cut is not None else ordered.limit(0)
-    write_feed(early, feed_dir, 4)
-    incremental.run_until_caught_up(spark, read_feed(spark, feed_dir), wh, checkpoint)
+    landed = F.coalesce(clock.epoch_seconds(F.col("landed_ts")).cast("double"), F.lit(0.0))
+    half = raw.select(landed.alias("t")).approxQuantile("t", [0.5], 0.001)
+    early, late = (raw.where(landed < half[0]), raw.where(landed >= half[0])) if half else (raw, raw)
+    _load_as_stream(early, feed_dir, wh, checkpoint, 2)
     # A micro-batch that stopped after staging and two dimensions...
     incremental.load_micro_batch(wh, late, steps=3)
     # ...is replayed, with everything after it, when the stream resumes.
-    write_feed(late, feed_dir, 4)
-    incremental.run_until_caught_up(spark, read_feed(spark, feed_dir), wh, checkpoint)
+    _load_as_stream(late, feed_dir, wh, checkpoint, 2)
     return resolved_facts(wh.star())
 
 
@@ -555,10 +549,10 @@ def stream_late_data(spark: SparkSession, root: str, max_age_seconds: int = 8640
     stored = resolved_facts(Star.stored(spark, root)).select("city_id", "date", "time")
     after = resolved_facts(_run_stream_load(spark, root, "late").star())
     added = after.join(stored, ["city_id", "date", "time"], "left_anti")
-    obs = TR.normalize(_landing(spark, root), extra=("dt",)).groupBy("city_id", "date", "time", "fetch_id").agg(
-        F.min("dt").alias("dt"), F.min("fetch_ts").alias("fetch_ts")
-    )
-    joined = added.join(obs, ["city_id", "date", "time", "fetch_id"])
+    # Both times come from the row that was loaded: the first to land of those that share a fetch id.
+    loaded = F.min(F.struct("landed_ts", "object_key", "dt", "fetch_ts")).alias("row")
+    obs = S.clean_rows(TR.normalize(_landing(spark, root), extra=("dt", "landed_ts"))).groupBy("city_id", "date", "time", "fetch_id").agg(loaded)
+    joined = added.join(obs.select("city_id", "date", "time", "fetch_id", "row.dt", "row.fetch_ts"), ["city_id", "date", "time", "fetch_id"])
     age = F.col("fetch_ts") - F.col("dt")
     return joined.where(age > max_age_seconds).select(
         "city_id", "date", "time", "fetch_id", F.floor(age / 3600).cast("bigint").alias("lag_hours")
@@ -568,16 +562,14 @@ def stream_late_data(spark: SparkSession, root: str, max_age_seconds: int = 8640
 def stream_arrival_counts(spark: SparkSession, root: str) -> DataFrame:
     """Files per hour of arrival, valid and rejected, counted by a streaming aggregate."""
     out = new_work_dir(spark, "arrivals")
-    q = monitors.start_arrival_counts(read_feed(spark, _feed(spark, root)), out, new_work_dir(spark, "arrivals-checkpoint"))
-    q.awaitTermination()
+    _monitor(spark, root, monitors.start_arrival_counts, out)
     return monitors.latest_versions(spark, out, ["window_start"], monitors.ARRIVALS_DDL)
 
 
 def stream_current_weather(spark: SparkSession, root: str) -> DataFrame:
     """The current observation per city, maintained from the stream by upserts."""
     out = new_work_dir(spark, "current")
-    q = monitors.start_current_weather(read_feed(spark, _feed(spark, root)), out, new_work_dir(spark, "current-checkpoint"))
-    q.awaitTermination()
+    _monitor(spark, root, monitors.start_current_weather, out)
     return monitors.latest_versions(spark, out, ["city_id"], monitors.CURRENT_DDL)
 
 

@@ -135,8 +135,11 @@ def _hour_parts(label: Column) -> list[Column]:
 
 
 def land_envelopes(env: DataFrame, raw_root: str) -> None:
-    """Append envelopes as JSON Lines under ``year=/month=/day=/hour=`` folders."""
-    rows = env.select(F.col("envelope").alias("value"), *_hour_parts(F.col("request_hour")))
+    """Append envelopes as JSON Lines under ``year=/month=/day=/hour=`` folders.
+
+    Line breaks in a valid body only stand between tokens, so a space can replace them.
+    """
+    rows = env.select(F.translate("envelope", "\r\n", "  ").alias("value"), *_hour_parts(F.col("request_hour")))
     rows.write.mode("append").partitionBy("year", "month", "day", "hour").text(raw_root)
 
 

@@ -17,7 +17,6 @@ from obsmart.operators.flatten import flatten
 from obsmart.schemas import OBSERVATION_KEY, PROCESSED_COLUMNS, PROCESSED_NAMES
 from obsmart.sources import landing as L
 
-WEATHER_ELEMENT = "struct<id: int, main: string, description: string>"
 
 
 # Payload fields read by the transform: short name -> JSON path.
@@ -76,6 +75,15 @@ def _int(name: str, sql_type: str = "int") -> Column:
     return J.as_integer(_n(name), sql_type, _t(name))
 
 
+def _condition(value: Column) -> Column:
+    """One weather condition; a field of another JSON type is NULL."""
+    return F.struct(
+        J.as_integer(J.node(value, "$.id")).alias("id"),
+        J.as_string(J.node(value, "$.main")).alias("main"),
+        J.as_string(J.node(value, "$.description")).alias("description"),
+    )
+
+
 def envelope(doc: Column) -> Column:
     """The envelope as a typed struct; a field of another JSON type is NULL."""
     def n(path):
@@ -104,7 +112,7 @@ def envelope(doc: Column) -> Column:
         F.struct(J.as_double(n("$.data.clouds.all")).alias("all")).alias("clouds"),
         F.struct(J.as_double(n("$.data.rain['1h']")).alias("1h")).alias("rain"),
         F.struct(J.as_double(n("$.data.snow['1h']")).alias("1h")).alias("snow"),
-        J.as_array(n("$.data.weather"), WEATHER_ELEMENT).alias("weather"),
+        F.transform(J.as_array(n("$.data.weather"), "variant"), _condition).alias("weather"),
     )
     return F.struct(metadata.alias("metadata"), data.alias("data"))
 

@@ -41,7 +41,7 @@ EXTRA_DDL = {
     "quarantine": "request_hour STRING, violations ARRAY<STRING>, "
     + ", ".join(f"`{n}` {t}" for n, t in PROCESSED_COLUMNS if n != "request_hour"),
     "rejected_hours": "request_hour STRING, rows BIGINT, violations ARRAY<STRING>",
-    "load_log": "batch_id BIGINT, step STRING",
+    "load_log": "stream STRING, batch_id BIGINT, step STRING",
 }
 
 

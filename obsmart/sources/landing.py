@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obsmart.config import new_work_dir
 from obsmart.functions import jsonvalues as J
 
 log = logging.getLogger(__name__)
@@ -68,10 +69,12 @@ def rejected_objects(landing: DataFrame) -> DataFrame:
     )
 
 
-def log_rejects(rejects: DataFrame, limit: int = 20) -> None:
-    """Log a sample of skipped objects; the full list stays a DataFrame."""
-    for row in rejects.limit(limit).collect():
-        log.warning("skipped %s: %s", row["object_key"], row["reason"])
+def log_rejects(rejects: DataFrame) -> str:
+    """Write every skipped object to a table, log how many there are, and return the table's path."""
+    spark, path = rejects.sparkSession, new_work_dir(rejects.sparkSession, "rejects")
+    rejects.write.parquet(path)
+    log.warning("skipped %d objects, listed in %s", spark.read.schema(rejects.schema).parquet(path).count(), path)
+    return path
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,17 +12,18 @@ from obsmart.functions import clock
 FEED_DDL = "object_key STRING, landed_ts TIMESTAMP_NTZ, body STRING"
 
 
-def write_feed(landing: DataFrame, feed_dir: str, slices: int = 8) -> int:
-    """Write the landing table as ``slices`` Parquet files in order of ``landed_ts``.
+def write_feed(landing: DataFrame, feed_dir: str, slices: int = 8, then: Callable[[], None] | None = None) -> int:
+    """Add the landing table to the feed in ``slices`` parts, by ``landed_ts``.
 
     Slice bounds come from approximate quantiles of the landing time (a few
-    numbers on the driver); every row lands in exactly one slice. Files are
-    written one after another, so their modification times follow arrival
-    order, which is the order a file stream picks them up. Returns the number
-    of non-empty slices written.
+    numbers on the driver); every row lands in exactly one slice, rows without a
+    time in the first. A slice may be many files, so a stream must take it as a
+    whole: ``then`` is called after each slice, to run the stream until it has
+    caught up. The folder exists afterwards even if there are no rows. Returns
+    the number of slices.
     """
     timed = landing.select("object_key", "landed_ts", "body").withColumn(
-        "_t", clock.epoch_seconds(F.col("landed_ts")).cast("double")
+        "_t", F.coalesce(clock.epoch_seconds(F.col("landed_ts")).cast("double"), F.lit(0.0))
     )
     probs = [i / slices for i in range(1, slices)]
     bounds = sorted(set(timed.approxQuantile("_t", probs, 0.001))) if slices > 1 else []
@@ -32,14 +35,13 @@ def write_feed(landing: DataFrame, feed_dir: str, slices: int = 8) -> int:
             part = part.where(F.col("_t") >= lo)
         if hi is not None:
             part = part.where(F.col("_t") < hi)
-        part = part.drop("_t").orderBy("landed_ts", "object_key")
-        if part.isEmpty():
-            continue
-        part.write.mode("append").parquet(feed_dir)
+        part.drop("_t").write.mode("append").parquet(feed_dir)
         written += 1
+        if then is not None:
+            then()
     return written
 
 
-def read_feed(spark: SparkSession, feed_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The feed as a stream with a fixed schema, ``files_per_batch`` files per micro-batch."""
-    return spark.readStream.schema(FEED_DDL).option("maxFilesPerTrigger", files_per_batch).parquet(feed_dir)
+def read_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The feed as a stream with a fixed schema; a micro-batch takes all files there are."""
+    return spark.readStream.schema(FEED_DDL).parquet(feed_dir)

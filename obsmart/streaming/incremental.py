@@ -35,18 +35,18 @@ def prepare_rows(batch: DataFrame) -> DataFrame:
     return TR.normalize(spread(batch), extra=("landed_ts",)).withColumn("violations", violation_list())
 
 
-def load_micro_batch(wh: Warehouse, batch: DataFrame, steps: int | None = None, batch_id: int | None = None) -> None:
+def load_micro_batch(wh: Warehouse, batch: DataFrame, steps: int | None = None, batch_id: int | None = None, stream: str = "") -> None:
     """Quarantine violating rows and load the rest; earliest-landed rows win.
 
     With a ``batch_id`` the append-only steps (quarantine, staging) are
-    recorded in ``load_log`` when finished, and a replay of the same
-    micro-batch skips them, so their rows are not written twice. Dimensions
+    recorded in ``load_log`` when finished, under the name of the ``stream``,
+    and a replay of the same micro-batch skips them, so their rows are not written twice. Dimensions
     and facts are insert-if-absent, so running them again adds nothing. ``steps`` limits the load to its first steps,
     which is what a load interrupted between tables leaves behind.
     """
     done: set[str] = set()
     if batch_id is not None:
-        log_rows = wh.read("load_log").where(F.col("batch_id") == batch_id).select("step").collect()
+        log_rows = wh.read("load_log").where((F.col("batch_id") == batch_id) & (F.col("stream") == stream)).select("step").collect()
         done = {r["step"] for r in log_rows}
     flagged = prepare_rows(batch).checkpoint()
     rows = flagged.where(F.size("violations") == 0).drop("violations")
@@ -58,7 +58,7 @@ def load_micro_batch(wh: Warehouse, batch: DataFrame, steps: int | None = None,
             continue
         step()
         if batch_id is not None and name in LOGGED_STEPS:
-            wh.append("load_log", wh.spark.createDataFrame([(batch_id, name)], "batch_id bigint, step string"))
+            wh.append("load_log", wh.spark.createDataFrame([(stream, batch_id, name)], "stream string, batch_id bigint, step string"))
 
 
 def start(
@@ -66,7 +66,7 @@ def start(
 ) -> StreamingQuery:
     """Start the load; with ``continuous`` it polls hourly, else it stops once caught up."""
     writer = (
-        stream.writeStream.foreachBatch(lambda df, epoch: load_micro_batch(wh, df, batch_id=epoch))
+        stream.writeStream.foreachBatch(lambda df, epoch: load_micro_batch(wh, df, batch_id=epoch, stream=checkpoint))
         .option("checkpointLocation", checkpoint)
         .queryName(f"weather_load_{abs(hash(checkpoint)) % 10**8}")
     )

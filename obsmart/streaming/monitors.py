@@ -7,6 +7,7 @@ newest version of a key is its current value.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,7 +34,9 @@ def latest_versions(spark: SparkSession, out_dir: str, key: list[str], ddl: str)
     """The newest version of every key written by a versioned sink."""
     try:
         rows = spark.read.schema(ddl + ", batch BIGINT").parquet(out_dir)
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], ddl)
     newest = Window.partitionBy(*key).orderBy(F.col("batch").desc())
     return rows.withColumn("_v", F.row_number().over(newest)).where(F.col("_v") == 1).drop("_v", "batch")
@@ -42,14 +45,17 @@ def latest_versions(spark: SparkSession, out_dir: str, key: list[str], ddl: str)
 ARRIVALS_DDL = "window_start TIMESTAMP_NTZ, files BIGINT, valid BIGINT, rejected BIGINT"
 
 
-def arrival_counts(stream: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """Files per hour of arrival, split into readable and rejected, as a streaming aggregate."""
+def arrival_counts(stream: DataFrame) -> DataFrame:
+    """Files per hour of arrival, split into readable and rejected, as a streaming aggregate.
+
+    There is no watermark, so a file that is read late still counts; the state
+    is one row for each hour.
+    """
     parsed = L.parse_objects(stream).withColumn("_valid", F.col("state") == "valid")
     # Event time must be a TIMESTAMP; build it from the UTC epoch second, independent of the session zone.
     parsed = parsed.withColumn("_event", F.timestamp_seconds(clock.epoch_seconds(F.col("landed_ts"))))
     counted = (
-        parsed.withWatermark("_event", lateness)
-        .groupBy(F.window("_event", "1 hour").alias("w"))
+        parsed.groupBy(F.window("_event", "1 hour").alias("w"))
         .agg(F.count_if("_valid").alias("valid"), F.count_if(~F.col("_valid")).alias("rejected"))
     )
     return counted.select(
