@@ -14,7 +14,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import batched, chain
 
@@ -35,10 +35,10 @@ GAP = re.compile(r" (?:\s|\Z)")
 #: A stretch of text with fixed borders, and the tokens of each as bytes.
 Piece = str | tuple[str]
 Known = dict[Piece, bytes]
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 2 << 20
 NEVER = np.int64(2**62)
-#: Encoded pieces of text that a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Encoded pieces of text that a task remembers before it starts afresh.
+REMEMBERED = 300_000
 #: Words merged side by side, and the longest that are; longer ones are merged one by one.
 SIDE_BY_SIDE, SIDE_BY_SIDE_BYTES = 16_384, 64
 
@@ -50,19 +50,28 @@ def _byte_of() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
+def _as_bytes(names: Iterable[str]) -> dict[str, bytes]:
+    byte = _byte_of()
+    return {name: bytes(byte[c] for c in name) for name in names}
+
+
+@lru_cache(maxsize=2)
+def _token_bytes(spec: str) -> dict[int, bytes]:
+    """Text of each token id, special tokens included."""
+    found = json.loads(spec)
+    as_bytes = _as_bytes(found["model"]["vocab"])
+    return {k: as_bytes[name] for name, k in found["model"]["vocab"].items()} | {t["id"]: t["content"].encode() for t in found["added_tokens"]}
+
+
 class Vocabulary:
     """Tokens and merges of a byte-level BPE file in the JSON form of the tokenizers library."""
 
     def __init__(self, spec: str):
         found = json.loads(spec)
-        byte = _byte_of()
-        as_bytes = {name: bytes(byte[c] for c in name) for name in found["model"]["vocab"]}
+        as_bytes = _as_bytes(found["model"]["vocab"])
         self.ids = {as_bytes[name]: k for name, k in found["model"]["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in found["added_tokens"]}
-        size = max(*self.ids.values(), *self.special.values()) + 1
-        self.bytes = [b""] * size
-        for token, k in chain(self.ids.items(), ((t.encode(), k) for t, k in self.special.items())):
-            self.bytes[k] = token
+        size = max([*self.ids.values(), *self.special.values()]) + 1
         self.size = size
         self.single = np.array([self.ids[bytes([b])] for b in range(256)])
         self.left, self.right = np.full(size, -1), np.full(size, -1)
@@ -197,9 +206,9 @@ class Vocabulary:
 
 
 @lru_cache(maxsize=2)
-def _vocabulary(spec: str) -> tuple[Vocabulary, Known]:
-    """The vocabulary and the pieces encoded so far, kept for the life of a Python worker."""
-    return Vocabulary(spec), {}
+def _vocabulary(spec: str) -> Vocabulary:
+    """The vocabulary, built once for the life of a Python worker."""
+    return Vocabulary(spec)
 
 
 def _cut(text: str, special: Sequence[str]) -> list[Piece]:
@@ -258,8 +267,12 @@ def encode(text: Column, vocabulary_path: str) -> Column:
     """
     spec = _vocabulary_text(vocabulary_path)
 
-    def run(texts: pa.Array) -> pa.Array:
-        vocabulary, known = _vocabulary(spec)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary, known = _vocabulary(spec), {}
+        for texts in batches:
+            yield encode_batch(texts, vocabulary, known)
+
+    def encode_batch(texts: pa.Array, vocabulary: Vocabulary, known: Known) -> pa.Array:
         gc.disable()  # millions of small lists and no cycles: the collector would only walk them again and again
         try:
             found = [tokens for block in blocks(texts, GROUP_BYTES) for tokens in _encode_group(block.texts.to_pylist(), vocabulary, known)]
@@ -279,8 +292,7 @@ def decode(ids: Column, vocabulary_path: str) -> Column:
     spec = _vocabulary_text(vocabulary_path)
 
     def run(arrays: pa.Array) -> pa.Array:
-        vocabulary, _ = _vocabulary(spec)
-        token = dict(enumerate(vocabulary.bytes)).get
+        token = _token_bytes(spec).get
         texts = []
         for ids in arrays:
             found = ids.values.to_numpy(zero_copy_only=False).tolist() if ids.is_valid else []

@@ -30,5 +30,5 @@ def components(links: DataFrame) -> DataFrame:
         at = small.union(least).distinct().checkpoint()
         now = at.agg(F.count("*"), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first()
         if now == before:
-            return at.select("node", F.col("low").alias("component"))
+            return at.union(at.select("low", "low").distinct()).select("node", F.col("low").alias("component"))
         before = now

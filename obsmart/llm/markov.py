@@ -123,6 +123,18 @@ def count_words(texts: DataFrame) -> DataFrame:
     return _over_texts(texts, run, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows above the lowest frequency, in steps of a sixteenth of a doubling, that leaves at most ``most``."""
+    step = F.floor(F.log2("count") * 16)
+    left, lowest = most, None
+    for r in counts.groupBy(step.alias("step")).agg(F.count("*").alias("words")).orderBy(F.desc("step")).collect():
+        left -= r.words
+        if left < 0:
+            break
+        lowest = r.step
+    return counts.where(step >= lowest) if lowest is not None else counts.limit(0)
+
+
 def train(texts: DataFrame, totals: np.ndarray, rounds: int = ROUNDS) -> Model:
     """Baum-Welch over all texts; ``totals`` are the tokens of each class."""
     model = Model.initial(totals)
@@ -165,7 +177,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
         totals[r["class"]], kinds[r["class"]] = r.n, r.v
     model = train(texts, totals)
     class_size = np.log10(totals + kinds + 1)
-    top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT).toPandas().sort_values("word")
+    top = most_frequent(counts, FREQUENT).toPandas().sort_values("word")
     known, logs = top["word"].to_numpy(np.int64), np.log10(top["count"].to_numpy(float) + 1)
 
     def run(column: pa.Array) -> pa.Array:
