@@ -52,8 +52,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text, and whether decoding them gives the text back."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    coded = docs.select("doc_id", "source", "text", bpe.encode(F.col("text"), path).alias("ids"))
-    coded = coded.select("doc_id", "source", "text", "ids", bpe.decode(F.col("ids"), path).alias("decoded"))
+    coded = docs.select("doc_id", "source", "text", bpe.encode_and_decode(F.col("text"), path).alias("coded"))
+    coded = coded.select("doc_id", "source", "text", "coded.*")
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return coded.select("doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), same.alias("round_trip"))
 

@@ -260,6 +260,24 @@ def _vocabulary_text(path: str) -> str:
         return f.read()
 
 
+def _encode_batch(texts: pa.Array, vocabulary: Vocabulary, known: Known) -> pa.ListArray:
+    gc.disable()  # millions of small lists and no cycles: the collector would only walk them again and again
+    try:
+        found = [tokens for block in blocks(texts, GROUP_BYTES) for tokens in _encode_group(block.texts.to_pylist(), vocabulary, known)]
+    finally:
+        gc.enable()
+    ends = np.cumsum([0, *map(len, found)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+
+
+def _decode_batch(arrays: pa.Array, token_bytes: dict[int, bytes]) -> pa.Array:
+    texts = []
+    for ids in arrays:
+        found = ids.values.to_numpy(zero_copy_only=False).tolist() if ids.is_valid else []
+        texts.append(b"".join([token_bytes.get(k, b"") for k in found]).decode("utf-8", "replace"))
+    return pa.array(texts, pa.string())
+
+
 def encode(text: Column, vocabulary_path: str) -> Column:
     """Token ids of each text as an array; null and empty texts have none.
 
@@ -270,16 +288,7 @@ def encode(text: Column, vocabulary_path: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary, known = _vocabulary(spec), {}
         for texts in batches:
-            yield encode_batch(texts, vocabulary, known)
-
-    def encode_batch(texts: pa.Array, vocabulary: Vocabulary, known: Known) -> pa.Array:
-        gc.disable()  # millions of small lists and no cycles: the collector would only walk them again and again
-        try:
-            found = [tokens for block in blocks(texts, GROUP_BYTES) for tokens in _encode_group(block.texts.to_pylist(), vocabulary, known)]
-        finally:
-            gc.enable()
-        ends = np.cumsum([0, *map(len, found)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+            yield _encode_batch(texts, vocabulary, known)
 
     return F.arrow_udf(run, ArrayType(IntegerType())).asNondeterministic()(text.cast("string"))
 
@@ -292,20 +301,30 @@ def decode(ids: Column, vocabulary_path: str) -> Column:
     spec = _vocabulary_text(vocabulary_path)
 
     def run(arrays: pa.Array) -> pa.Array:
-        token = _token_bytes(spec).get
-        texts = []
-        for ids in arrays:
-            found = ids.values.to_numpy(zero_copy_only=False).tolist() if ids.is_valid else []
-            texts.append(b"".join([token(k, b"") for k in found]).decode("utf-8", "replace"))
-        return pa.array(texts, pa.string())
+        return _decode_batch(arrays, _token_bytes(spec))
 
     return F.arrow_udf(run, "string").asNondeterministic()(ids)
 
 
+def encode_and_decode(text: Column, vocabulary_path: str) -> Column:
+    """What ``encode`` gives for each text, and what ``decode`` gives for that: a struct of ``ids`` and ``decoded``.
+
+    One Python process does both, so a task holds one vocabulary and ids cross to Spark once.
+    """
+    spec = _vocabulary_text(vocabulary_path)
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary, known = _vocabulary(spec), {}
+        for texts in batches:
+            ids = _encode_batch(texts, vocabulary, known)
+            yield pa.StructArray.from_arrays([ids, _decode_batch(ids, _token_bytes(spec))], ["ids", "decoded"])
+
+    return F.arrow_udf(run, "ids array<int>, decoded string").asNondeterministic()(text.cast("string"))
+
+
 def token_digests(docs: DataFrame, vocabulary_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Number of tokens and digests of the ids and of the text decoded from them, a row for each row of ``docs``."""
-    coded = docs.select(key, encode(F.col(text), vocabulary_path).alias("ids"))
-    coded = coded.select(key, "ids", decode(F.col("ids"), vocabulary_path).alias("decoded"))
+    coded = docs.select(key, encode_and_decode(F.col(text), vocabulary_path).alias("coded")).select(key, "coded.*")
     return coded.select(
         key,
         F.size("ids").cast("long").alias("n_tokens"),

@@ -52,6 +52,10 @@ def test_encoding_matches_the_tokenizers_library(docs):
     for r in coded.select("text", "ids", bpe.decode(F.col("ids"), VOCABULARY).alias("back")).collect():
         assert r.ids == reference.encode(r.text or "", add_special_tokens=False).ids
         assert r.back == (r.text or "")
+    both = docs.select("text", bpe.encode_and_decode(F.col("text"), VOCABULARY).alias("c"))
+    for r in both.collect():
+        assert r.c.ids == reference.encode(r.text or "", add_special_tokens=False).ids
+        assert r.c.decoded == (r.text or "")
 
 
 def test_mix_keeps_to_targets_and_limits(docs):
