@@ -64,6 +64,11 @@ def daily_precipitation(spark: SparkSession, root: str) -> DataFrame:
     return reports.daily_precipitation(Star.stored(spark, root))
 
 
+def hourly_precipitation_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Days with far more rain or snow than the city's week before."""
+    return reports.precipitation_anomalies(Star.stored(spark, root))
+
+
 def condition_frequency(spark: SparkSession, root: str) -> DataFrame:
     return reports.condition_frequency(Star.stored(spark, root))
 
@@ -388,12 +393,14 @@ def _seeded(spark: SparkSession, root: str, label: str):
 
 
 def load_star(spark: SparkSession, root: str, hour: str | None = None) -> DataFrame:
-    """Load one hour (default: the latest) into a copy of the stored warehouse; all facts after."""
+    """Load one hour (default: the latest) from its processed files into a copy of the stored warehouse; all facts after."""
     raw = _landing(spark, root)
     wh = _seeded(spark, root, "load")
     hour = hour or latest_hour(raw)
     if hour is not None:
-        load_batch(wh, TR.transform_batch(raw, hour))
+        processed = new_work_dir(spark, "processed")
+        TR.write_processed(TR.transform_batch(raw, hour), processed)
+        load_batch(wh, TR.read_processed(spark, processed))
     return resolved_facts(wh.star())
 
 
@@ -590,6 +597,7 @@ def jdbc_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     back = jdbc.read_table(
         spark, url, "dim_location", driver=jdbc.EMBEDDED_DERBY_DRIVER,
         custom_schema="id BIGINT, city_id INT, city_name STRING, lat DOUBLE, lon DOUBLE",
+        column="id",
     )
     return back.checkpoint()
 

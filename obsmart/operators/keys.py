@@ -16,46 +16,25 @@ def max_id(df: DataFrame, id_col: str = "id") -> int:
     return int(value) if value is not None else 0
 
 
-SMALL_INPUT_ROWS = 1_000_000
-
-
-def assign_dense_ids(
-    df: DataFrame,
-    order: Sequence[str],
-    base: int,
-    id_col: str = "id",
-    partitions: int | None = None,
-    small_rows: int = SMALL_INPUT_ROWS,
-    known_small: bool = False,
-) -> DataFrame:
+def assign_dense_ids(df: DataFrame, order: Sequence[str], base: int, id_col: str = "id") -> DataFrame:
     """Number rows base+1, base+2, ... in ``order``; ``order`` must be unique per row.
 
-    The rows are counted first, unless the caller knows they are few
-    (``known_small``, e.g. keys bounded by their domain). Up to ``small_rows``
-    rows are numbered by one ordered window, a single task of checked size. Larger inputs are
-    range-partitioned on ``order`` and checkpointed so the partition of every
-    row is fixed; each partition's row count (one small row per partition)
-    gives its starting offset, and rows are numbered within their partition.
-    Either way the result equals a global ``row_number`` and does not depend
-    on the input partitioning.
+    Rows are dealt to ranges of ``order``, sorted and checkpointed, which fixes
+    every row's range and its place there. The number of rows in the ranges
+    before (one small row per range) is added to that place. The result equals a
+    global ``row_number`` and does not depend on the input partitioning.
     """
-    rows = 0 if known_small else df.count()
-    if rows <= small_rows:
-        w = Window.orderBy(*order)
-        return df.withColumn(id_col, F.lit(base) + F.row_number().over(w))
-    spark = df.sparkSession
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // small_rows + 1)
-    ranged = df.repartitionByRange(n, *order).withColumn("_id_part", F.spark_partition_id()).checkpoint(eager=True)
-    counts = ranged.groupBy("_id_part").agg(F.count(F.lit(1)).alias("_id_rows"))
-    before = Window.orderBy("_id_part").rowsBetween(Window.unboundedPreceding, -1)
-    # At most n rows, one per range partition: a bounded broadcast.
-    offsets = counts.select("_id_part", F.coalesce(F.sum("_id_rows").over(before), F.lit(0)).alias("_id_offset"))
-    within = Window.partitionBy("_id_part").orderBy(*order)
-    return (
-        ranged.join(F.broadcast(offsets), "_id_part")
-        .withColumn(id_col, F.lit(base) + F.col("_id_offset") + F.row_number().over(within))
-        .drop("_id_part", "_id_offset")
-    )
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The upper bits hold the partition, the lower 33 the place in it.
+    ranged = ranged.withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    ranged = ranged.withColumn("_range", F.shiftright("_at", 33))
+    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range partition: a bounded broadcast.
+    offsets = counts.select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = ranged.join(F.broadcast(offsets), "_range").withColumn(id_col, F.lit(base + 1) + F.col("_offset") + place)
+    return numbered.drop("_at", "_range", "_offset")
 
 
 BROADCAST_KEYS = 1_000_000

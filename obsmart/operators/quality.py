@@ -1,4 +1,4 @@
-"""Data-quality checks: required values, uniqueness and references."""
+"""Data-quality checks: required values."""
 
 from __future__ import annotations
 
@@ -8,22 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def duplicate_keys(df: DataFrame, key_text) -> DataFrame:
-    """key_value (text) and rows for every key held by more than one row."""
-    return (
-        df.select(key_text.alias("key_value"))
-        .groupBy("key_value")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .where(F.col("rows") > 1)
-    )
-
-
-def dangling_references(facts: DataFrame, fk: str, dim: DataFrame, id_col: str = "id") -> DataFrame:
-    """Facts whose ``fk`` matches no ``id`` of ``dim`` (a NULL reference dangles)."""
-    ids = dim.select(F.col(id_col).alias(fk)).where(F.col(fk).isNotNull()).distinct()
-    return facts.join(ids, fk, "left_anti")
-
-
 def null_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and column: how many rows hold NULL (or NaN for floats), unpivoted."""
     from obsmart.functions.values import is_missing

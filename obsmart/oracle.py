@@ -232,10 +232,30 @@ WAREHOUSE_INTEGRITY_AUDIT = (
     + f" UNION ALL SELECT 'wh_fact', 'foreign_key', count(DISTINCT fact_id) FROM ({CHECK_FOREIGN_KEYS}) d"
 )
 
+PRECIPITATION_ANOMALIES = """
+WITH days AS (
+  SELECT l.city_id, d.date,
+         sum(CASE WHEN isnan(coalesce(f.rain_volume_last_1h, 0)) THEN 0 ELSE coalesce(f.rain_volume_last_1h, 0) END) AS rain,
+         sum(CASE WHEN isnan(coalesce(f.snow_volume_last_1h, 0)) THEN 0 ELSE coalesce(f.snow_volume_last_1h, 0) END) AS snow
+  FROM wh_fact f
+  JOIN wh_location l ON l.id = f.location_id
+  JOIN wh_ingest m ON m.id = f.metadata_id
+  JOIN wh_date d ON d.id = f.date_id
+  JOIN wh_time t ON t.id = f.time_id
+  JOIN wh_condition c ON c.id = f.weather_condition_id
+  GROUP BY l.city_id, d.date
+)
+SELECT a.city_id, a.date, a.rain, a.snow, count(b.date), avg(b.rain), avg(b.snow),
+       coalesce(a.rain - 2 * avg(b.rain) > 0.001 OR a.snow - 2 * avg(b.snow) > 0.001, false)
+FROM days a LEFT JOIN days b ON b.city_id = a.city_id AND b.date BETWEEN a.date - 7 AND a.date - 1
+GROUP BY a.city_id, a.date, a.rain, a.snow
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "observations_by_city_time": OBSERVATIONS_BY_CITY_TIME,
     "daily_city_weather": DAILY_CITY_WEATHER,
     "daily_precipitation": DAILY_PRECIPITATION,
+    "hourly_precipitation_anomalies": PRECIPITATION_ANOMALIES,
     "condition_frequency": CONDITION_FREQUENCY,
     "hourly_temperature_profile": HOURLY_TEMPERATURE_PROFILE,
     "observation_coverage": OBSERVATION_COVERAGE,

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsmart.operators.quality import dangling_references
 from obsmart.plans.star_model import Star
 
 # Stored table -> natural key of each table, as text.
@@ -67,19 +66,19 @@ def check_unique(star: Star) -> DataFrame:
 
 
 def check_foreign_keys(star: Star) -> DataFrame:
-    """Per fact and reference column: the dangling id (NULL references dangle too)."""
+    """Per fact and reference column: the dangling id (NULL references dangle too).
+
+    The facts are scanned once and joined to the ids of all dimensions in turn.
+    """
     tables = _stored(star)
-    parts = []
+    facts = star.fact.select("id", *[fk for fk, _ in FACT_REFERENCES])
+    misses = []
     for fk, target in FACT_REFERENCES:
-        dim = tables[target]
-        if target != "wh_ingest":
-            # Dimensions bounded by cities, days, seconds of a day and condition codes.
-            dim = F.broadcast(dim.select("id"))
-        dangling = dangling_references(star.fact.select("id", fk), fk, dim)
-        parts.append(
-            dangling.select(F.col("id").alias("fact_id"), F.lit(fk).alias("column_name"), F.col(fk).alias("value"))
-        )
-    return reduce(DataFrame.unionByName, parts)
+        ids = tables[target].select(F.col("id").alias(fk)).where(F.col(fk).isNotNull()).distinct()
+        facts = facts.join(ids.withColumn(f"_has_{fk}", F.lit(True)), fk, "left")
+        miss = F.struct(F.lit(fk).alias("column_name"), F.col(fk).alias("value"))
+        misses.append(F.when(F.col(f"_has_{fk}").isNull(), miss))
+    return facts.select(F.col("id").alias("fact_id"), F.explode(F.array_compact(F.array(*misses))).alias("_m")).select("fact_id", "_m.*")
 
 
 def warehouse_integrity_audit(star: Star) -> DataFrame:

@@ -2,13 +2,12 @@
 
 Every report starts from the facts joined back to their dimensions. Small
 dimensions whose size is bounded by their domain (seconds of a day, calendar
-days, condition codes) are broadcast; the ingest metadata grows with the facts
-and is joined with a shuffle.
+days) are broadcast; for the others Spark chooses the join by their size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsmart.functions import clock
@@ -23,12 +22,10 @@ def observations(star: Star) -> DataFrame:
     f = star.fact.alias("f")
     loc = star.location.select(F.col("id").alias("location_id"), "city_id", "city_name")
     meta = star.metadata.select(F.col("id").alias("metadata_id"), "fetch_id", "fetch_ts")
-    # Bounded by the number of calendar days, seconds in a day and condition codes.
+    # Bounded by the number of calendar days and of seconds in a day.
     dates = F.broadcast(star.date.select(F.col("id").alias("date_id"), "date", "day_of_week"))
     times = F.broadcast(star.time.select(F.col("id").alias("time_id"), "time"))
-    conds = F.broadcast(
-        star.condition.select(F.col("id").alias("weather_condition_id"), "condition_id", "main", "description")
-    )
+    conds = star.condition.select(F.col("id").alias("weather_condition_id"), "condition_id", "main", "description")
     joined = (
         f.join(dates, "date_id")
         .join(times, "time_id")
@@ -82,6 +79,32 @@ def daily_precipitation(star: Star) -> DataFrame:
     )
 
 
+def precipitation_anomalies(star: Star, factor: float = 2.0) -> DataFrame:
+    """Per city and local date: rain and snow against the city's mean over the seven dates before.
+
+    Only dates with observations count towards the mean. A day is unusual if its
+    rain or snow exceeds ``factor`` times that mean by more than a thousandth of a
+    millimetre; without earlier days nothing is unusual.
+    """
+
+    def total(volume: str) -> Column:
+        return F.sum(F.coalesce(F.nanvl(volume, F.lit(0.0)), F.lit(0.0)))
+
+    days = observations(star).groupBy("city_id", "date").agg(
+        total("rain_volume_last_1h").alias("rain_mm"), total("snow_volume_last_1h").alias("snow_mm")
+    )
+    # A city has at most one row per calendar day here.
+    before = Window.partitionBy("city_id").orderBy(F.unix_date("date")).rangeBetween(-7, -1)
+    compared = days.select(
+        "*",
+        F.count(F.lit(1)).over(before).cast("int").alias("baseline_days"),
+        F.avg("rain_mm").over(before).alias("rain_mean_7d"),
+        F.avg("snow_mm").over(before).alias("snow_mean_7d"),
+    )
+    wet = (F.col("rain_mm") - factor * F.col("rain_mean_7d") > 0.001) | (F.col("snow_mm") - factor * F.col("snow_mean_7d") > 0.001)
+    return compared.withColumn("unusual", F.coalesce(wet, F.lit(False)))
+
+
 def condition_frequency(star: Star) -> DataFrame:
     """Per city and primary condition: observations and their share of the city's."""
     obs = observations(star)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from obsmart.functions.values import violation_list
-from obsmart.operators.keys import SMALL_INPUT_ROWS, assign_dense_ids, max_id, restrict_to_keys
+from obsmart.operators.keys import assign_dense_ids, max_id, restrict_to_keys
 from obsmart.plans import star as S
 from obsmart.plans.star_model import Star
 from obsmart.schemas import (
@@ -129,10 +129,10 @@ def resolved_facts(star: Star) -> DataFrame:
     """Every fact with its surrogate keys resolved to natural keys."""
     loc = star.location.select(F.col("id").alias("location_id"), "city_id")
     meta = star.metadata.select(F.col("id").alias("metadata_id"), "fetch_id")
-    # Bounded by calendar days, seconds of a day and condition codes.
+    # Bounded by calendar days and seconds of a day.
     dates = F.broadcast(star.date.select(F.col("id").alias("date_id"), "date"))
     times = F.broadcast(star.time.select(F.col("id").alias("time_id"), "time"))
-    conds = F.broadcast(star.condition.select(F.col("id").alias("weather_condition_id"), "condition_id"))
+    conds = star.condition.select(F.col("id").alias("weather_condition_id"), "condition_id")
     f = (
         star.fact.join(dates, "date_id", "left")
         .join(times, "time_id", "left")
@@ -156,11 +156,10 @@ def max_ids(wh: Warehouse) -> dict[str, int]:
     return {t: found.get(t, 0) for t in WAREHOUSE_DDL}
 
 
-def append_staging(wh: Warehouse, rows: DataFrame, base: int | None = None, batch_rows: int | None = None) -> None:
+def append_staging(wh: Warehouse, rows: DataFrame, base: int | None = None) -> None:
     base = max_id(wh.read("staging_weather")) if base is None else base
     order = S.staged_order(["request_hour", "fetch_id"], rows.columns)
-    small = batch_rows is not None and batch_rows <= SMALL_INPUT_ROWS
-    wh.append("staging_weather", assign_dense_ids(rows.select(*PROCESSED_NAMES), order, base, known_small=small))
+    wh.append("staging_weather", assign_dense_ids(rows.select(*PROCESSED_NAMES), order, base))
 
 
 def add_dimension(
@@ -182,11 +181,7 @@ def add_dimension(
     adds = S.dimension_additions(rows, current, dimension, order)
     id_order = ([id_group] if id_group else []) + [key]
     keep = S.DIMENSION_COLUMNS[dimension][1] + ([id_group] if id_group else [])
-    # New dates, times and condition codes are bounded by their domains.
-    # Any addition is also bounded by the batch's row count.
-    bounded = dimension in ("date", "time", "condition") or (batch_rows is not None and batch_rows <= SMALL_INPUT_ROWS)
-    with_ids = assign_dense_ids(adds.select(*keep), id_order, base, known_small=bounded)
-    wh.append(table, with_ids)
+    wh.append(table, assign_dense_ids(adds.select(*keep), id_order, base))
 
 
 def add_facts(
@@ -215,7 +210,7 @@ def add_facts(
     keyed = (
         new.join(F.broadcast(_key_ids(star.date, "date", "date_id")), "date")
         .join(F.broadcast(_key_ids(star.time, "time", "time_id")), "time")
-        .join(F.broadcast(_key_ids(star.condition, "condition_id", "weather_condition_id")), "condition_id")
+        .join(_key_ids(star.condition, "condition_id", "weather_condition_id"), "condition_id")
         .join(_key_ids(restrict_to_keys(star.location, new, "city_id", at_most=batch_rows), "city_id", "location_id"), "city_id")
         .join(_key_ids(restrict_to_keys(star.metadata, new, "fetch_id", at_most=batch_rows), "fetch_id", "metadata_id"), "fetch_id")
     )
@@ -226,8 +221,7 @@ def add_facts(
         *[F.col(src).alias(dst) for src, dst in FACT_MEASURES],
     )
     id_order = ([id_group] if id_group else []) + ["date", "time", "city_id"]
-    small = batch_rows is not None and batch_rows <= SMALL_INPUT_ROWS
-    wh.append("fact_weather", assign_dense_ids(facts, id_order, base, known_small=small))
+    wh.append("fact_weather", assign_dense_ids(facts, id_order, base))
 
 
 DIMENSION_LOAD_ORDER = ["date", "time", "condition", "metadata", "location"]
@@ -252,7 +246,7 @@ def load_steps(
         return bases[table]
 
     steps: list[tuple[str, Callable[[], None]]] = [
-        ("staging_weather", lambda: append_staging(wh, rows, base("staging_weather"), bases["_rows"]))
+        ("staging_weather", lambda: append_staging(wh, rows, base("staging_weather")))
     ]
     for dim in DIMENSION_LOAD_ORDER:
         table = DIMENSIONS[dim][0]

@@ -1,4 +1,4 @@
-"""Calling the weather API from executors, one request per located city.
+"""Calling the geocoder and the weather API from executors, one request per city.
 
 The HTTP exchange is a small per-row helper behind ``mapInPandas``: Spark
 partitions the locations, and the number of partitions bounds how many calls
@@ -10,7 +10,6 @@ stored in a column.
 from __future__ import annotations
 
 import datetime
-import json
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -18,14 +17,10 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from obsmart.functions import text
 
-RESPONSE_DDL = (
-    "city STRING, country_code STRING, lat DOUBLE, lon DOUBLE, request_ts TIMESTAMP_NTZ, "
-    "status_code INT, error STRING, body STRING"
-)
-
 Transport = Callable[[str], tuple[int | None, str | None, str | None]]
 
 
@@ -46,31 +41,35 @@ class HttpTransport:
             return None, None, type(e).__name__
 
 
-def _fetch_partition(transport: Transport) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _call(asked: DataFrame, transport: Transport, concurrency: int) -> DataFrame:
+    """Call the ``url`` of each row; the outcome takes its place.
+
+    The responses are checkpointed right away, so that later actions and task
+    retries of downstream stages do not call the API again.
+    """
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for row in batch.itertuples(index=False):
+            outcomes = []
+            for url in batch["url"]:
                 ts = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-                status, body, error = transport(row.url)
-                out.append((row.city, row.country_code, row.lat, row.lon, ts, status, error, body))
-            yield pd.DataFrame(out, columns=["city", "country_code", "lat", "lon", "request_ts", "status_code", "error", "body"])
+                status, body, error = transport(url)
+                outcomes.append((ts, status, error, body))
+            found = pd.DataFrame(outcomes, columns=["request_ts", "status_code", "error", "body"], index=batch.index)
+            yield batch.drop(columns="url").join(found.astype({"status_code": "Int32"}))
 
-    return run
+    outcome = StructType.fromDDL("request_ts TIMESTAMP_NTZ, status_code INT, error STRING, body STRING")
+    schema = StructType(asked.drop("url").schema.fields + outcome.fields)
+    return asked.repartition(concurrency).mapInPandas(run, schema).checkpoint()
 
 
-def fetch_observations(locations: DataFrame, transport: Transport, concurrency: int = 8) -> DataFrame:
-    """One weather call per located city: request time, status, transport error and body.
-
-    The responses are checkpointed right away, so that later actions and task
-    retries of downstream stages do not call the API again.
-    """
-    located = locations.where(F.col("found")).select(
-        "city", "country_code", "lat", "lon", text.weather_url(F.col("lat"), F.col("lon")).alias("url")
-    )
-    calls = located.repartition(concurrency).mapInPandas(_fetch_partition(transport), RESPONSE_DDL)
-    return calls.checkpoint()
+def fetch_coordinates(cities: DataFrame, transport: Transport, concurrency: int = 8) -> DataFrame:
+    """One geocoder call per row of ``cities`` (city, country_code), in the layout of the recorded call log."""
+    url = text.geocode_url(F.col("city"), F.col("country_code"))
+    return _call(cities.select(F.monotonically_increasing_id().alias("call_id"), "city", "country_code", url.alias("url")), transport, concurrency)
 
 
-def json_body(obj) -> str:
-    return json.dumps(obj)
+def fetch_observations(locations: DataFrame, transport: Transport, concurrency: int = 8) -> DataFrame:
+    """One weather call per located city: request time, status, transport error and body."""
+    url = text.weather_url(F.col("lat"), F.col("lon"))
+    return _call(locations.where(F.col("found")).select("city", "country_code", "lat", "lon", url.alias("url")), transport, concurrency)
