@@ -2,18 +2,19 @@
 
 Everything runs as column expressions. Strict patterns with a format check give the
 spans that always count. Looser patterns propose further candidates, which may
-overlap. What the strict patterns accept and refuse in the corpus serves as training
-data: each match becomes a few small features of its format and surroundings, so the
-whole corpus shrinks to one count for each combination of features. Boosted two-level
-trees are fitted to that table and turned back into a column expression. A threshold
-for each kind, calibrated on the same counts, decides which candidates are added.
+overlap. Each match becomes a few small features of its format and surroundings, so the
+whole corpus shrinks to one count for each combination of features. What the strict
+patterns accept and refuse in the corpus, and labelled examples of loose candidates in
+typical surroundings, serve as training data. Boosted two-level trees are fitted to that
+table and turned back into a column expression. A threshold for each kind, calibrated on
+the examples, decides which candidates are added.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from itertools import product
+from itertools import groupby, product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,15 +38,48 @@ LOOSE = {
     "card": r"(?<![0-9])[0-9]{4}(?:[\x20./_-]{1,3}[0-9]{4}){3}(?![0-9])",
     "phone": r"(?<![0-9])(?:00[0-9]{1,3}[\x20.-])?\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
 }
-#: Words that announce personal data shortly before it.
-ANNOUNCED = r"(?i)(?:mail|contact|phone|call|tel|mobile|fax|card|visa|address|host|ip)[^A-Za-z]*$"
+#: Words that announce personal data shortly before it, and words that announce other numbers.
+FILLER = r"(?:[^A-Za-z0-9]+(?:me|us|at|on|is|under|number|no|nr|le|au|est|unter|ist|al|es)){0,3}[^A-Za-z0-9]*$"
+ANNOUNCED = (
+    r"(?i)(?<![A-Za-z])(?:e?mail|contact|(?:tele)?phone|call|t[e\u00e9]l|telefon(?:nummer)?|tel[e\u00e9]fono|fono|mobile?|m[o\u00f3]vil|portable|handy|rufnummer"
+    r"|appele[rz]|fax|card|visa|carte|karte|tarjeta|address|adresse|host|ip)" + FILLER
+)
+DENIED = (
+    r"(?i)(?<![A-Za-z])(?:order|invoice|isbn|issn|ref|reference|id|serial|token|ticket|tracking|account|version|section|total"
+    r"|bestellung|bestellnummer|rechnung|commande|facture|pedido|factura)" + FILLER
+)
+DATE = r"^(?:(?:19|20)[0-9]{2}[./-][01]?[0-9][./-][0-3]?[0-9]|[0-3]?[0-9][./-][0-3]?[0-9][./-](?:19|20)[0-9]{2})(?![0-9])"
 CONTEXT = 24
-ROUNDS = 20
+ROUNDS = 40
 RATE = 0.5
 PRECISION = 0.95
-SPAN = "struct<kind:int,strict:boolean,valid:boolean,start:int,end:int,digits:int,style:int,before:int,after:int,announced:int>"
+#: Matches in the corpus with the same features weigh as much as this many examples at most, or they would drown them.
+MOST = 3
+SPAN = "struct<kind:int,strict:boolean,valid:boolean,start:int,end:int,form:int,digits:int,style:int,before:int,after:int,announced:int>"
 #: Features of a candidate and how many values each has; their product bounds the table of counts.
-FEATURES = {"kind": 4, "valid": 2, "digits": 6, "style": 3, "before": 3, "after": 3, "announced": 2}
+FEATURES = {"kind": 4, "form": 4, "digits": 6, "style": 3, "before": 3, "after": 3, "announced": 3}
+
+
+def _examples() -> list[tuple[int, str, bool]]:
+    """Kind, text and label of invented loose candidates in typical surroundings."""
+    marked = ["06 12 34 56 78", "06.12.34.56.78", "030 1234567", "0171/2345678", "(212) 555-1234", "0049 30 1234567"]
+    bare = ["0612345678", "612 345 678", "555 123 4567", "555-123-4567", "12345678", "491712345678"]
+    dates = ["2024-01-15", "15.01.2024"]
+    cards = ["4111.1111.1111.1111", "4111/1111/1111/1111", "4111 - 1111 - 1111 - 1111"]
+    spaced = ["10 . 20 . 30 . 40", "192 .168 .100 .101"]
+    hidden = ["ann [at] mail [dot] org", "ann(at)mail.org", "ann.lee [@] mail.org"]
+    said, alone = ["tel: {}", "call {}.", "(phone {})"], ["saw {} there", "saw {}, then"]
+    other = ["order {} came", "invoice {}.", "a{}b", "a{} b", "saw #{} there", "={};"]
+    table = [
+        ("phone", marked, said + alone, other),
+        ("phone", bare, said, alone + other),
+        ("phone", dates, [], said + alone + other),
+        ("card", cards, said + alone, other),
+        ("ip", spaced, said, alone + other),
+        ("email", hidden, said + alone, []),
+        ("email", ["look (at) this. Then"], [], said + alone),
+    ]
+    return [(KINDS.index(kind), t.format(x), good) for kind, found, yes, no in table for x in found for good, around in ((True, yes), (False, no)) for t in around]
 
 
 def _luhn(digits: Column) -> Column:
@@ -67,6 +101,13 @@ def _valid(kind: str, hit: Column) -> Column:
     return F.lit(True)
 
 
+def _form(kind: str, hit: Column) -> Column:
+    """Phone numbers: 1 with a country code, 2 with an area code, 3 a date. Addresses: 1 if a sentence ends inside."""
+    if kind == "phone":
+        return F.when(hit.rlike(DATE), 3).when(hit.rlike(r"^(?:\+|00)"), 1).when(hit.rlike(r"^[0(]"), 2).otherwise(0)
+    return hit.rlike(r"\.\x20").cast("int") if kind == "email" else F.lit(0)
+
+
 def _neighbour(character: Column) -> Column:
     """0: none or white space, 1: letter or digit, 2: other."""
     return F.when(character.rlike(r"^[\p{L}\p{N}]"), 1).when(character.rlike(r"^\S"), 2).otherwise(0)
@@ -87,18 +128,20 @@ def _matches(text: Column, kind: str, strict: bool) -> Column:
         start = done["at"] + F.length(gap)
         end = start + F.length(hit)
         n = F.length(F.regexp_replace(hit, "[^0-9]", ""))
-        signs = F.size(F.array_distinct(F.split(F.regexp_replace(hit, "[A-Za-z0-9+]", ""), "")))
+        signs = F.regexp_replace(hit, "[A-Za-z0-9+]", "")
+        gap_end = F.right(gap, F.lit(CONTEXT))
         found = F.struct(
             F.lit(KINDS.index(kind)).alias("kind"),
             F.lit(strict).alias("strict"),
             _valid(kind, hit).alias("valid"),
             start.alias("start"),
             end.alias("end"),
+            _form(kind, hit).alias("form"),
             F.when(n < 8, 0).when(n < 10, 1).when(n < 12, 2).when(n < 16, 3).when(n < 20, 4).otherwise(5).alias("digits"),
-            F.least(signs - 1, F.lit(2)).alias("style"),
+            F.when(signs == "", 0).otherwise(F.least(F.size(F.array_distinct(F.split(signs, ""))), F.lit(2))).alias("style"),
             _neighbour(F.right(gap, F.lit(1))).alias("before"),
             _neighbour(F.left(x["next"], F.lit(1))).alias("after"),
-            F.right(gap, F.lit(CONTEXT)).rlike(ANNOUNCED).cast("int").alias("announced"),
+            F.when(gap_end.rlike(DENIED), 2).when(gap_end.rlike(ANNOUNCED), 1).otherwise(0).alias("announced"),
         )
         return F.when(hit.isNull(), done).otherwise(F.struct(end.alias("at"), F.concat(done["spans"], F.array(found).cast(f"array<{SPAN}>")).alias("spans")))
 
@@ -125,7 +168,7 @@ class Tree(NamedTuple):
     gains: tuple[tuple[float, float], tuple[float, float]]
 
 
-def boost(cells: Sequence[dict[str, int]], rounds: int = ROUNDS) -> list[Tree]:
+def boost(cells: Sequence[dict[str, float]], rounds: int = ROUNDS) -> list[Tree]:
     """Fit trees to counts of accepted (``good``) and refused (``bad``) matches by features."""
     scores, trees = [0.0] * len(cells), []
     tests = [(f, v) for f, n in FEATURES.items() for v in range(n)]
@@ -156,19 +199,29 @@ def _leaf(tree: Tree, cell: dict[str, int]) -> float:
     return tree.gains[cell[tree.first[0]] == tree.first[1]][cell[tree.second[0]] == tree.second[1]]
 
 
+def _total(trees: Sequence[Tree], cell: dict[str, int]) -> float:
+    """As ``_score``: the same additions in the same order, so that both round alike."""
+    total = 0.0
+    for tree in trees:
+        total += _leaf(tree, cell)
+    return total
+
+
 def thresholds(cells: Sequence[dict[str, int]], trees: Sequence[Tree], precision: float = PRECISION) -> list[float]:
-    """For each kind the lowest score from which on at least ``precision`` of all matches were accepted.
+    """For each kind the lowest score from which on at least ``precision`` of the counted candidates are good.
 
-    A kind without such a score, or without matches, adds nothing.
+    A kind without such a score, or without candidates, adds nothing. Equal scores stand or fall together.
     """
     out = []
     for kind in range(len(KINDS)):
         good = bad = 0
         lowest = math.inf
-        for score, cell in sorted(((sum(_leaf(t, c) for t in trees), c) for c in cells if c["kind"] == kind), key=lambda x: -x[0]):
-            good, bad = good + cell["good"], bad + cell["bad"]
-            if good >= precision * (good + bad):
-                lowest = max(score, 0.0)
+        scored = sorted(((_total(trees, c), c) for c in cells if c["kind"] == kind), key=lambda x: -x[0])
+        for score, same in groupby(scored, key=lambda x: x[0]):
+            for _, cell in same:
+                good, bad = good + cell["good"], bad + cell["bad"]
+            if score > 0 and good >= precision * (good + bad):
+                lowest = score
         out.append(lowest)
     return out
 
@@ -196,12 +249,19 @@ class Judge(NamedTuple):
 
 
 def learn(found: DataFrame) -> Judge:
-    """Fit to all strict matches in ``found``, a table with the column ``found`` of candidates."""
-    spans = found.select(F.explode("found").alias("s")).where("s.strict").select(*[F.col(f"s.{f}").cast("int").alias(f) for f in FEATURES])
-    counted = spans.groupBy(*FEATURES).agg(F.count_if(F.col("valid") == 1).alias("good"), F.count_if(F.col("valid") == 0).alias("bad"))
-    cells = [r.asDict() for r in counted.orderBy(*FEATURES).collect()]  # bounded by the product of FEATURES
-    trees = boost(cells) if cells else []
-    return Judge(trees, thresholds(cells, trees))
+    """Fit to the examples and to all strict matches in ``found``, a table with the column ``found`` of candidates."""
+    features = [F.col(f"s.{f}").alias(f) for f in FEATURES]
+    spans = found.select(F.explode("found").alias("s")).where("s.strict").select(*features, F.col("s.valid").alias("good"), F.lit(False).alias("example"))
+    rows = F.array(*[F.struct(F.lit(k).alias("kind"), F.lit(t).alias("text"), F.lit(good).alias("good")) for k, t, good in _examples()])
+    shown = found.sparkSession.range(1).select(F.explode(rows).alias("e")).select("e.*")
+    shown = shown.select(F.col("kind").alias("of"), "good", F.explode(candidates(F.col("text"))).alias("s")).where("NOT s.strict AND s.valid AND s.kind = of")
+    both = spans.union(shown.select(*features, "good", F.lit(True)))
+    counted = both.groupBy("example", *FEATURES).agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+    cells = [r.asDict() for r in counted.orderBy("example", *FEATURES).collect()]  # bounded by the product of FEATURES
+    examples = [c for c in cells if c["example"]]
+    weights = [1.0 if c["example"] else min(1.0, MOST / (c["good"] + c["bad"])) for c in cells]
+    trees = boost([c | {"good": c["good"] * w, "bad": c["bad"] * w} for c, w in zip(cells, weights, strict=True)])
+    return Judge(trees, thresholds(examples, trees))
 
 
 def judged(rows: DataFrame, judge: Judge) -> DataFrame:

@@ -107,6 +107,16 @@ def test_fingerprints_follow_similarity(docs):
     assert minhash.compare_with_next(docs.limit(0)).collect() == []
 
 
+def test_loose_candidates_are_judged_by_format_and_surroundings(spark):
+    # Made-up numbers and addresses.
+    accepted = ["call 555 123 4567 now", "write to bob [at] host [dot] com"]
+    refused = ["they counted 555 123 4567 stones", "order 555 123 4567 came", "stand (at) home. Then go"]
+    docs = spark.createDataFrame([(t,) for t in accepted + refused], "text string")
+    got = {r.doc.text: r.redacted for r in pii.redact(docs).collect()}
+    assert [got[t] for t in accepted] == ["call [PHONE] now", "write to [EMAIL]"]
+    assert [got[t] for t in refused] == refused
+
+
 def test_personal_data_is_found_and_redacted(spark):
     # Made-up addresses and numbers; the card number is a public test number.
     texts = ["😀 me@x.io or 1.2.3.4, not 1.2.3.999", "4111 1111 1111 1111 and +1 (212) 555-1234", None, "plain"]
