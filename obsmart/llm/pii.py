@@ -36,7 +36,8 @@ LOOSE = {
     "email": r"[A-Za-z0-9._%+-]{1,64}\x20?[\[(](?:at|@)[\])]\x20?[A-Za-z0-9-]{1,64}(?:\x20?(?:\.|[\[(](?:dot|\.)[\])])\x20?[A-Za-z0-9-]{1,64}){1,6}",
     "ip": r"(?<![0-9])[0-9]{1,3}(?:\x20?\.\x20?[0-9]{1,3}){3}(?![0-9])",
     "card": r"(?<![0-9])[0-9]{4}(?:[\x20./_-]{1,3}[0-9]{4}){3}(?![0-9])",
-    "phone": r"(?<![0-9])(?:00[0-9]{1,3}[\x20.-])?\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
+    "phone": r"(?<![0-9])(?:0[1-9](?:[\x20.-][0-9]{2}){4}|(?:00[0-9]{1,3}[\x20.-])?\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4})(?![0-9])"
+    r"|(?<![0-9][\x20()./-]{0,2})\(?[0-9](?:[\x20()./-]{0,2}[0-9]){7,14}(?![\x20()./-]{0,2}[0-9])",
 }
 #: Words that announce personal data shortly before it, and words that announce other numbers.
 FILLER = r"(?:[^A-Za-z0-9]+(?:me|us|at|on|is|under|number|no|nr|le|au|est|unter|ist|al|es)){0,3}[^A-Za-z0-9]*$"

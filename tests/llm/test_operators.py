@@ -117,6 +117,13 @@ def test_loose_candidates_are_judged_by_format_and_surroundings(spark):
     assert [got[t] for t in refused] == refused
 
 
+def test_phone_numbers_of_other_countries_are_found(spark):
+    # Made-up numbers.
+    texts = ["tel: 06 12 34 56 78", "Telefon 030 1234567 bitte", "mobile 612 345 678.", "on 2024-01-15 it", "id ab06123456789cd"]
+    got = {r.doc.text: r.redacted for r in pii.redact(spark.createDataFrame([(t,) for t in texts], "text string")).collect()}
+    assert [got[t] for t in texts] == ["tel: [PHONE]", "Telefon [PHONE] bitte", "mobile [PHONE].", *texts[3:]]
+
+
 def test_personal_data_is_found_and_redacted(spark):
     # Made-up addresses and numbers; the card number is a public test number.
     texts = ["😀 me@x.io or 1.2.3.4, not 1.2.3.999", "4111 1111 1111 1111 and +1 (212) 555-1234", None, "plain"]
