@@ -217,10 +217,13 @@ def _cut(text: str, special: Sequence[str]) -> list[Piece]:
     Cuts lie at single spaces and around special tokens. A string stands for itself
     after a space, a tuple for a text with no space before it.
     """
-    for token in special:
-        if token in text:
-            before, _, after = text.partition(token)
-            return [*_cut(before, special), (token,), *_cut(after, special)]
+    if any(token in text for token in special):
+        parts = re.split(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True)))})", text)
+        return [piece for k, part in enumerate(parts) for piece in ([(part,)] if k % 2 else _cut_plain(part))]
+    return _cut_plain(text)
+
+
+def _cut_plain(text: str) -> list[Piece]:
     if GAP.search(text):
         return [(word,) for word in WORDS.findall(text)]
     first, *rest = text.split(" ")

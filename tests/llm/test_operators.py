@@ -58,6 +58,12 @@ def test_encoding_matches_the_tokenizers_library(docs):
         assert r.c.decoded == (r.text or "")
 
 
+def test_texts_with_thousands_of_special_tokens_are_encoded(spark):
+    text = "one two<|endoftext|>" * 5000
+    row = spark.createDataFrame([(text,)], "t string").select(bpe.encode(F.col("t"), VOCABULARY).alias("ids")).first()
+    assert row.ids == Tokenizer.from_file(VOCABULARY).encode(text, add_special_tokens=False).ids
+
+
 def test_mix_keeps_to_targets_and_limits(docs):
     rows = mixing.mix_sources(docs).collect()
     assert len(rows) == docs.count()
