@@ -2,7 +2,8 @@
 
 A text is the set of its five-word shingles. Each of ``PERMUTATIONS`` universal
 hash functions keeps the least value over that set; two texts agree in a value
-with a probability equal to the Jaccard similarity of their sets.
+with a probability equal to the Jaccard similarity of their sets. Near copies share
+at least one band of values; pairs that meet in a band are compared by their true sets.
 """
 
 from __future__ import annotations
@@ -18,12 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from obsmart.config import read_table
+from obsmart.llm.components import components
 from obsmart.llm.textblocks import blocks, mix
 
 PERMUTATIONS = 128
 SHINGLE_WORDS = 5
 #: Rows of a band: two texts of similarity 0.8 share one of 32 bands of 4 values almost surely (all but 5e-8).
 BAND_VALUES = 4
+NEAR = 0.8
+#: Bits of the filter that keeps sets of texts without a partner from being moved.
+FILTER_BITS = 1 << 23
 _rng = np.random.default_rng(5)
 FACTORS = _rng.integers(0, 2**63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SHIFTS = _rng.integers(0, 2**63, PERMUTATIONS, dtype=np.uint64)
@@ -62,6 +67,85 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return F.arrow_udf(run, "binary").asNondeterministic()(text.cast("string"))
 
 
+def shingle_sets(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
+    """The sorted distinct shingle hashes of each text."""
+    for block in blocks(texts):
+        shingles, first = block.shingles(shingle_words, block.hashes)
+        for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
+            yield np.unique(shingles[a:b])
+
+
+def set_id(shingles: np.ndarray) -> int:
+    """One number for a set of shingles; texts with equal sets share it."""
+    return int(mix(mix(shingles).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
+
+
+def _banded(text: Column) -> Column:
+    """``node``, the number of each text's set, and ``bands`` of its signature as 64-bit numbers."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        nodes = pa.array([set_id(s) for s in shingle_sets(texts)], pa.int64())
+        bands = np.ascontiguousarray(signatures(texts)).view(np.int64)
+        ends = pa.array(np.arange(len(bands) + 1) * bands.shape[1], pa.int32())
+        return pa.StructArray.from_arrays([nodes, pa.ListArray.from_arrays(ends, pa.array(bands.ravel()))], ["node", "bands"])
+
+    return F.arrow_udf(run, "node long, bands array<long>").asNondeterministic()(text)
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs`` (left, right) of nodes whose sets have a Jaccard similarity of ``NEAR`` or more."""
+    pairs = pairs.distinct().checkpoint()
+    places = pairs.select(F.explode(F.array("left", "right")).alias("node")).select(F.pmod("node", F.lit(FILTER_BITS)).alias("place"))
+    bits = places.groupBy(F.expr("place div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, CAST(place % 64 AS INT)))").alias("bits"))
+    wanted = np.zeros(FILTER_BITS // 64, np.int64)
+    for word, found in bits.collect():  # at most FILTER_BITS / 64 rows
+        wanted[word] = found
+
+    def run(column: pa.Array) -> pa.Array:
+        nodes, sets = [], []
+        for found in shingle_sets(column):
+            node = set_id(found)
+            nodes.append(node)
+            sets.append(found.view(np.int64) if int(wanted[node % FILTER_BITS // 64]) >> (node % 64) & 1 else None)
+        return pa.StructArray.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["node", "items"])
+
+    described = texts.select(F.arrow_udf(run, "node long, items array<long>").asNondeterministic()("text").alias("s")).select("s.*")
+    sets = described.where("items IS NOT NULL").groupBy("node").agg(F.first("items").alias("items")).checkpoint()
+    both = pairs.join(sets.select(F.col("node").alias("left"), F.col("items").alias("a")), "left").join(sets.select(F.col("node").alias("right"), F.col("items").alias("b")), "right")
+    common = F.size(F.array_intersect("a", "b"))
+    return both.where(common >= NEAR * (F.size("a") + F.size("b") - common)).select("left", "right")
+
+
+def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Columns ``node`` and ``class_id`` for each set of shingles that several rows of ``docs`` have or are near to.
+
+    ``class_id`` is the smallest key reachable over near copies. Every text of a band is
+    first compared with two representatives of it. Where that leaves a band in several
+    classes, the texts of different classes are compared with each other, so a band that
+    is one class costs no more than its texts, and no link between classes is lost.
+    """
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    marked = rows.select("key", _banded(F.col("text")).alias("s")).select("key", "s.*")
+    nodes = marked.groupBy("node").agg(F.min("key").alias("least"), F.count("*").alias("n"), F.first("bands").alias("bands")).checkpoint()
+    spread = nodes.select("node", F.posexplode("bands").alias("band", "value"))
+    ends = spread.groupBy("band", "value").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    shared = spread.join(ends, ["band", "value"]).checkpoint()
+    stars = shared.where("node > low").select(F.col("low").alias("left"), F.col("node").alias("right"))
+    stars = stars.union(shared.where("node > low AND node < high").select("node", "high"))
+    links = _verified(stars, rows).checkpoint()
+    joined = components(links)
+    # Pairs with a representative are settled; the others count if their classes differ.
+    inner = shared.where("node > low AND node < high").join(joined, "node", "left").withColumn("class", F.coalesce("component", "node"))
+    mixed = inner.groupBy("band", "value").agg(F.min("class").alias("c"), F.max("class").alias("d")).where("c < d").select("band", "value")
+    inner = inner.join(mixed, ["band", "value"]).select("band", "value", "node", "class").checkpoint()
+    if not inner.isEmpty():
+        other = inner.select("band", "value", F.col("node").alias("right"), F.col("class").alias("other"))
+        met = inner.withColumnRenamed("node", "left").join(other, ["band", "value"]).where("class < other").select("left", "right")
+        joined = components(links.union(_verified(met, rows)))
+    group = nodes.join(joined, "node", "left").where("n > 1 OR component IS NOT NULL").select("node", "least", F.coalesce("component", "node").alias("group"))
+    return group.join(group.groupBy("group").agg(F.min("least").alias("class_id")), "group").select("node", "class_id")
+
+
 def _edited(text: str, following: str) -> str:
     """``text`` with its last third replaced by as much of the start of ``following``."""
     n = len(text) // 3
@@ -70,7 +154,7 @@ def _edited(text: str, following: str) -> str:
 
 COMPARED = pa.schema(
     [("key", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string())]
-    + [("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64())]
+    + [("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64()), ("node", pa.int64())]
 )
 
 
@@ -98,6 +182,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(as_hex(changed)),
                     pa.array(likeness(found[own], changed)),
                     pa.array(likeness(found[own], found[own + 1])),
+                    pa.array([set_id(s) for s in shingle_sets(texts.take(pa.array(own)))], pa.int64()),
                 ],
                 schema=COMPARED,
             )
@@ -107,7 +192,7 @@ def compare_with_next(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """Fingerprint each text, an edited form of it and the next text, by descending ``key``.
 
     The edited form ends with the start of the next text; after the smallest key
-    comes the largest again. Equal keys are ordered by text, null keys come last,
+    comes the largest again. ``node`` is the number of the text's set of shingles. Equal keys are ordered by text, null keys come last,
     and a null text counts as empty. ``key`` must be an integer column; other
     columns are ignored. An empty table gives no rows.
 
@@ -134,6 +219,12 @@ def compare_with_next(docs: DataFrame, key: str = "doc_id", text: str = "text")
     return ordered.mapInArrow(_compare, from_arrow_schema(COMPARED)).withColumnRenamed("key", key)
 
 
+def fingerprint_and_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """As ``compare_with_next``, with ``class_id``, the smallest key among a text's near copies and itself, in place of ``node``."""
+    compared = compare_with_next(docs, key, text).join(near_copy_classes(docs, key, text), "node", "left")
+    return compared.withColumn("class_id", F.coalesce("class_id", key)).drop("node")
+
+
 def fingerprinted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fingerprint of every document and of its edited form, and how alike it is to that form and to the next document."""
-    return compare_with_next(read_table(spark, sf_dir, "documents"))
+    """Fingerprint of every document and of its edited form, how alike it is to that form and to the next document, and its class of near copies."""
+    return fingerprint_and_group(read_table(spark, sf_dir, "documents"))

@@ -113,6 +113,23 @@ def test_fingerprints_follow_similarity(docs):
     assert minhash.compare_with_next(docs.limit(0)).collect() == []
 
 
+def test_near_copies_are_classes_wherever_they_stand(spark):
+    words = [np.random.default_rng(k).permutation(np.repeat(WORDS, 12)).tolist() for k in range(12)]
+    chain = [words[0][: len(words[0]) - 12 * k] + words[1][: 12 * k] for k in range(8)]
+    lists = words[2:] + chain + [words[5][:-4], words[3], [*words[3], "end"], [], ["few"]]
+    docs = spark.createDataFrame([(7 * k % 101, " ".join(w)) for k, w in enumerate(lists)], "doc_id long, text string")
+    rows = docs.collect()
+    sets = [{tuple(r.text.split()[k : k + 5]) for k in range(max(len(r.text.split()) - 4, 1))} for r in rows]
+    group = list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            if len(a & b) >= 0.8 * len(a | b):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    want = {r.doc_id: min(s.doc_id for s, h in zip(rows, group, strict=True) if h == g) for r, g in zip(rows, group, strict=True)}
+    assert {r.doc_id: r.class_id for r in minhash.fingerprint_and_group(docs).collect()} == want
+    assert len(set(want.values())) == len(words[2:]) + 3
+
+
 def test_loose_candidates_are_judged_by_format_and_surroundings(spark):
     # Made-up numbers and addresses.
     accepted = ["call 555 123 4567 now", "write to bob [at] host [dot] com"]
