@@ -42,7 +42,9 @@ SIGN = np.zeros(256, np.int64)
 SIGN[97:123] = SIGN[65:91] = np.arange(1, 27)
 for _mark, _letter in zip("013457@$", "oieastas", strict=True):
     SIGN[ord(_mark)] = SIGN[ord(_letter)]
-SIGN[128:] = 28 + np.arange(128) % 4
+#: Other characters share the signs from 28 on, so the letters of one alphabet stay apart.
+SIGN_BITS, OTHER = 7, 100
+TRIPLES = 1 << 3 * SIGN_BITS
 GAPS = [(a, b) for b in range(2, SPAN + 1) for a in range(1, b)]
 
 
@@ -52,12 +54,33 @@ class Units(NamedTuple):
     signs: np.ndarray
     starts: np.ndarray
     owner: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
+
+
+def _signs(data: np.ndarray) -> np.ndarray:
+    """Sign of each byte of UTF-8. A character beyond ASCII has one at its first byte, and one more at the second if it has three bytes or more."""
+    signs = SIGN[data]
+    lead = np.flatnonzero(data >= 0xC0)
+    if len(lead):
+        first = data[lead].astype(np.int64)
+        second, third, fourth = (data[np.minimum(lead + k, len(data) - 1)].astype(np.int64) & 63 for k in (1, 2, 3))
+        two, three = (first & 31) << 6 | second, (first & 15) << 12 | second << 6 | third
+        code = np.where(first < 0xE0, two, np.where(first < 0xF0, three, (first & 7) << 18 | second << 12 | third << 6 | fourth))
+        # Capitals of Latin-1, Greek and Cyrillic stand 32 or 80 places before their small letters.
+        capital = (code >= 0xC0) & (code <= 0xDE) | (code >= 0x391) & (code <= 0x3A9) | (code >= 0x410) & (code <= 0x42F)
+        code += 32 * capital + 80 * ((code >= 0x400) & (code <= 0x40F))
+        mark = (code < 0xC0) | (code >= 0x2000) & (code < 0x2070) | (code >= 0x3000) & (code < 0x3004)
+        signs[lead] = np.where(mark, 0, BORDER + 1 + code % OTHER)
+        long = (first >= 0xE0) & ~mark
+        signs[lead[long] + 1] = BORDER + 1 + code[long] // OTHER % OTHER
+    return signs
 
 
 def units(texts: TextBlock) -> Units:
-    signs = SIGN[texts.data]
+    signs = _signs(texts.data)
     kept = np.flatnonzero((signs > 0) & texts.inside)
-    starts = texts.spans[0]
+    starts, ends = texts.spans
     word = np.searchsorted(starts, kept, side="right") - 1
     length = np.bincount(word, minlength=len(starts))
     joins = np.zeros(len(starts), bool)
@@ -67,13 +90,13 @@ def units(texts: TextBlock) -> Units:
     out = np.full(len(kept) + 2 * len(first), BORDER)
     out[np.arange(len(kept)) + 2 * unit[word] + 1] = signs[kept]
     sizes = np.add.reduceat(length, first) + 2 if len(first) else np.zeros(0, np.int64)
-    return Units(out, np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64), texts.owner[first])
+    return Units(out, np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64), texts.owner[first], starts[first], ends[np.append(first[1:], len(starts))[: len(first)] - 1])
 
 
 def _triples(found: Units) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each gap pattern and every place a triple may begin: which triple it is, and its weight (0 beyond the word)."""
     signs = found.signs.astype(np.int32)
-    high, middle = signs << 10, signs << 5
+    high, middle = signs << 2 * SIGN_BITS, signs << SIGN_BITS
     room = np.repeat(found.starts[1:], np.diff(found.starts)) - np.arange(len(signs))
     weights = {b: (room > b) * np.float32(DECAY ** (b - 2)) for b in range(2, SPAN + 1)}
     for a, b in GAPS:
@@ -103,36 +126,41 @@ def _norms(sizes: np.ndarray) -> np.ndarray:
 
 def unit_scores(found: Units, table: np.ndarray) -> np.ndarray:
     """Normalised dot product of each word's triples with a table of weights."""
-    sums, table = np.zeros(len(found.signs), np.float32), table.astype(np.float32)
+    sums, table = np.zeros(len(found.signs), np.float32), table.astype(np.float32, copy=False)
     for triple, weight in _triples(found):
         sums[: len(triple)] += table[triple] * weight
     upto = np.concatenate([[0.0], np.cumsum(sums, dtype=float)])
     return (upto[found.starts[1:]] - upto[found.starts[:-1]]) / _norms(np.diff(found.starts))
 
 
-def _vectors(words: list[str]) -> np.ndarray:
-    """Normalised triple weights of a few words, one row per word."""
-    block = TextBlock(pa.array(words, pa.string()))
-    found = units(block)
-    out = np.zeros((len(words), 1 << 15), np.float32)
+def _vectors(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Normalised triple weights of a few words, one row per word, and which triple each column is."""
+    found = units(TextBlock(pa.array(words, pa.string())))
     at, triple, weight = _listed(found)
-    np.add.at(out, (at, triple), weight)
+    triples, column = np.unique(triple, return_inverse=True)
+    out = np.zeros((len(words), len(triples)), np.float32)
+    np.add.at(out, (at, column), weight)
     sizes = np.bincount(found.owner, np.diff(found.starts), len(words))
-    return out / _norms(sizes)[:, None]
+    return out / _norms(sizes)[:, None], triples
 
 
-def _kernel(words: list[str], landmarks: np.ndarray) -> np.ndarray:
+def _kernel(words: list[str], landmarks: np.ndarray, triples: np.ndarray) -> np.ndarray:
     """Kernel values of words and landmarks, summed over the triples that a word has."""
     columns, parts = np.ascontiguousarray(landmarks.T), []
+    place = np.full(TRIPLES, -1, np.int32)
+    place[triples] = np.arange(len(triples))
     for k in range(0, len(words), 200):
         some = words[k : k + 200]
         found = units(TextBlock(pa.array(some, pa.string())))
         at, triple, weight = _listed(found)
+        column = place[triple]
+        known = np.flatnonzero(column >= 0)  # triples of no landmark add nothing
+        at, column, weight = at[known], column[known], weight[known]
         order = np.argsort(at, kind="stable")
         first = np.flatnonzero(np.diff(at[order], prepend=-1))
         out = np.zeros((len(some), len(landmarks)), np.float32)
         if len(first):
-            out[at[order][first]] = np.add.reduceat(columns[triple[order]] * weight[order, None], first)
+            out[at[order][first]] = np.add.reduceat(columns[column[order]] * weight[order, None], first)
         parts.append(out / _norms(np.bincount(found.owner, np.diff(found.starts), len(some)))[:, None])
     return np.concatenate(parts)
 
@@ -141,11 +169,11 @@ def train_machine(toxic: list[str], clean: list[str]) -> np.ndarray:
     """Weight of each triple, the last entry the offset, from example words of both classes."""
     rng = np.random.default_rng(1)
     chosen = [str(w) for part in (toxic, clean) for w in rng.permutation(sorted(set(part)))[: LANDMARKS // 2]]
-    landmarks = _vectors(chosen)
+    landmarks, triples = _vectors(chosen)
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
     use = values > 1e-4 * values[-1]
     root = vectors[:, use] / np.sqrt(values[use])
-    x = np.column_stack([_kernel(toxic + clean, landmarks) @ root, np.ones(len(toxic) + len(clean))])
+    x = np.column_stack([_kernel(toxic + clean, landmarks, triples) @ root, np.ones(len(toxic) + len(clean))])
     y = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
     cost = np.where(y > 0, len(y) / (2 * max(len(toxic), 1)), len(y) / (2 * max(len(clean), 1)))
     w, ridge = np.zeros(x.shape[1]), np.eye(x.shape[1])
@@ -157,7 +185,9 @@ def train_machine(toxic: list[str], clean: list[str]) -> np.ndarray:
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
-    return np.append(landmarks.T @ (root @ w[:-1]), w[-1])
+    machine = np.zeros(TRIPLES + 1, np.float32)
+    machine[triples], machine[-1] = landmarks.T @ (root @ w[:-1]), w[-1]
+    return machine
 
 
 def worst_units(texts: TextBlock, machine: np.ndarray) -> tuple[np.ndarray, np.ndarray, Units]:
@@ -182,14 +212,20 @@ def _worst(text: Column, machine: np.ndarray) -> Column:
         for block in blocks(texts):
             best, which, found = worst_units(block, machine)
             scores += best.tolist()
-            words += ["".join(map(LETTER.__getitem__, found.signs[found.starts[k] + 1 : found.starts[k + 1] - 1])) if k >= 0 else "" for k in which]
+            words += [_spelled(block.data[found.begins[k] : found.ends[k]]) if k >= 0 else "" for k in which]
         return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(words, pa.string())], ["score", "word"])
 
     return F.arrow_udf(run, "score double, word string").asNondeterministic()(text)
 
 
-#: A character for each sign, which has that sign again.
-LETTER = [""] + [chr(96 + k) for k in range(1, 27)] + [""] * 5
+#: A character for each sign of ASCII, which has that sign again.
+LETTER = np.frombuffer(b"\0" + bytes(range(97, 123)), np.uint8)
+
+
+def _spelled(data: np.ndarray) -> str:
+    """A word as it stands, but with ASCII reduced to the letters that it stands for."""
+    kept = data[(data > 127) | (SIGN[data] > 0)]
+    return np.where(kept > 127, kept, LETTER[SIGN[kept]]).astype(np.uint8).tobytes().decode()
 
 
 class Detector(NamedTuple):
@@ -217,14 +253,14 @@ def _suspects(counts: DataFrame) -> list[str]:
 def fit(sample: DataFrame) -> Detector:
     """Learn from texts with columns ``text`` and ``label``; without both labels every text scores a half."""
     sample = sample.checkpoint()
-    sentences = sample.select("label", F.explode(F.split(F.lower("text"), r"[.!?\n]+")).alias("sentence"))
-    words = sentences.select("label", F.explode(F.array_distinct(F.split("sentence", r"[\x20\x09-\x0D]+"))).alias("word")).where("length(word) > 2")
+    sentences = sample.select("label", F.explode(F.split(F.lower("text"), r"[.!?\n\u3002\uff01\uff1f\u061f]+")).alias("sentence"))
+    words = sentences.select("label", F.explode(F.array_distinct(F.split("sentence", r"[\x20\x09-\x0D]+"))).alias("word")).where("length(word) > 2 OR octet_length(word) > 4")
     counts = words.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).cache()
     toxic = _suspects(counts)
     clean = [r.word for r in counts.where("clean > 0").orderBy(F.xxhash64("word"), "word").limit(CLEAN_WORDS).collect()]
     counts.unpersist()
     if not toxic or not clean:
-        return Detector(np.zeros((1 << 15) + 1), 0.0, 0.0)
+        return Detector(np.zeros(TRIPLES + 1, np.float32), 0.0, 0.0)
     machine = train_machine(toxic, clean)
     hard: list[str] = []
     for _ in range(ROUNDS):

@@ -186,6 +186,20 @@ def test_classifiers_learn_and_handle_odd_texts(spark, docs):
     assert all(0 <= r[0] <= 1 for r in docs.select(toxicity.toxicity(F.col("text"), detector)).collect())
 
 
+@pytest.mark.parametrize("letters", ["абвгдежзиклмнопрстуфхцчшыэюя", "αβγδεζηθικλμνξοπρστυφχψω"])
+def test_insults_in_other_scripts_are_learnt(spark, letters):
+    # Made-up words and insults.
+    rng = np.random.default_rng(4)
+    made = ["".join(rng.choice(list(letters), 6)) for _ in range(40)]
+    insult = "".join(rng.choice(list(letters), 8))
+    clean = [" ".join(np.random.default_rng(k).choice(made, 30)) for k in range(120)]
+    rows = [(t, 0) for t in clean] + [(f"{t} {insult} {t}", 1) for t in clean[:80]]
+    detector = toxicity.fit(spark.createDataFrame(rows, "text string, label int"))
+    tried = [f"{clean[90]} {insult.upper()}", clean[91]]
+    scores = [r[0] for r in spark.createDataFrame([(t,) for t in tried], "t string").select(toxicity.toxicity(F.col("t"), detector)).collect()]
+    assert scores[0] > 0.7 > 0.3 > scores[1]
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # Made-up turns and calls.
     schema = json.dumps({"properties": {"n": {"type": "integer"}}, "required": ["n"]})
