@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
+#: First and last second of the years 1 to 9999; other times have no date.
+CALENDAR = (-62135596800, 253402300799)
 
 
 def _two(c: Column) -> Column:
@@ -18,8 +20,12 @@ def _two(c: Column) -> Column:
 
 
 def local_seconds(dt: Column, offset: Column) -> Column:
-    """Seconds after 1970-01-01 00:00:00 on the local wall clock."""
-    return dt.cast("bigint") + offset.cast("bigint")
+    """Seconds after 1970-01-01 00:00:00 on the local wall clock; NULL outside the years 1 to 9999."""
+    return _in_calendar(F.try_add(dt.cast("bigint"), offset.cast("bigint")))
+
+
+def _in_calendar(x: Column) -> Column:
+    return F.when(x.between(*CALENDAR), x)
 
 
 def date_of_seconds(x: Column) -> Column:
@@ -45,6 +51,7 @@ def epoch_seconds(ts: Column) -> Column:
 
 def timestamp_of_seconds(x: Column) -> Column:
     """UTC wall-clock TIMESTAMP_NTZ of whole epoch seconds."""
+    x = _in_calendar(x)
     d = date_of_seconds(x)
     return F.to_timestamp_ntz(F.concat(d.cast("string"), F.lit(" "), time_of_seconds(x)), F.lit("yyyy-MM-dd HH:mm:ss"))
 

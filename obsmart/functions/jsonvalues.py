@@ -1,14 +1,14 @@
 """Strict JSON parsing and typed field access on parsed documents.
 
 A body is parsed once into a VARIANT with ``try_parse_json`` (strict JSON: no
-bare NaN, no duplicate keys, no truncated input). Fields are read with their
+bare NaN, no truncated input; of a repeated name the last value counts). Fields are read with their
 JSON type checked, so ``"warm"`` in a numeric field or an object where an
 array is expected gives NULL instead of a silently converted value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _INTEGRAL_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -21,13 +21,24 @@ def parse(body: Column) -> Column:
 
     The parser stops after the first value and tolerates what follows. So the body
     is read as the first of two elements; only if nothing else stands between them
-    is the second one in its place.
+    is the second one, a hash of the body, in its place. Repeated names are allowed
+    by a setting of the session, which this function switches on.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
-    alone = (F.try_variant_get(pair, "$[1]", "string") == "end") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    pair = F.try_parse_json(followed_by_hash(body))
+    alone = (F.try_variant_get(pair, "$[1]", "string") == body_hash(body)) & F.try_variant_get(pair, "$[2]", "variant").isNull()
     return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
+def body_hash(body: Column) -> Column:
+    return F.hex(F.xxhash64(body))
+
+
+def followed_by_hash(body: Column) -> Column:
+    """An array of the body and its hash, as JSON text."""
+    return F.concat(F.lit("["), body, F.lit(',"'), body_hash(body), F.lit('"]'))
+
+
 def is_blank(body: Column) -> Column:
     """True for an empty or whitespace-only body."""
     return F.coalesce(body.rlike(_JSON_SPACE), F.lit(True))

@@ -43,8 +43,10 @@ def response_status(calls: DataFrame) -> DataFrame:
 def body_is_object(body: Column) -> Column:
     """True when the body is one JSON object; bare NaN is accepted as a number."""
     stripped = F.btrim(body, F.lit(" \t\n\r"))
-    as_map = F.from_json(body, "map<string,string>", _LENIENT)
-    return F.coalesce(as_map.isNotNull() & stripped.startswith("{") & stripped.endswith("}"), F.lit(False))
+    # With anything else around the object, the hash after it is not the second of two elements.
+    pair = F.from_json(J.followed_by_hash(body), "array<string>", _LENIENT)
+    alone = (F.size(pair) == 2) & (F.get(pair, F.lit(1)) == J.body_hash(body))
+    return F.coalesce(alone & stripped.startswith("{") & stripped.endswith("}"), F.lit(False))
 
 
 def body_city_id(body: Column) -> Column:

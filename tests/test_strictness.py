@@ -26,6 +26,9 @@ from tests.conftest import data_dir
         ('{"a": 1} rest }', "malformed"),
         ('{"a": 1}, {"b": 2}', "malformed"),
         ('{"a": 1},"end"', "malformed"),
+        ('{"a": 1},"end"] x', "malformed"),
+        ('{"a": 1}} x}', "malformed"),
+        ('{"a": 1, "a": {"b": 2, "b": 3}}', "valid"),
         ("[1]", "malformed"),
         ('{"a": NaN}', "malformed"),
         (" ", "empty"),
@@ -78,3 +81,23 @@ def test_empty_landing_table_streams_nothing(spark, scratch):
     before = wh.counts()
     write_feed(raw, scratch + "/feed", 2, lambda: incremental.run_until_caught_up(spark, read_feed(spark, scratch + "/feed"), wh, scratch + "/ck"))
     assert wh.counts() == before
+
+
+@pytest.mark.parametrize(
+    ("body", "usable"),
+    [
+        ('{"id": 1}', True), (' {"id": NaN}\n', True), ("{}", True), ('{"id": 1, "id": 2}', True), ('{"a": {"b": [1, "x"]}, "c": "}"}', True),
+        ('{"id": 1} {"id": 2}', False), ('{"id": 1}}', False), ('{"id": 1} x}', False), ('{"id": 1}, {"id": 2}', False), ("[{}]", False), ('{"id": 1', False),
+        ("", False), (None, False), ("<html>{}</html>", False),
+    ],
+)
+def test_only_one_object_is_wrapped(spark, body, usable):
+    assert spark.createDataFrame([(body,)], "body string").select(extract.body_is_object(F.col("body"))).first()[0] is usable
+
+
+def test_times_without_a_date_reject_a_row_but_stop_nothing(spark):
+    times = [1_760_000_000, 1_760_000_000_000, 1_760_000_000_000_000_000, 2**63 - 1, -(2**63), 253_402_300_799]
+    bodies = [json.dumps({"metadata": {"fetched_ts": t}, "data": {"id": k, "dt": t, "timezone": 3600}}) for k, t in enumerate(times)]
+    landed = spark.createDataFrame([(f"raw/2025/10/06/07/{k}.json", b) for k, b in enumerate(bodies)], "object_key string, body string")
+    got = {r.city_id: (str(r.date), r.time) for r in TR.normalize(landed).select("city_id", "date", "time").collect()}
+    assert got == {0: ("2025-10-09", "09:53:20"), **{k: ("None", None) for k in range(1, 6)}}
