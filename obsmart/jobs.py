@@ -23,7 +23,7 @@ from obsmart.functions import text as TX
 from obsmart.operators.dedup import keep_first
 from obsmart.operators.keys import assign_dense_ids, max_id
 from obsmart.operators.quality import null_counts
-from obsmart.plans import audit, extract, geocode, reports
+from obsmart.plans import archive, audit, extract, geocode, inventory, reports, series
 from obsmart.plans import monitoring as M
 from obsmart.plans import star as S
 from obsmart.plans import transform as TR
@@ -93,6 +93,11 @@ def observation_coverage(spark: SparkSession, root: str) -> DataFrame:
     return reports.observation_coverage(Star.stored(spark, root))
 
 
+def hourly_city_series(spark: SparkSession, root: str) -> DataFrame:
+    """Weather of every city at every whole hour of its history, interpolated where it is missing."""
+    return series.hourly_city_series(Star.stored(spark, root))
+
+
 # Checks of the stored warehouse.
 
 
@@ -161,6 +166,18 @@ def transform_backfill(spark: SparkSession, root: str) -> DataFrame:
     return TR.transform_backfill(_landing(spark, root))
 
 
+def archive_landing_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Pack the landed objects into few files per UTC day and read the archive back."""
+    path = new_work_dir(spark, "archive")
+    archive.archive_new_objects(read_table(spark, root, "raw_landing"), path)
+    return archive.read_archive(spark, path)
+
+
+def payload_field_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every field the landed files have held, with its JSON types and since when."""
+    return inventory.field_inventory(_landing(spark, root))
+
+
 # Extraction from the recorded API calls.
 
 
