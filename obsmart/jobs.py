@@ -23,7 +23,7 @@ from obsmart.functions import text as TX
 from obsmart.operators.dedup import keep_first
 from obsmart.operators.keys import assign_dense_ids, max_id
 from obsmart.operators.quality import null_counts
-from obsmart.plans import archive, audit, extract, geocode, inventory, reports, series
+from obsmart.plans import archive, audit, city_extract, extract, forecast, geocode, inventory, reports, revisions, series
 from obsmart.plans import monitoring as M
 from obsmart.plans import star as S
 from obsmart.plans import transform as TR
@@ -98,6 +98,11 @@ def hourly_city_series(spark: SparkSession, root: str) -> DataFrame:
     return series.hourly_city_series(Star.stored(spark, root))
 
 
+def next_day_temperature_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Temperatures forecast a day ahead for the last five dates, beside repeating the day before."""
+    return forecast.next_day_temperature(Star.stored(spark, root))
+
+
 # Checks of the stored warehouse.
 
 
@@ -239,6 +244,21 @@ def raw_json_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return extract.read_landed(spark, raw_root)
 
 
+def extract_configured_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Locate every configured city, land its weather once, and tell what became of each.
+
+    The recorded call log answers here; with ``transport.ask_weather`` in its place the
+    same extract asks the live service.
+    """
+    located = geocode.geocode_cities(read_table(spark, root, "fetch_settings"), read_table(spark, root, "geocode_log"))
+    return city_extract.extract_cities(located, city_extract.recorded_answers(_calls(spark, root)), new_work_dir(spark, "raw") + "/raw")
+
+
+def retry_failed_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """What up to three retries brought for every failed weather call; recovered answers are landed."""
+    return city_extract.retried_calls(_calls(spark, root), new_work_dir(spark, "raw") + "/raw")
+
+
 def split_city_list(spark: SparkSession, root: str) -> DataFrame:
     return geocode.split_city_list(read_table(spark, root, "fetch_settings"))
 
@@ -459,6 +479,25 @@ def hourly_weather_etl(spark: SparkSession, root: str) -> DataFrame:
     return resolved_facts(wh.star())
 
 
+def load_processed_hours(spark: SparkSession, root: str, hour: str | None = None) -> DataFrame:
+    """Load stored processed hours, or a single one, without looking at the raw files again."""
+    area = new_work_dir(spark, "processed")
+    TR.write_processed(_staged(spark, root), area)
+    wh = _seeded(spark, root, "processed-load")
+    rows = TR.read_processed(spark, area)
+    catch_up(wh, rows if hour is None else rows.where(F.col("request_hour") == hour))
+    return resolved_facts(wh.star())
+
+
+def load_audit_trail(spark: SparkSession, root: str) -> DataFrame:
+    """What every hour's load added to staging, to each dimension and to the facts."""
+    raw = _landing(spark, root)
+    wh = _seeded(spark, root, "audited")
+    hours = raw.select(L.key_hour(F.col("object_key")).alias("request_hour")).where("request_hour IS NOT NULL").distinct()
+    catch_up(wh, TR.transform_backfill(raw).checkpoint(), materialize=False, audited_hours=hours)
+    return wh.read("load_audit").drop("load_id")
+
+
 def load_with_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Like the hourly load, but only violating rows are set aside, in a quarantine table."""
     wh = _seeded(spark, root, "quarantine")
@@ -492,6 +531,11 @@ def repeat_observation_rate(spark: SparkSession, root: str) -> DataFrame:
     return M.repeat_observation_rate(_landing(spark, root))
 
 
+def revised_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Measures whose value changed between fetches of one observation."""
+    return revisions.revised_observations(_landing(spark, root))
+
+
 def cross_hour_repeats(spark: SparkSession, root: str) -> DataFrame:
     return M.cross_hour_repeats(_staged(spark, root))
 

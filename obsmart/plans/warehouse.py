@@ -13,6 +13,7 @@ DataFrame that produced new rows must not be reused after they are appended.
 from __future__ import annotations
 
 import logging
+import uuid
 from functools import reduce
 from collections.abc import Callable
 
@@ -41,6 +42,8 @@ EXTRA_DDL = {
     "quarantine": "request_hour STRING, violations ARRAY<STRING>, "
     + ", ".join(f"`{n}` {t}" for n, t in PROCESSED_COLUMNS if n != "request_hour"),
     "rejected_hours": "request_hour STRING, rows BIGINT, violations ARRAY<STRING>",
+    "load_audit": "load_id STRING, request_hour STRING, outcome STRING, staged_rows BIGINT, new_locations BIGINT, new_metadata BIGINT, "
+    "new_dates BIGINT, new_times BIGINT, new_conditions BIGINT, new_facts BIGINT",
     "load_log": "stream STRING, batch_id BIGINT, step STRING",
 }
 
@@ -170,8 +173,8 @@ def add_dimension(
     id_group: str | None,
     base: int | None = None,
     batch_rows: int | None = None,
-) -> None:
-    """Append the rows ``dimension`` lacks; ids follow ``id_group`` (if any), then the natural key."""
+) -> DataFrame:
+    """Append the rows ``dimension`` lacks; ids follow ``id_group`` (if any), then the natural key. Returns them."""
     table, key, _ = DIMENSIONS[dimension]
     current = wh.read(table)
     base = max_id(current) if base is None else base
@@ -181,7 +184,9 @@ def add_dimension(
     adds = S.dimension_additions(rows, current, dimension, order)
     id_order = ([id_group] if id_group else []) + [key]
     keep = S.DIMENSION_COLUMNS[dimension][1] + ([id_group] if id_group else [])
-    wh.append(table, assign_dense_ids(adds.select(*keep), id_order, base))
+    added = assign_dense_ids(adds.select(*keep), id_order, base)
+    wh.append(table, added)
+    return added
 
 
 def add_facts(
@@ -191,8 +196,8 @@ def add_facts(
     id_group: str | None,
     base: int | None = None,
     batch_rows: int | None = None,
-) -> None:
-    """Append one fact per (city_id, date, time) of ``rows`` not yet stored."""
+) -> DataFrame:
+    """Append one fact per (city_id, date, time) of ``rows`` not yet stored. Returns them."""
     star = wh.star()
     base = max_id(star.fact) if base is None else base
     firsts = S.first_facts(rows, order)
@@ -221,7 +226,9 @@ def add_facts(
         *[F.col(src).alias(dst) for src, dst in FACT_MEASURES],
     )
     id_order = ([id_group] if id_group else []) + ["date", "time", "city_id"]
-    wh.append("fact_weather", assign_dense_ids(facts, id_order, base))
+    added = assign_dense_ids(facts, id_order, base)
+    wh.append("fact_weather", added)
+    return added
 
 
 DIMENSION_LOAD_ORDER = ["date", "time", "condition", "metadata", "location"]
@@ -229,9 +236,11 @@ DIMENSION_LOAD_ORDER = ["date", "time", "condition", "metadata", "location"]
 
 def load_steps(
     wh: Warehouse, rows: DataFrame, order: list[str], id_group: str | None = None
-) -> list[tuple[str, Callable[[], None]]]:
+) -> list[tuple[str, Callable[[], DataFrame | None]]]:
     """The steps of loading validated rows, in order: staging, five dimensions, facts.
 
+    A step returns the rows it added to a dimension or to the facts.
+
     The greatest ids of all tables are read once, in one job, when the first
     step runs; each table is appended only by its own step, so they stay
     valid for the whole load.
@@ -245,7 +254,7 @@ def load_steps(
             bases["_rows"] = rows.count()
         return bases[table]
 
-    steps: list[tuple[str, Callable[[], None]]] = [
+    steps: list[tuple[str, Callable[[], DataFrame | None]]] = [
         ("staging_weather", lambda: append_staging(wh, rows, base("staging_weather")))
     ]
     for dim in DIMENSION_LOAD_ORDER:
@@ -291,7 +300,30 @@ def load_batch(wh: Warehouse, batch: DataFrame, order: list[str] | None = None)
     return True
 
 
-def catch_up(wh: Warehouse, staged: DataFrame, per_row: bool = False, materialize: bool = True) -> None:
+AUDIT_COUNTS = {
+    "dim_location": "new_locations",
+    "ingest_metadata": "new_metadata",
+    "dim_date": "new_dates",
+    "dim_time": "new_times",
+    "dim_weather_condition": "new_conditions",
+    "fact_weather": "new_facts",
+}
+
+
+def record_loads(wh: Warehouse, hours: DataFrame, per_hour: DataFrame, added: dict[str, DataFrame]) -> None:
+    """Append one row for each of ``hours`` to ``load_audit``: what loading that hour added to every table."""
+    parts = [rows.groupBy("request_hour").agg(F.count("*").alias("rows")).withColumn("name", F.lit(AUDIT_COUNTS[t])) for t, rows in added.items()]
+    counts = reduce(DataFrame.unionByName, parts).groupBy("request_hour").pivot("name", list(AUDIT_COUNTS.values())).agg(F.sum("rows"))
+    trail = hours.join(per_hour, "request_hour", "left").join(counts, "request_hour", "left")
+    outcome = F.when(F.col("rows").isNull(), "empty").when(F.col("accepted"), "loaded").otherwise("rejected")
+    staged = F.when(F.col("accepted"), F.col("rows"))
+    numbers = [F.coalesce(c, F.lit(0)).cast("bigint").alias(n) for c, n in [(staged, "staged_rows"), *((F.col(n), n) for n in AUDIT_COUNTS.values())]]
+    wh.append("load_audit", trail.select(F.lit(uuid.uuid4().hex).alias("load_id"), "request_hour", outcome.alias("outcome"), *numbers))
+
+
+def catch_up(
+    wh: Warehouse, staged: DataFrame, per_row: bool = False, materialize: bool = True, audited_hours: DataFrame | None = None
+) -> None:
     """Load many hours at once with the outcome of loading them one by one in order.
 
     A (city_id, date, time) without a stored fact gets the row of the earliest
@@ -301,8 +333,11 @@ def catch_up(wh: Warehouse, staged: DataFrame, per_row: bool = False, materializ
     instead of their whole hour (in ``rejected_hours``). Pass
     ``materialize=False`` when ``staged`` is already checkpointed or a scan of
     written rows; otherwise the accepted rows are checkpointed once so the
-    load steps do not recompute them.
+    load steps do not recompute them. With ``audited_hours`` (request_hour), the loads
+    of whole hours are recorded in ``load_audit``, hours without rows included.
     """
+    if per_row and audited_hours is not None:
+        raise ValueError("only loads of whole hours are recorded")
     if per_row:
         flagged = staged.withColumn("violations", violation_list()).checkpoint()
         wh.append("quarantine", flagged.where(F.size("violations") > 0))
@@ -316,5 +351,6 @@ def catch_up(wh: Warehouse, staged: DataFrame, per_row: bool = False, materializ
     if materialize:
         accepted = accepted.checkpoint()
     order = S.staged_order(["request_hour", "fetch_id"], accepted.columns)
-    for _, step in load_steps(wh, accepted, order, id_group="request_hour"):
-        step()
+    added = {table: step() for table, step in load_steps(wh, accepted, order, id_group="request_hour")}
+    if audited_hours is not None:
+        record_loads(wh, audited_hours, per_hour, {t: rows for t, rows in added.items() if t in AUDIT_COUNTS})

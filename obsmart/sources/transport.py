@@ -10,22 +10,26 @@ stored in a column.
 from __future__ import annotations
 
 import datetime
+import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from obsmart.functions import text
 
+#: Seconds to wait before each retry: five minutes, then longer, at most half an hour.
+RETRY_WAITS = (300, 900, 1800)
+
 Transport = Callable[[str], tuple[int | None, str | None, str | None]]
 
 
 class HttpTransport:
-    """GET with a timeout; returns (status, body, error). One attempt, no retries."""
+    """GET with a timeout; returns (status, body, error). Retries are up to the caller."""
 
     def __init__(self, api_key: str, timeout: float = 30.0):
         self.api_key = api_key
@@ -73,3 +77,30 @@ def fetch_observations(locations: DataFrame, transport: Transport, concurrency:
     """One weather call per located city: request time, status, transport error and body."""
     url = text.weather_url(F.col("lat"), F.col("lon"))
     return _call(locations.where(F.col("found")).select("city", "country_code", "lat", "lon", url.alias("url")), transport, concurrency)
+
+
+def passing_fault() -> Column:
+    """Whether an outcome may be better next time: no answer, too many requests, or a fault of the server."""
+    status = F.col("status_code")
+    return status.isNull() | (status == 429) | (status >= 500)
+
+
+def ask_weather(
+    places: DataFrame, transport: Transport, concurrency: int = 8, waits: Sequence[float] = RETRY_WAITS, sleep: Callable[[float], None] = time.sleep
+) -> DataFrame:
+    """One weather call per place (lat, lon), in the layout of the recorded call log.
+
+    Calls that met a passing fault are repeated together after each of ``waits``, so no
+    task holds its cores while it waits. The last outcome of every place is returned.
+    """
+    started = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+    asked = places.select(F.monotonically_increasing_id().alias("request_id"), "lat", "lon", text.weather_url(F.col("lat"), F.col("lon")).alias("url")).checkpoint()
+    outcomes = _call(asked, transport, concurrency)
+    for wait in waits:
+        failed = outcomes.where(passing_fault())
+        if failed.isEmpty():
+            break
+        sleep(wait)
+        again = _call(asked.join(failed, "request_id", "left_semi"), transport, concurrency)
+        outcomes = outcomes.where(~passing_fault()).unionByName(again).checkpoint()
+    return outcomes.withColumn("run_ts", F.lit(started).cast("timestamp_ntz"))
