@@ -584,9 +584,12 @@ def _run_stream_load(spark: SparkSession, root: str, label: str):
 
 
 def _monitor(spark: SparkSession, root: str, start, out: str) -> None:
-    """Run a monitor over the landing table as it arrives slice by slice."""
+    """Run a monitor over the landing table as it arrives slice by slice, restarted for each slice and the end."""
     feed_dir, checkpoint = new_work_dir(spark, "feed"), new_work_dir(spark, "monitor-checkpoint")
-    write_feed(_landing(spark, root), feed_dir, 4, lambda: start(read_feed(spark, feed_dir), out, checkpoint).awaitTermination())
+    run = lambda: start(read_feed(spark, feed_dir), out, checkpoint).awaitTermination()
+    write_feed(_landing(spark, root), feed_dir, 4, run)
+    monitors.close_feed(spark, feed_dir)
+    run()
 
 
 def stream_incremental_load(spark: SparkSession, root: str) -> DataFrame:
@@ -628,17 +631,17 @@ def stream_late_data(spark: SparkSession, root: str, max_age_seconds: int = 8640
 
 
 def stream_arrival_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Files per hour of arrival, valid and rejected, counted by a streaming aggregate."""
+    """Files per hour of arrival, valid and rejected; the stream writes each hour once, when it is complete."""
     out = new_work_dir(spark, "arrivals")
     _monitor(spark, root, monitors.start_arrival_counts, out)
-    return monitors.latest_versions(spark, out, ["window_start"], monitors.ARRIVALS_DDL)
+    return monitors.read_arrival_counts(spark, out)
 
 
 def stream_current_weather(spark: SparkSession, root: str) -> DataFrame:
-    """The current observation per city, maintained from the stream by upserts."""
+    """The current observation per city, merged into a keyed table by the stream."""
     out = new_work_dir(spark, "current")
     _monitor(spark, root, monitors.start_current_weather, out)
-    return monitors.latest_versions(spark, out, ["city_id"], monitors.CURRENT_DDL)
+    return monitors.read_current_weather(spark, out)
 
 
 # Relational round trip and live fetching.

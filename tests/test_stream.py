@@ -8,7 +8,8 @@ from obsmart.plans import star as S
 from obsmart.plans import transform as TR
 from obsmart.plans.star_model import Star
 from obsmart.plans.warehouse import Warehouse, resolved_facts
-from obsmart.streaming import incremental
+from obsmart.sources import landing as L
+from obsmart.streaming import incremental, monitors
 from obsmart.streaming.feed import read_feed, write_feed
 from tests.conftest import data_dir
 
@@ -42,43 +43,46 @@ def test_replayed_micro_batch_adds_nothing(spark, scratch):
     assert wh.read("quarantine").count() == once.read("quarantine").count()
 
 
-def test_stream_monitors_equal_batch_statements(spark, scratch):
-    from pyspark.sql import functions as F
+def test_each_hour_of_arrival_is_written_once_when_complete(spark, scratch):
+    raw = read_table(spark, data_dir("sf0.001"), "raw_landing")
+    parsed = L.parse_objects(raw).groupBy(F.date_trunc("hour", F.col("landed_ts")).alias("h"))
+    want = {tuple(r) for r in parsed.agg(F.count("*"), F.count_if(F.col("state") == "valid"), F.count_if(F.col("state") != "valid")).collect()}
+    run = lambda: monitors.start_arrival_counts(read_feed(spark, scratch + "/feed"), scratch + "/out", scratch + "/ck").awaitTermination()
+    written = []
 
-    from obsmart.sources import landing as L
-    from obsmart.streaming import monitors
+    def arrive():
+        run()  # a new query each time: the stream restarts from its checkpoint
+        rows = [tuple(r) for r in monitors.read_arrival_counts(spark, scratch + "/out").collect()]
+        assert len(rows) == len(set(rows)) and set(rows) <= want and set(written) <= set(rows)
+        written[:] = rows
+
+    write_feed(raw, scratch + "/feed", 3, arrive)
+    assert 0 < len(written) < len(want)
+    monitors.close_feed(spark, scratch + "/feed")
+    arrive()
+    assert set(written) == want
 
-    root = data_dir("sf0.001")
-    raw = read_table(spark, root, "raw_landing")
-    write_feed(raw, scratch + "/feed", 3)
-    q = monitors.start_arrival_counts(read_feed(spark, scratch + "/feed"), scratch + "/arr", scratch + "/ck1")
-    q.awaitTermination()
-    got = sorted(tuple(r) for r in monitors.latest_versions(spark, scratch + "/arr", ["window_start"], monitors.ARRIVALS_DDL).collect())
-    parsed = L.parse_objects(raw).withColumn("window_start", F.date_trunc("hour", F.col("landed_ts")))
-    want = sorted(
-        tuple(r)
-        for r in parsed.groupBy("window_start").agg(
-            F.count(F.lit(1)).alias("files"),
-            F.count_if(F.col("state") == "valid").alias("valid"),
-            F.count_if(F.col("state") != "valid").alias("rejected"),
-        ).collect()
-    )
-    assert got == want
 
-    q = monitors.start_current_weather(read_feed(spark, scratch + "/feed"), scratch + "/cur", scratch + "/ck2")
-    q.awaitTermination()
-    got = sorted(tuple(r) for r in monitors.latest_versions(spark, scratch + "/cur", ["city_id"], monitors.CURRENT_DDL).collect())
-    obs = TR.normalize(raw, extra=("dt", "landed_ts")).where("city_id IS NOT NULL AND dt IS NOT NULL AND temperature_c IS NOT NULL").collect()
+def test_current_weather_stays_one_row_per_city(spark, scratch):
+    raw = read_table(spark, data_dir("sf0.001"), "raw_landing")
     best = {}
-    for o in obs:
+    for o in TR.normalize(raw, extra=("dt", "landed_ts")).where("city_id IS NOT NULL AND dt IS NOT NULL AND temperature_c IS NOT NULL").collect():
         rank = (-o["dt"], o["landed_ts"], o["object_key"])
         if o["city_id"] not in best or rank < best[o["city_id"]][0]:
-            best[o["city_id"]] = (rank, o)
-    want = sorted(
-        (o["city_id"], o["city_name"], o["dt"], o["date"], o["time"], o["temperature_c"], o["condition_id"], o["fetch_id"])
-        for _, o in best.values()
-    )
-    assert got == want
+            best[o["city_id"]] = (rank, tuple(o[c] for c in monitors.CURRENT_COLUMNS))
+    out, parts = scratch + "/out", []
+    run = lambda: monitors.start_current_weather(read_feed(spark, scratch + "/feed"), out, scratch + "/ck").awaitTermination()
+
+    def arrive():
+        run()
+        parts.append(spark.read.option("recursiveFileLookup", True).parquet(out).count())
+
+    write_feed(raw, scratch + "/feed", 5, arrive)
+    assert {tuple(r) for r in monitors.read_current_weather(spark, out).collect()} == {row for _, row in best.values()}
+    assert max(parts) <= 2 * len(best)
+    # A repeated micro-batch finds the copy before it and writes the same table again.
+    monitors.merge_current_weather(spark.read.parquet(scratch + "/feed").where(F.col("landed_ts") > raw.agg(F.max("landed_ts")).first()[0]), 5, out)
+    assert monitors.read_current_weather(spark, out).count() == len(best)
 
 
 def test_restart_mid_stream_equals_uninterrupted(spark, scratch):
