@@ -98,18 +98,18 @@ def _plan_source(lengths: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"place": lengths["place"], "size": lengths["size"], "full": full, "extra": extra})
 
 
-def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", weights: Sequence[float] = WEIGHTS) -> DataFrame:
+def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", weights: Sequence[float] = WEIGHTS, order: str | None = None) -> DataFrame:
     """How often the mix takes each document.
 
     Returns ``key``, ``source``, ``size`` (words), ``source_size``, ``target``
     (words wanted from the source), ``times`` (0 to 3) and ``taken`` (words taken),
     a row for each row of ``docs``; other columns are ignored. ``weights`` go to the
     sources in code-point order, null last, and start over when they run out. The
-    choice depends on a seeded hash of the key, so reruns agree. Texts without words
+    choice depends on a seeded hash of ``order`` (by default the key), so reruns agree. Texts without words
     are never taken; rows with equal keys, sizes and sources are interchangeable.
     """
-    order = F.xxhash64(F.lit(SEED), F.col(key))
-    rows = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), order.alias("order"))
+    seeded = F.xxhash64(F.lit(SEED), F.col(order or key))
+    rows = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), seeded.alias("order"))
     # Sizes cost a pass over all texts; what follows only needs these narrow rows.
     rows = rows.withColumn("bucket", F.pmod("order", F.lit(BUCKETS))).checkpoint()
     found = rows.groupBy("source").agg(F.sum("size").alias("size")).orderBy(F.asc_nulls_last("source")).collect()
