@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +18,18 @@ from obsmart.llm import bpe, mixing, pii, quality, simhash
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Each document as a struct, with a number that stays the same as long as its files do."""
-    return docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"), "doc_id", "text", "source")
+    """Each document as a struct, with the file and the place it stands at, however that file is split among tasks.
+
+    Documents that do not come straight from files are stored first, which fixes their places.
+    """
+    at = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    columns = [F.struct(*docs.columns).alias("doc"), "doc_id", "text", "source"]
+    try:
+        return docs.select(at.alias("row"), *columns)
+    except AnalysisException as missing:
+        if missing.getCondition() != "UNRESOLVED_COLUMN.WITH_SUGGESTION":
+            raise
+        return docs.checkpoint().select(F.monotonically_increasing_id().alias("row"), *columns)
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,21 +47,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in texts by marks; ``n_chars`` follows."""
+    """Replace personal data in texts by marks; ``n_chars`` follows. Null texts stay, and repeated rows are treated alike."""
     found = pii.redact(docs)
     doc = F.col("doc").withField("text", F.col("redacted")).withField("n_chars", F.length("redacted").cast("long"))
     return found.select(F.when(F.col("redacted") == F.col("doc.text"), F.col("doc")).otherwise(doc).alias("doc")).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the mix asks for; documents that it leaves out go."""
+    """Take each document as often as the mix asks for; documents that it leaves out, and those without words, go."""
     rows = _numbered(docs)
-    times = mixing.mix_sources(rows, key="row").where("times > 0").select("row", "times")
+    times = mixing.mix_sources(rows, key="row", order="doc_id").where("times > 0").select("row", "times")
     return rows.join(times, "row").select("doc", F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))).select("doc.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each text, and whether decoding them gives the text back."""
+    """Token ids of each text, and whether decoding them gives the text back; a null text has none."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     coded = docs.select("doc_id", "source", "text", bpe.encode_and_decode(F.col("text"), path).alias("coded"))
     coded = coded.select("doc_id", "source", "text", "coded.*")
