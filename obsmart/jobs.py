@@ -21,7 +21,6 @@ from obsmart.functions import clock
 from obsmart.functions import jsonvalues as J
 from obsmart.functions import text as TX
 from obsmart.operators.dedup import keep_first
-from obsmart.operators.keys import assign_dense_ids, max_id
 from obsmart.operators.quality import null_counts
 from obsmart.plans import archive, audit, city_extract, extract, forecast, geocode, inventory, reports, revisions, series
 from obsmart.plans import monitoring as M
@@ -35,6 +34,7 @@ from obsmart.plans.warehouse import (
     hour_violations,
     load_batch,
     load_steps,
+    number_additions,
     resolved_facts,
 )
 from obsmart.schemas import REQUIRED_COLUMNS, WAREHOUSE_DDL
@@ -336,16 +336,14 @@ def dim_insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
 
 def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Ids for the new dimension rows: above the stored maximum, dense, by natural key."""
-
-
     staged = _clean_staged(spark, root).checkpoint()
     stored = _stored_dimensions(spark, root)
-    parts = []
-    for dim in S.DIMENSION_COLUMNS:
-        key = S.DIMENSION_COLUMNS[dim][0]
-        adds = S.dimension_additions(staged, stored[dim], dim, S.staged_order())
-        ided = assign_dense_ids(adds.select(key), [key], max_id(stored[dim]))
-        parts.append(ided.select(F.lit(dim).alias("dimension"), S.natural_key_text(dim).alias("natural_key"), "id"))
+    # One row for each dimension.
+    tops = reduce(DataFrame.unionByName, [rows.select(F.lit(dim).alias("dim"), "id") for dim, rows in stored.items()])
+    bases = {r["dim"]: r["top"] for r in tops.groupBy("dim").agg(F.max("id").alias("top")).collect()}
+    additions = {dim: S.dimension_additions(staged, stored[dim], dim, S.staged_order()) for dim in S.DIMENSION_COLUMNS}
+    numbered = number_additions(additions, {dim: bases.get(dim) or 0 for dim in additions})
+    parts = [rows.select(F.lit(dim).alias("dimension"), S.natural_key_text(dim).alias("natural_key"), "id") for dim, rows in numbered.items()]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -17,7 +17,7 @@ import uuid
 from functools import reduce
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -165,28 +165,43 @@ def append_staging(wh: Warehouse, rows: DataFrame, base: int | None = None) -> N
     wh.append("staging_weather", assign_dense_ids(rows.select(*PROCESSED_NAMES), order, base))
 
 
-def add_dimension(
-    wh: Warehouse,
-    rows: DataFrame,
-    dimension: str,
-    order: list[str],
-    id_group: str | None,
-    base: int | None = None,
-    batch_rows: int | None = None,
-) -> DataFrame:
-    """Append the rows ``dimension`` lacks; ids follow ``id_group`` (if any), then the natural key. Returns them."""
+def _order_key(key: str) -> list[Column]:
+    """A natural key as a number and a text, one of them NULL, that sort like the key."""
+    if key in ("date", "condition_id", "city_id"):
+        number = F.unix_date(key) if key == "date" else F.col(key)
+        return [number.cast("bigint").alias("number"), F.lit(None).cast("string").alias("text")]
+    return [F.lit(None).cast("bigint").alias("number"), F.col(key).alias("text")]
+
+
+def number_additions(additions: dict[str, DataFrame], bases: dict[str, int], id_group: str | None = None) -> dict[str, DataFrame]:
+    """New dimension rows with their ids: above each dimension's ``bases``, by ``id_group`` (if any), then the natural key.
+
+    The rows of all dimensions are sorted and numbered in one pass; each dimension's ids
+    then start over after its own base.
+    """
+    group = [id_group] if id_group else []
+    parts = []
+    for dim, rows in additions.items():
+        key, columns = S.DIMENSION_COLUMNS[dim]
+        parts.append(rows.select(F.lit(dim).alias("dimension"), *group, *_order_key(key), F.struct(*columns).alias(dim)))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    numbered = assign_dense_ids(rows, ["dimension", *group, "number", "text"], 0)
+    # One row for each dimension.
+    before = {r["dimension"]: r["least"] - 1 for r in numbered.groupBy("dimension").agg(F.min("id").alias("least")).collect()}
+    return {
+        dim: numbered.where(F.col("dimension") == dim).select(*group, f"{dim}.*", (F.col("id") - before.get(dim, 0) + bases[dim]).alias("id"))
+        for dim in additions
+    }
+
+
+def dimension_additions(wh: Warehouse, rows: DataFrame, dimension: str, order: list[str], batch_rows: int | None = None) -> DataFrame:
+    """The rows ``dimension`` lacks, with the columns of ``rows`` beside them."""
     table, key, _ = DIMENSIONS[dimension]
     current = wh.read(table)
-    base = max_id(current) if base is None else base
     if dimension in ("metadata", "location"):
         # These grow with the data: compare against the stored rows of the batch's keys only.
         current = restrict_to_keys(current, rows, key, at_most=batch_rows)
-    adds = S.dimension_additions(rows, current, dimension, order)
-    id_order = ([id_group] if id_group else []) + [key]
-    keep = S.DIMENSION_COLUMNS[dimension][1] + ([id_group] if id_group else [])
-    added = assign_dense_ids(adds.select(*keep), id_order, base)
-    wh.append(table, added)
-    return added
+    return S.dimension_additions(rows, current, dimension, order)
 
 
 def add_facts(
@@ -257,11 +272,18 @@ def load_steps(
     steps: list[tuple[str, Callable[[], DataFrame | None]]] = [
         ("staging_weather", lambda: append_staging(wh, rows, base("staging_weather")))
     ]
+    numbered: dict[str, DataFrame] = {}
+
+    def add_dimension(dimension: str) -> DataFrame:
+        if not numbered:
+            ids = {d: base(DIMENSIONS[d][0]) for d in DIMENSION_LOAD_ORDER}
+            additions = {d: dimension_additions(wh, rows, d, order, bases["_rows"]) for d in DIMENSION_LOAD_ORDER}
+            numbered.update(number_additions(additions, ids, id_group))
+        wh.append(DIMENSIONS[dimension][0], numbered[dimension])
+        return numbered[dimension]
+
     for dim in DIMENSION_LOAD_ORDER:
-        table = DIMENSIONS[dim][0]
-        steps.append(
-            (table, lambda d=dim, t=table: add_dimension(wh, rows, d, order, id_group, base(t), bases["_rows"]))
-        )
+        steps.append((DIMENSIONS[dim][0], lambda d=dim: add_dimension(d)))
     steps.append(("fact_weather", lambda: add_facts(wh, rows, order, id_group, base("fact_weather"), bases["_rows"])))
     return steps
 
