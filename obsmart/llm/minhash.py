@@ -20,12 +20,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from obsmart.config import read_table
 from obsmart.llm.components import components
-from obsmart.llm.textblocks import blocks, mix
+from obsmart.llm.textblocks import GOLDEN, blocks, mix
 
 PERMUTATIONS = 128
 SHINGLE_WORDS = 5
-#: Rows of a band: two texts of similarity 0.8 share one of 32 bands of 4 values almost surely (all but 5e-8).
-BAND_VALUES = 4
+#: Two texts of similarity 0.8 share one of 18 bands of 7 values with a probability of 98.5 %, two of 0.9 almost surely;
+#: texts of similarity 0.4 hardly ever do (3 %), so bands hold little but near copies.
+BAND_VALUES = 7
+BANDS = PERMUTATIONS // BAND_VALUES
+#: So many times the texts of a band are compared with one of them before those of different classes all meet.
+ROUNDS = 4
 NEAR = 0.8
 #: Bits of the filter that keeps sets of texts without a partner from being moved.
 FILTER_BITS = 1 << 23
@@ -85,17 +89,20 @@ def _banded(text: Column) -> Column:
 
     def run(texts: pa.Array) -> pa.Array:
         nodes = pa.array([set_id(s) for s in shingle_sets(texts)], pa.int64())
-        bands = np.ascontiguousarray(signatures(texts)).view(np.int64)
+        found = signatures(texts).astype(np.uint64)
+        bands = np.zeros((len(found), BANDS), np.uint64)
+        for k in range(BAND_VALUES):
+            bands = mix(bands * GOLDEN + found[:, k : BANDS * BAND_VALUES : BAND_VALUES])
+        bands = bands.view(np.int64)
         ends = pa.array(np.arange(len(bands) + 1) * bands.shape[1], pa.int32())
         return pa.StructArray.from_arrays([nodes, pa.ListArray.from_arrays(ends, pa.array(bands.ravel()))], ["node", "bands"])
 
     return F.arrow_udf(run, "node long, bands array<long>").asNondeterministic()(text)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``pairs`` (left, right) of nodes whose sets have a Jaccard similarity of ``NEAR`` or more."""
-    pairs = pairs.distinct().checkpoint()
-    places = pairs.select(F.explode(F.array("left", "right")).alias("node")).select(F.pmod("node", F.lit(FILTER_BITS)).alias("place"))
+def _stored_sets(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node`` and ``items``, the set of shingles, for the given nodes and a few others."""
+    places = nodes.select(F.pmod("node", F.lit(FILTER_BITS)).alias("place"))
     bits = places.groupBy(F.expr("place div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, CAST(place % 64 AS INT)))").alias("bits"))
     wanted = np.zeros(FILTER_BITS // 64, np.int64)
     for word, found in bits.collect():  # at most FILTER_BITS / 64 rows
@@ -110,38 +117,54 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["node", "items"])
 
     described = texts.select(F.arrow_udf(run, "node long, items array<long>").asNondeterministic()("text").alias("s")).select("s.*")
-    sets = described.where("items IS NOT NULL").groupBy("node").agg(F.first("items").alias("items")).checkpoint()
-    both = pairs.join(sets.select(F.col("node").alias("left"), F.col("items").alias("a")), "left").join(sets.select(F.col("node").alias("right"), F.col("items").alias("b")), "right")
+    return described.where("items IS NOT NULL").groupBy("node").agg(F.first("items").alias("items")).checkpoint()
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (left, right) of nodes whose sets have a Jaccard similarity of ``NEAR`` or more."""
+    # Sizes alone rule out many pairs before any set is moved.
+    sizes = sets.select("node", F.size("items").alias("size"))
+    sized = pairs.distinct().join(sizes.toDF("left", "p"), "left").join(sizes.toDF("right", "q"), "right").where(F.least("p", "q") >= NEAR * F.greatest("p", "q"))
+    both = sized.select("left", "right").join(sets.toDF("left", "a"), "left").join(sets.toDF("right", "b"), "right")
     common = F.size(F.array_intersect("a", "b"))
-    return both.where(common >= NEAR * (F.size("a") + F.size("b") - common)).select("left", "right")
+    return both.where(common >= NEAR * (F.size("a") + F.size("b") - common)).select("left", "right").checkpoint()
 
 
 def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Columns ``node`` and ``class_id`` for each set of shingles that several rows of ``docs`` have or are near to.
 
-    ``class_id`` is the smallest key reachable over near copies. Every text of a band is
-    first compared with two representatives of it. Where that leaves a band in several
-    classes, the texts of different classes are compared with each other, so a band that
-    is one class costs no more than its texts, and no link between classes is lost.
+    ``class_id`` is the smallest key reachable over near copies. The texts of a band are
+    compared with one of them, and as long as that leaves several classes with another
+    one, so a band of near copies costs no more than a few times its texts. What is still
+    apart after ``ROUNDS`` such comparisons is compared text by text, so no link is lost.
+    Null texts count as empty, repeated rows as copies; an empty table has no classes.
     """
     rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     marked = rows.select("key", _banded(F.col("text")).alias("s")).select("key", "s.*")
     nodes = marked.groupBy("node").agg(F.min("key").alias("least"), F.count("*").alias("n"), F.first("bands").alias("bands")).checkpoint()
     spread = nodes.select("node", F.posexplode("bands").alias("band", "value"))
     ends = spread.groupBy("band", "value").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    shared = spread.join(ends, ["band", "value"]).checkpoint()
-    stars = shared.where("node > low").select(F.col("low").alias("left"), F.col("node").alias("right"))
-    stars = stars.union(shared.where("node > low AND node < high").select("node", "high"))
-    links = _verified(stars, rows).checkpoint()
-    joined = components(links)
-    # Pairs with a representative are settled; the others count if their classes differ.
-    inner = shared.where("node > low AND node < high").join(joined, "node", "left").withColumn("class", F.coalesce("component", "node"))
-    mixed = inner.groupBy("band", "value").agg(F.min("class").alias("c"), F.max("class").alias("d")).where("c < d").select("band", "value")
-    inner = inner.join(mixed, ["band", "value"]).select("band", "value", "node", "class").checkpoint()
-    if not inner.isEmpty():
-        other = inner.select("band", "value", F.col("node").alias("right"), F.col("class").alias("other"))
-        met = inner.withColumnRenamed("node", "left").join(other, ["band", "value"]).where("class < other").select("left", "right")
-        joined = components(links.union(_verified(met, rows)))
+    shared = spread.join(ends, ["band", "value"]).select("band", "value", "node").checkpoint()
+    sets = _stored_sets(shared.select("node").distinct(), rows)
+    mixed = shared.withColumn("class", F.col("node"))
+    links = joined = None
+    for k in range(ROUNDS + 1):
+        if k < ROUNDS:
+            # The least hash of a round is most likely one of the largest class of its band.
+            chosen = mixed.groupBy("band", "value").agg(F.min(F.struct(F.xxhash64("node", F.lit(k)), F.col("node").alias("other"), F.col("class").alias("apart"))).alias("c"))
+            met = mixed.join(chosen.select("band", "value", "c.other", "c.apart"), ["band", "value"]).where("class <> apart")
+        else:
+            other = mixed.select("band", "value", F.col("node").alias("other"), F.col("class").alias("apart"))
+            met = mixed.join(other, ["band", "value"]).where("class < apart")
+        found = _verified(met.select(F.least("node", "other").alias("left"), F.greatest("node", "other").alias("right")), sets)
+        links = found if links is None else links.union(found)
+        joined = components(links)
+        # Bands that are one class are settled.
+        classes = shared.join(joined, "node", "left").select("band", "value", "node", F.coalesce("component", "node").alias("class"))
+        several = classes.groupBy("band", "value").agg(F.min("class").alias("c"), F.max("class").alias("d")).where("c < d").select("band", "value")
+        mixed = classes.join(several, ["band", "value"]).checkpoint()
+        if mixed.isEmpty():
+            break
     group = nodes.join(joined, "node", "left").where("n > 1 OR component IS NOT NULL").select("node", "least", F.coalesce("component", "node").alias("group"))
     return group.join(group.groupBy("group").agg(F.min("least").alias("class_id")), "group").select("node", "class_id")
 
