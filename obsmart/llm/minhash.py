@@ -101,7 +101,10 @@ def _banded(text: Column) -> Column:
 
 
 def _stored_sets(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """``node`` and ``items``, the set of shingles, for the given nodes and a few others."""
+    """``node`` and ``items``, the set of shingles, for the given nodes and a few others.
+
+    Half of each hash is enough to compare two sets, and halves what is stored and moved.
+    """
     places = nodes.select(F.pmod("node", F.lit(FILTER_BITS)).alias("place"))
     bits = places.groupBy(F.expr("place div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, CAST(place % 64 AS INT)))").alias("bits"))
     wanted = np.zeros(FILTER_BITS // 64, np.int64)
@@ -113,10 +116,10 @@ def _stored_sets(nodes: DataFrame, texts: DataFrame) -> DataFrame:
         for found in shingle_sets(column):
             node = set_id(found)
             nodes.append(node)
-            sets.append(found.view(np.int64) if int(wanted[node % FILTER_BITS // 64]) >> (node % 64) & 1 else None)
-        return pa.StructArray.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["node", "items"])
+            sets.append(np.unique(found >> np.uint64(32)).astype(np.uint32).view(np.int32) if int(wanted[node % FILTER_BITS // 64]) >> (node % 64) & 1 else None)
+        return pa.StructArray.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.list_(pa.int32()))], ["node", "items"])
 
-    described = texts.select(F.arrow_udf(run, "node long, items array<long>").asNondeterministic()("text").alias("s")).select("s.*")
+    described = texts.select(F.arrow_udf(run, "node long, items array<int>").asNondeterministic()("text").alias("s")).select("s.*")
     return described.where("items IS NOT NULL").groupBy("node").agg(F.first("items").alias("items")).checkpoint()
 
 
