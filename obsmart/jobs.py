@@ -22,7 +22,7 @@ from obsmart.functions import jsonvalues as J
 from obsmart.functions import text as TX
 from obsmart.operators.dedup import keep_first
 from obsmart.operators.quality import null_counts
-from obsmart.plans import archive, audit, city_extract, extract, forecast, geocode, inventory, reports, revisions, series
+from obsmart.plans import archive, audit, city_extract, corrections, extract, forecast, geocode, history, inventory, neighbours, reports, revisions, series, tracing
 from obsmart.plans import monitoring as M
 from obsmart.plans import star as S
 from obsmart.plans import transform as TR
@@ -503,6 +503,16 @@ def load_with_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return resolved_facts(wh.star())
 
 
+def trace_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every landed file when all hours were loaded with a quarantine."""
+    return tracing.load_and_trace(_seeded(spark, root, "traced"), _landing(spark, root))
+
+
+def correct_stored_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The stored facts with later readings of their observations in place of outdated ones."""
+    return corrections.corrected_facts(_seeded(spark, root, "corrected"), _landing(spark, root), new_work_dir(spark, "corrected-facts"))
+
+
 def raw_to_star_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The whole star schema rebuilt from the landing zone alone, hour by hour in effect."""
     wh = Warehouse(spark, new_work_dir(spark, "snapshot")).create()
@@ -534,6 +544,16 @@ def revised_observations(spark: SparkSession, root: str) -> DataFrame:
     return revisions.revised_observations(_landing(spark, root))
 
 
+def location_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every name and position a city has had, with the time each was valid."""
+    return history.location_history(_landing(spark, root))
+
+
+def neighbour_temperature_check(spark: SparkSession, root: str) -> DataFrame:
+    """Temperatures by hour beside the median of the cities within 100 km."""
+    return neighbours.neighbour_temperatures(_landing(spark, root))
+
+
 def cross_hour_repeats(spark: SparkSession, root: str) -> DataFrame:
     return M.cross_hour_repeats(_staged(spark, root))
 

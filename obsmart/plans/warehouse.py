@@ -128,8 +128,8 @@ class Warehouse:
         return {t: self.read(t).count() for t in WAREHOUSE_DDL}
 
 
-def resolved_facts(star: Star) -> DataFrame:
-    """Every fact with its surrogate keys resolved to natural keys."""
+def resolved_facts(star: Star, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Every fact with its surrogate keys resolved to natural keys; ``extra`` names more columns of the facts to keep."""
     loc = star.location.select(F.col("id").alias("location_id"), "city_id")
     meta = star.metadata.select(F.col("id").alias("metadata_id"), "fetch_id")
     # Bounded by calendar days and seconds of a day.
@@ -143,7 +143,7 @@ def resolved_facts(star: Star) -> DataFrame:
         .join(loc, "location_id", "left")
         .join(meta, "metadata_id", "left")
     )
-    return f.select(*[F.col(n).cast(t).alias(n) for n, t in RESOLVED_FACT_COLUMNS])
+    return f.select(*[F.col(n).cast(t).alias(n) for n, t in RESOLVED_FACT_COLUMNS], *extra)
 
 
 def _key_ids(dim: DataFrame, key: str, id_name: str) -> DataFrame:
@@ -345,7 +345,7 @@ def record_loads(wh: Warehouse, hours: DataFrame, per_hour: DataFrame, added: di
 
 def catch_up(
     wh: Warehouse, staged: DataFrame, per_row: bool = False, materialize: bool = True, audited_hours: DataFrame | None = None
-) -> None:
+) -> dict[str, DataFrame | None]:
     """Load many hours at once with the outcome of loading them one by one in order.
 
     A (city_id, date, time) without a stored fact gets the row of the earliest
@@ -357,6 +357,7 @@ def catch_up(
     written rows; otherwise the accepted rows are checkpointed once so the
     load steps do not recompute them. With ``audited_hours`` (request_hour), the loads
     of whole hours are recorded in ``load_audit``, hours without rows included.
+    Returns the rows added to every dimension and to the facts, by table.
     """
     if per_row and audited_hours is not None:
         raise ValueError("only loads of whole hours are recorded")
@@ -376,3 +377,4 @@ def catch_up(
     added = {table: step() for table, step in load_steps(wh, accepted, order, id_group="request_hour")}
     if audited_hours is not None:
         record_loads(wh, audited_hours, per_hour, {t: rows for t, rows in added.items() if t in AUDIT_COUNTS})
+    return added
