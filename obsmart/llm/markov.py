@@ -3,8 +3,8 @@
 Each word is emitted in two steps: the latent state emits one of ``CLASSES`` hashed
 word classes, and the class emits the word by its smoothed corpus count. Word counts
 cover the whole training part and grow with it; the state model has a fixed size. It
-is trained by Baum-Welch: every task computes expected counts for its texts, Spark adds
-them up, and the next round starts from the sums. A text's likelihood is computed
+is trained by Baum-Welch: every task computes expected counts for its whole texts, Spark
+adds them up, and the next round starts from the sums. A text's likelihood is computed
 exactly over its whole length by the scaled forward recursion.
 """
 
@@ -25,8 +25,8 @@ from obsmart.llm.training import fold
 STATES = 8
 CLASSES = 4096
 ROUNDS = 4
-#: Tokens that one expected-count computation looks at together.
-WINDOW = 32
+#: Tokens of a text that training goes through one after the other; longer texts are cut.
+PIECE = 1024
 #: Words whose counts are sent to every task; the counts of all others are joined.
 FREQUENT = 65_536
 END = np.uint64(0x51ED270B7A3F9D15)
@@ -59,33 +59,102 @@ class Model(NamedTuple):
         return Model(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=1, keepdims=True))
 
 
-def expected_counts(classes: np.ndarray, first: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """How often each state starts a text, follows another, and emits each class, given the texts."""
-    n = len(classes)
-    width = -(-n // WINDOW)
-    emit = np.ones((width * WINDOW, STATES), np.float32)
-    emit[:n] = model.emit.T.astype(np.float32)[classes] * CLASSES
-    emit = np.ascontiguousarray(emit.reshape(width, WINDOW, STATES).transpose(1, 0, 2))
-    move = model.move.astype(np.float32)
-    forward, backward = np.empty_like(emit), np.ones((width, STATES), np.float32)
-    at = np.broadcast_to(np.float32(1 / STATES), (width, STATES))
-    for t in range(WINDOW):
-        at = (at @ move if t else at) * emit[t]
-        at /= at.sum(axis=1, keepdims=True)
-        forward[t] = at
-    moves = np.zeros((STATES, STATES))
+class Lanes(NamedTuple):
+    """Pieces of texts side by side, the longest first: place ``t`` of all pieces that long stands together."""
+
+    order: np.ndarray
+    size: np.ndarray
+    place: np.ndarray
+    """First row of every place, and the end."""
+
+    tokens: np.ndarray
+
+    @staticmethod
+    def of(begins: np.ndarray, length: np.ndarray) -> Lanes:
+        order = np.argsort(-length, kind="stable")
+        size = np.searchsorted(-length[order], -np.arange(1, length.max(initial=0) + 1), side="right")
+        place = np.concatenate([[0], np.cumsum(size)])
+        lane = np.arange(place[-1]) - np.repeat(place[:-1], size)
+        return Lanes(order, size, place, begins[order][lane] + np.repeat(np.arange(len(size)), size))
+
+
+def _passages(emit: np.ndarray, lanes: Lanes, move: np.ndarray) -> np.ndarray:
+    """For every piece, how each state before its first word leads to each state at its last word, up to a factor."""
+    out = np.empty((len(lanes.order), STATES, STATES), move.dtype)
+    now = np.broadcast_to(np.eye(STATES, dtype=move.dtype), out.shape)
+    for t, n in enumerate(lanes.size.tolist()):
+        now = now[:n] @ move if t else now
+        now = now * emit[lanes.place[t] : lanes.place[t + 1], None]
+        now /= now.sum(axis=(1, 2), keepdims=True)
+        out[:n] = now
+    back = np.empty_like(out)
+    back[lanes.order] = out
+    return back
+
+
+def expected_counts(classes: np.ndarray, first: np.ndarray, model: Model, piece: int = PIECE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How often each state starts a text, follows another, and emits each class, given the texts.
+
+    Forward and backward recursion run over whole texts, many side by side. Texts of more
+    than ``piece`` tokens are cut; the states at every cut are found first, from how each
+    piece leads from state to state, so the counts are those of the uncut text.
+    """
+    pieces = -(-np.diff(first) // piece)
+    text = np.repeat(np.arange(len(pieces)), pieces)
+    number = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    begins = first[text] + number * piece
+    length = np.minimum(first[text + 1] - begins, piece)
+    move, emits = model.move.astype(np.float32), np.ascontiguousarray(model.emit.T.astype(np.float32)) * CLASSES
+
+    # The states before each piece and what follows it.
+    before = np.tile(model.start.astype(np.float32), (len(text), 1))
+    after, ahead_of = np.ones((2, len(text), STATES), np.float32)
+    cut = np.flatnonzero(pieces[text] > 1)
+    later = np.flatnonzero(number > 0)
+    if len(cut):
+        some = Lanes.of(begins[cut], length[cut])
+        passage = dict(zip(cut.tolist(), _passages(emits[classes[some.tokens]], some, move), strict=True))
+        for k in later.tolist():
+            state = before[k - 1] @ passage[k - 1] @ move
+            before[k] = state / state.sum()
+        for k in later[::-1].tolist():
+            ahead_of[k] = passage[k] @ after[k]
+            state = move @ ahead_of[k]
+            after[k - 1] = state / state.sum()
+
+    lanes = Lanes.of(begins, length)
+    seen = classes[lanes.tokens]
+    emit = emits[seen]
     share = np.empty_like(emit)
-    share[-1] = forward[-1]
-    for t in range(WINDOW - 2, -1, -1):
-        ahead = emit[t + 1] * backward
-        scale = ((forward[t] @ move) * ahead).sum(axis=1, keepdims=True)
-        ahead /= scale
-        moves += (forward[t].T @ ahead) * move
-        backward = ahead @ move.T
-        share[t] = forward[t] * backward
-    share = share.transpose(1, 0, 2).reshape(-1, STATES)[:n].astype(float)
-    emitted = np.stack([np.bincount(classes, share[:, k], CLASSES) for k in range(STATES)])
-    return share[first[:-1]].sum(axis=0), moves, emitted
+    spans = list(zip(lanes.place[:-1].tolist(), lanes.place[1:].tolist(), strict=True))
+    state = before[lanes.order]
+    for t, (a, b) in enumerate(spans):
+        state = (state[: b - a] @ move if t else state) * emit[a:b]
+        state /= state.sum(axis=1, keepdims=True)
+        share[a:b] = state
+    last = np.empty_like(before)
+    last[lanes.order] = share[lanes.place[length[lanes.order] - 1] + np.arange(len(text))]
+    moves = np.zeros((STATES, STATES))
+    joints = last[later - 1][:, :, None] * move * ahead_of[later][:, None]
+    moves += (joints / joints.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+
+    # From here on ``after`` belongs to the place at hand, in the order of the lanes.
+    after = (after / (last * after).sum(axis=1, keepdims=True))[lanes.order]
+    for t in range(len(spans) - 1, -1, -1):
+        a, b = spans[t]
+        if t + 1 < len(spans):
+            c, d = spans[t + 1]
+            state, ahead = share[a : a + d - c], emit[c:d] * after[: d - c]
+            ahead /= ((state @ move) * ahead).sum(axis=1, keepdims=True)
+            moves += (state.T @ ahead) * move
+            after[: d - c] = ahead @ move.T
+            # The place ahead is settled, so its forward states can become shares.
+            share[c:d] *= settled
+        settled = after[: b - a].copy()
+    if spans:
+        share[: spans[0][1]] *= settled
+    emitted = np.stack([np.bincount(seen, share[:, k], CLASSES) for k in range(STATES)])
+    return share[: len(text)][number[lanes.order] == 0].sum(axis=0, dtype=float), moves, emitted
 
 
 def likelihood(classes: np.ndarray, first: np.ndarray, model: Model) -> np.ndarray:
