@@ -9,11 +9,11 @@ at least one band of values; pairs that meet in a band are compared by their tru
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -195,8 +195,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = np.flatnonzero(~rows.column("copied").to_numpy(zero_copy_only=False)[: count - 1])
             if not len(own):
                 continue
-            texts = pc.fill_null(rows.column("text"), "")
-            strings = texts.to_pylist()
+            strings = [zlib.decompress(t).decode() if t else "" for t in rows.column("text").to_pylist()]
+            texts = pa.array(strings, pa.string())
             edited = [_edited(strings[k], strings[k + 1]) for k in own]
             found, changed = signatures(texts), signatures(pa.array(edited, pa.string()))
             yield pa.RecordBatch.from_arrays(
@@ -214,26 +214,40 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _packed(text: Column) -> Column:
+    """Texts compressed, for they are moved whole."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array([None if t is None else zlib.compress(t.encode(), 1) for t in texts.to_pylist()], pa.binary())
+
+    return F.arrow_udf(run, "binary").asNondeterministic()(text)
+
+
+def _range_of(key: Column, cuts: list[float]) -> Column:
+    """Number of the range between ``cuts`` that holds each key, the greatest keys first and null last."""
+
+    def run(keys: pa.Array) -> pa.Array:
+        above = len(cuts) - np.searchsorted(cuts, keys.fill_null(0).to_numpy(zero_copy_only=False).astype(float), side="right")
+        return pa.array(np.where(keys.is_null().to_numpy(zero_copy_only=False), len(cuts) + 1, above).astype(np.int32))
+
+    return F.arrow_udf(run, "int").asNondeterministic()(key)
+
+
 def compare_with_next(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Fingerprint each text, an edited form of it and the next text, by descending ``key``.
 
     The edited form ends with the start of the next text; after the smallest key
-    comes the largest again. ``node`` is the number of the text's set of shingles. Equal keys are ordered by text, null keys come last,
-    and a null text counts as empty. ``key`` must be an integer column; other
+    comes the largest again. ``node`` is the number of the text's set of shingles. The order
+    of equal keys depends on their texts alone, null keys come last, and a null text counts as empty. ``key`` must be an integer column; other
     columns are ignored. An empty table gives no rows.
 
-    Rows are dealt to ranges of keys, each sorted and streamed, so no task holds
-    more than a batch. The first row of every range also goes to the range before.
+    Rows are dealt to ranges of keys with about as many rows each, whatever the keys are.
+    Texts move compressed. Every range is sorted and streamed, so no task holds more than a batch. The first row of every range also goes to the range before.
     """
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
-    least, most = rows.agg(F.min("key"), F.max("key")).first()
     ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if least is None:
-        place = F.lit(0)
-    else:
-        width = (most - least) // ranges + 1
-        place = F.coalesce(F.expr(f"CAST(({most}D - key) / {width} AS INT)"), F.lit(ranges + 1))
-    placed = rows.withColumn("place", place)
+    cuts = rows.approxQuantile("key", [k / ranges for k in range(1, ranges)], 0.25 / ranges)
+    placed = rows.select("key", _packed(F.col("text")).alias("text"), _range_of(F.col("key"), cuts).alias("place"))
     # One row for each range that has rows: its first key, and the range before it (the last range for the first).
     firsts = placed.groupBy("place").agg(F.max("key").alias("first")).orderBy("place").collect()
     heads = docs.sparkSession.createDataFrame([(r["first"], firsts[k - 1]["place"]) for k, r in enumerate(firsts)], "first long, earlier int")
