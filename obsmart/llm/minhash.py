@@ -62,11 +62,15 @@ def as_hex(found: np.ndarray) -> list[str]:
     return [row.tobytes().hex() for row in found.astype(">u2")]
 
 
+def as_binary(found: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in found.astype(">u2")], pa.binary())
+
+
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """Signature of each text as a binary column."""
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for row in signatures(texts, shingle_words).astype(">u2")], pa.binary())
+        return as_binary(signatures(texts, shingle_words))
 
     return F.arrow_udf(run, "binary").asNondeterministic()(text.cast("string"))
 
@@ -179,8 +183,8 @@ def _edited(text: str, following: str) -> str:
 
 
 COMPARED = pa.schema(
-    [("key", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string())]
-    + [("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64()), ("node", pa.int64())]
+    [("key", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.binary())]
+    + [("edited_fingerprint", pa.binary()), ("near_edited", pa.float64()), ("near_next", pa.float64()), ("node", pa.int64())]
 )
 
 
@@ -204,8 +208,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     rows.column("key").take(pa.array(own)),
                     pa.array([len(strings[k]) for k in own], pa.int64()),
                     pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited]),
-                    pa.array(as_hex(found[own])),
-                    pa.array(as_hex(changed)),
+                    as_binary(found[own]),
+                    as_binary(changed),
                     pa.array(likeness(found[own], changed)),
                     pa.array(likeness(found[own], found[own + 1])),
                     pa.array([set_id(s) for s in shingle_sets(texts.take(pa.array(own)))], pa.int64()),
@@ -233,6 +237,11 @@ def _range_of(key: Column, cuts: list[float]) -> Column:
     return F.arrow_udf(run, "int").asNondeterministic()(key)
 
 
+def _readable(compared: DataFrame) -> DataFrame:
+    """Fingerprints as hexadecimal digits, which take twice the room."""
+    return compared.withColumns({name: F.lower(F.hex(name)) for name in ("fingerprint", "edited_fingerprint")})
+
+
 def compare_with_next(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Fingerprint each text, an edited form of it and the next text, by descending ``key``.
 
@@ -244,6 +253,11 @@ def compare_with_next(docs: DataFrame, key: str = "doc_id", text: str = "text")
     Rows are dealt to ranges of keys with about as many rows each, whatever the keys are.
     Texts move compressed. Every range is sorted and streamed, so no task holds more than a batch. The first row of every range also goes to the range before.
     """
+    return _readable(_compared(docs, key, text))
+
+
+def _compared(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The rows of :func:`compare_with_next` with binary fingerprints."""
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
     ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = rows.approxQuantile("key", [k / ranges for k in range(1, ranges)], 0.25 / ranges)
@@ -261,8 +275,8 @@ def compare_with_next(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
 def fingerprint_and_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """As ``compare_with_next``, with ``class_id``, the smallest key among a text's near copies and itself, in place of ``node``."""
-    compared = compare_with_next(docs, key, text).join(near_copy_classes(docs, key, text), "node", "left")
-    return compared.withColumn("class_id", F.coalesce("class_id", key)).drop("node")
+    compared = _compared(docs, key, text).join(near_copy_classes(docs, key, text), "node", "left")
+    return _readable(compared).withColumn("class_id", F.coalesce("class_id", key)).drop("node")
 
 
 def fingerprinted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
