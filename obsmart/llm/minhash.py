@@ -9,6 +9,7 @@ at least one band of values; pairs that meet in a band are compared by their tru
 from __future__ import annotations
 
 import hashlib
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -28,8 +29,10 @@ SHINGLE_WORDS = 5
 #: texts of similarity 0.4 hardly ever do (3 %), so bands hold little but near copies.
 BAND_VALUES = 7
 BANDS = PERMUTATIONS // BAND_VALUES
-#: So many times the texts of a band are compared with one of them before those of different classes all meet.
-ROUNDS = 4
+#: Groups of up to so many texts are compared pair by pair.
+FEW = 16
+#: Sets whose sizes differ by less than this factor share a size level.
+LEVEL = 1.01
 NEAR = 0.8
 #: Bits of the filter that keeps sets of texts without a partner from being moved.
 FILTER_BITS = 1 << 23
@@ -127,51 +130,85 @@ def _stored_sets(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     return described.where("items IS NOT NULL").groupBy("node").agg(F.first("items").alias("items")).checkpoint()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _near(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (left, right) of nodes whose sets have a Jaccard similarity of ``NEAR`` or more."""
     # Sizes alone rule out many pairs before any set is moved.
     sizes = sets.select("node", F.size("items").alias("size"))
     sized = pairs.distinct().join(sizes.toDF("left", "p"), "left").join(sizes.toDF("right", "q"), "right").where(F.least("p", "q") >= NEAR * F.greatest("p", "q"))
     both = sized.select("left", "right").join(sets.toDF("left", "a"), "left").join(sets.toDF("right", "b"), "right")
     common = F.size(F.array_intersect("a", "b"))
-    return both.where(common >= NEAR * (F.size("a") + F.size("b") - common)).select("left", "right").checkpoint()
+    return both.where(common >= NEAR * (F.size("a") + F.size("b") - common)).select("left", "right")
+
+
+def _compared_with_centres(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Compare each node with the centre of its groups: ``node``, ``centre``, whether they are ``near``, ``keys`` for finer groups.
+
+    Two near sets of p and q shingles share at least NEAR / (1 + NEAR) * (p + q) of them, so with all shingles in one
+    order, the first few of both have one in common. Those outside the centre come first in that order: they are
+    what sets a text apart from the many around the centre. How many are needed depends on the sizes,
+    so there are separate keys for each pair of size levels.
+    """
+    level = F.floor(F.log(F.size("items")) / math.log(LEVEL)).cast("int")
+    levels = members.join(sets.select("node", level.alias("level")), "node").groupBy("centre").agg(F.collect_set("level").alias("levels"))
+    pairs = members.where("node <> centre").distinct()
+    both = pairs.join(sets.toDF("node", "a"), "node").join(sets.toDF("centre", "b").join(levels, "centre"), "centre")
+    both = both.select("node", "centre", "levels", F.size("a").alias("p"), F.size("b").alias("q"), F.array_intersect("a", "b").alias("shared"), F.array_except("a", "b").alias("own"))
+    common = F.size("shared")
+    mine = F.floor(F.log("p") / math.log(LEVEL)).cast("int")
+
+    def keys(other: Column) -> Column:
+        least = F.pow(F.lit(LEVEL), other) * (1 - 1e-9)
+        needed = F.ceil(NEAR / (1 + NEAR) * (F.col("p") + least) - 1e-6)
+        first = F.slice(F.concat("own", "shared"), 1, F.greatest(F.lit(0), F.col("p") - needed + 1).cast("int"))
+        return F.transform(first, lambda item: F.xxhash64("centre", item, F.least(mine, other), F.greatest(mine, other)))
+
+    possible = F.filter("levels", lambda g: (F.pow(F.lit(LEVEL), g + 1) >= NEAR * F.col("p") * (1 - 1e-9)) & (F.pow(F.lit(LEVEL), g) * NEAR <= F.col("p") * (1 + 1e-9)))
+    near = common >= NEAR * (F.col("p") + F.col("q") - common)
+    return both.select("node", "centre", near.alias("near"), F.flatten(F.transform(possible, keys)).alias("keys"))
+
+
+def _across(groups: DataFrame) -> DataFrame:
+    """Pairs (left, right) of nodes that share a group (``key``) but no ``class``."""
+    other = groups.select("key", F.col("node").alias("right"), F.col("class").alias("apart"))
+    return groups.join(other, "key").where("node < right AND class <> apart").select(F.col("node").alias("left"), "right")
+
+
+def _links(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between near nodes that share a group (``key``, ``node``), enough of them to join all that are linked.
+
+    Groups of up to ``FEW`` nodes are compared pair by pair. In a larger one all nodes are compared with its centre, the
+    node that meets most others. That joins most near copies; the rest are dealt to finer groups, and only nodes of
+    different classes still meet there.
+    """
+    counts = groups.groupBy("key").agg(F.count("*").alias("n"))
+    counted = groups.join(counts, "key").checkpoint()
+    pairs = _across(counted.where(F.col("n") <= FEW).withColumn("class", F.col("node")))
+    many = counted.where(F.col("n") > FEW)
+    weight = many.groupBy("node").agg(F.sum("n").alias("weight"))
+    centres = many.join(weight, "node").groupBy("key").agg(F.max_by("node", F.struct("weight", "node")).alias("centre"))
+    compared = _compared_with_centres(many.join(centres, "key").select("node", "centre"), sets).checkpoint()
+    links = _near(pairs, sets).union(compared.where("near").select("node", "centre")).checkpoint()
+    finer = compared.select("node", F.explode("keys").alias("key")).distinct()
+    classed = finer.join(components(links), "node", "left").select("key", "node", F.coalesce("component", "node").alias("class"))
+    # Groups that are one class are settled.
+    several = classed.groupBy("key").agg(F.min("class").alias("c"), F.max("class").alias("d")).where("c < d").select("key")
+    return links.union(_near(_across(classed.join(several, "key").checkpoint()), sets).checkpoint())
 
 
 def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Columns ``node`` and ``class_id`` for each set of shingles that several rows of ``docs`` have or are near to.
 
-    ``class_id`` is the smallest key reachable over near copies. The texts of a band are
-    compared with one of them, and as long as that leaves several classes with another
-    one, so a band of near copies costs no more than a few times its texts. What is still
-    apart after ``ROUNDS`` such comparisons is compared text by text, so no link is lost.
+    ``class_id`` is the smallest key reachable over near copies: texts that share a band of
+    values and have a true similarity of ``NEAR`` or more. No such link is lost, however many texts share a band.
     Null texts count as empty, repeated rows as copies; an empty table has no classes.
     """
     rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     marked = rows.select("key", _banded(F.col("text")).alias("s")).select("key", "s.*")
     nodes = marked.groupBy("node").agg(F.min("key").alias("least"), F.count("*").alias("n"), F.first("bands").alias("bands")).checkpoint()
-    spread = nodes.select("node", F.posexplode("bands").alias("band", "value"))
-    ends = spread.groupBy("band", "value").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    shared = spread.join(ends, ["band", "value"]).select("band", "value", "node").checkpoint()
-    sets = _stored_sets(shared.select("node").distinct(), rows)
-    mixed = shared.withColumn("class", F.col("node"))
-    links = joined = None
-    for k in range(ROUNDS + 1):
-        if k < ROUNDS:
-            # The least hash of a round is most likely one of the largest class of its band.
-            chosen = mixed.groupBy("band", "value").agg(F.min(F.struct(F.xxhash64("node", F.lit(k)), F.col("node").alias("other"), F.col("class").alias("apart"))).alias("c"))
-            met = mixed.join(chosen.select("band", "value", "c.other", "c.apart"), ["band", "value"]).where("class <> apart")
-        else:
-            other = mixed.select("band", "value", F.col("node").alias("other"), F.col("class").alias("apart"))
-            met = mixed.join(other, ["band", "value"]).where("class < apart")
-        found = _verified(met.select(F.least("node", "other").alias("left"), F.greatest("node", "other").alias("right")), sets)
-        links = found if links is None else links.union(found)
-        joined = components(links)
-        # Bands that are one class are settled.
-        classes = shared.join(joined, "node", "left").select("band", "value", "node", F.coalesce("component", "node").alias("class"))
-        several = classes.groupBy("band", "value").agg(F.min("class").alias("c"), F.max("class").alias("d")).where("c < d").select("band", "value")
-        mixed = classes.join(several, ["band", "value"]).checkpoint()
-        if mixed.isEmpty():
-            break
+    spread = nodes.select("node", F.posexplode("bands").alias("band", "value")).select("node", F.xxhash64("band", "value").alias("key"))
+    ends = spread.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    shared = spread.join(ends, "key").select("key", "node").checkpoint()
+    joined = components(_links(shared, _stored_sets(shared.select("node").distinct(), rows)))
     group = nodes.join(joined, "node", "left").where("n > 1 OR component IS NOT NULL").select("node", "least", F.coalesce("component", "node").alias("group"))
     return group.join(group.groupBy("group").agg(F.min("least").alias("class_id")), "group").select("node", "class_id")
 

@@ -5,6 +5,7 @@ import itertools
 import numpy as np
 
 from obsmart.llm import minhash
+from obsmart.llm.components import components
 
 WORDS = np.array([f"word{k}" for k in range(400)])
 
@@ -40,3 +41,28 @@ def test_most_pairs_over_the_limit_share_a_class_and_no_others(spark):
         parent[max(root(a), root(b))] = min(root(a), root(b))
     assert sum(classes[a] == classes[b] for a, b in near) >= 0.97 * len(near)
     assert all(root(k) == root(c) for k, c in classes.items())
+
+
+def test_no_link_is_lost_in_a_group_of_alike_sets_that_are_mostly_not_near(spark):
+    rng = np.random.default_rng(3)
+    base, fresh, sets = np.arange(80), itertools.count(1000), []
+    for k in range(250):
+        kept = base[rng.random(80) > rng.choice([0.02, 0.1, 0.2])]
+        own = [next(fresh) for _ in range(rng.integers(0, 20))]
+        sets.append({*kept.tolist(), *own})
+        if k % 10 == 0:  # one that is near to a set far from the centre
+            sets.append({*kept[3:].tolist(), *own})
+    table = spark.createDataFrame([(k, sorted(s)) for k, s in enumerate(sets)], "node long, items array<int>")
+    links = minhash._links(table.selectExpr("0L AS key", "node"), table)
+    found = {r.node: r.component for r in components(links).collect()}
+    least = list(range(len(sets)))
+    near = [(a, b) for a, b in itertools.combinations(range(len(sets)), 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    changed = True
+    while changed:
+        changed = False
+        for a, b in near:
+            if least[a] != least[b]:
+                least[a] = least[b] = min(least[a], least[b])
+                changed = True
+    assert 1 < len(set(least)) < len(sets)
+    assert [found.get(k, k) for k in range(len(sets))] == least
