@@ -178,7 +178,7 @@ def _links(groups: DataFrame, sets: DataFrame) -> DataFrame:
 
     Groups of up to ``FEW`` nodes are compared pair by pair. In a larger one all nodes are compared with its centre, the
     node that meets most others. That joins most near copies; the rest are dealt to finer groups, and only nodes of
-    different classes still meet there.
+    different classes still meet there. Many texts that are alike but not near can so cost more than in proportion to their number.
     """
     counts = groups.groupBy("key").agg(F.count("*").alias("n"))
     counted = groups.join(counts, "key").checkpoint()
