@@ -98,7 +98,8 @@ def count_phrases(docs: DataFrame, sizes: range, words: np.ndarray, pairs: np.nd
     """``phrase`` (numbers of its words) and ``count`` of phrases that begin or end with an open word.
 
     ``words`` holds 0 for rare words, 1 for frequent ones and 2 for open ones; ``pairs``
-    tells which neighbours are frequent. Phrases with a rare word or pair are left out.
+    tells which neighbours are frequent, if one of them is open. Phrases with a rare word
+    or such a rare pair are left out. Pairs of other words can stand within a phrase.
     """
     tables = docs.sparkSession.sparkContext.broadcast((words, pairs))
     names = [f"w{k}" for k in range(sizes[-1])]
@@ -109,7 +110,8 @@ def count_phrases(docs: DataFrame, sizes: range, words: np.ndarray, pairs: np.nd
         follows = part.joined & (kind > 0)
         follows[:-1] &= kind[1:] > 0
         if pairs is not None:
-            follows[:-1] &= pairs[_entry(_pair(number[:-1], number[1:]), len(pairs))]
+            inner = (kind[:-1] != 2) & (kind[1:] != 2)
+            follows[:-1] &= inner | pairs[_entry(_pair(number[:-1], number[1:]), len(pairs))]
         whole = follows
         for size in range(2, sizes[-1] + 1):
             if size > 2:

@@ -57,5 +57,14 @@ def test_shared_table_entries_change_nothing(spark, rows, monkeypatch):
     assert sorted(map(tuple, phrases.collocations(docs, top=25, min_count=5).collect())) == brute_force(rows, 25, 5)
 
 
+def test_very_frequent_words_can_stand_side_by_side_within_a_phrase(spark):
+    fillers = [("en", f"salt{k % 12} pepper{k % 12} . the of") for k in range(120)]
+    rows = [*fillers, *[("en", "lord of the rings")] * 8, *[("en", "of the of a the of")] * 100]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    expected = brute_force(rows, 10, 8)
+    assert "lord of the rings" in {r[2] for r in expected}
+    assert sorted(map(tuple, phrases.collocations(docs, top=10, min_count=8).collect())) == expected
+
+
 def test_no_documents_give_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
