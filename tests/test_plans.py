@@ -1,8 +1,12 @@
 """Plan checks: no Python evaluation and no single-task stage in the read-only jobs."""
 
+import re
+
 import pytest
 
 from obsmart import jobs
+from obsmart.config import read_table
+from obsmart.plans import transform as TR
 from tests.conftest import data_dir
 
 READ_ONLY_JOBS = [
@@ -33,3 +37,16 @@ def test_plan_stays_in_the_jvm_and_parallel(spark, name):
         if "Exchange SinglePartition" in line:
             parent = lines[i - 1]
             assert "Aggregate(keys=[]" in parent, (name, parent)
+
+
+def plan_of(df, capsys, mode="simple"):
+    capsys.readouterr()
+    df.explain(mode=mode)
+    return capsys.readouterr().out
+
+
+def test_files_are_normalized_by_code_small_enough_to_be_compiled(spark, capsys):
+    # The Java runtime only interprets methods of more than 8000 bytes.
+    plan = plan_of(TR.normalize(read_table(spark, data_dir("sf0.01"), "raw_landing")), capsys, "codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", plan)]
+    assert sizes and max(sizes) <= 8000
