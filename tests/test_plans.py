@@ -50,3 +50,7 @@ def test_files_are_normalized_by_code_small_enough_to_be_compiled(spark, capsys)
     plan = plan_of(TR.normalize(read_table(spark, data_dir("sf0.01"), "raw_landing")), capsys, "codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", plan)]
     assert sizes and max(sizes) <= 8000
+
+
+def test_hours_are_validated_in_one_pass(spark, capsys):
+    assert plan_of(jobs.validate_batch(spark, data_dir("sf0.01")), capsys).count("FileScan") == 1
