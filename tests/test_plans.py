@@ -54,3 +54,7 @@ def test_files_are_normalized_by_code_small_enough_to_be_compiled(spark, capsys)
 
 def test_hours_are_validated_in_one_pass(spark, capsys):
     assert plan_of(jobs.validate_batch(spark, data_dir("sf0.01")), capsys).count("FileScan") == 1
+
+
+def test_stale_cities_parse_files_once(spark, capsys):
+    assert "FileScan" not in plan_of(jobs.stale_cities(spark, data_dir("sf0.01")), capsys)
