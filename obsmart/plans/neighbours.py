@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsmart.plans import transform as TR
@@ -10,17 +12,12 @@ from obsmart.plans import transform as TR
 EARTH_RADIUS_KM = 6371.0
 NEAR_KM = 100.0
 POSITION = ("lat", "lon")
+#: Distances computed at once, whatever the number of cities around.
+MOST_DISTANCES = 1 << 22
 
 
-def great_circle_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
-    """Distance of two positions in degrees, along the surface of a sphere."""
-    a, b = F.radians(lat), F.radians(other_lat)
-    half = F.pow(F.sin((b - a) / 2), 2) + F.cos(a) * F.cos(b) * F.pow(F.sin(F.radians(other_lon - lon) / 2), 2)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
-
-
-def near_positions(positions: DataFrame, within_km: float = NEAR_KM) -> DataFrame:
-    """Pairs (lat, lon, other_lat, other_lon) at most ``within_km`` apart; a position is near itself.
+def with_cubes(positions: DataFrame, within_km: float) -> DataFrame:
+    """``positions`` with the cube ``x``, ``y``, ``z`` that each lies in.
 
     Space is cut into cubes with edges of ``within_km``. A straight line is never longer
     than the way along the surface, so near positions lie in the same or in touching
@@ -30,12 +27,14 @@ def near_positions(positions: DataFrame, within_km: float = NEAR_KM) -> DataFram
     axes = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
     # Edges are a little longer, so that rounding moves no position too far.
     cube = [F.floor(axis * (EARTH_RADIUS_KM / (within_km * 1.000001))).alias(name) for axis, name in zip(axes, "xyz", strict=True)]
-    here = positions.select(*POSITION, *cube)
-    around = here.select(F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"), *"xyz")
+    return positions.select("*", *cube)
+
+
+def in_touching_cubes(positions: DataFrame) -> DataFrame:
+    """Each row once for its own cube and once for every cube that touches it."""
     for name in "xyz":
-        around = around.withColumn(name, F.explode(F.array(*[F.col(name) + step for step in (-1, 0, 1)])))
-    near = great_circle_km(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon")) <= within_km
-    return here.join(around, list("xyz")).where(near).drop(*"xyz")
+        positions = positions.withColumn(name, F.explode(F.array(*[F.col(name) + step for step in (-1, 0, 1)])))
+    return positions
 
 
 def hourly_readings(landing: DataFrame) -> DataFrame:
@@ -48,28 +47,45 @@ def hourly_readings(landing: DataFrame) -> DataFrame:
     return readings.groupBy("city_id", "utc_hour").agg(last).select("city_id", "utc_hour", "last.temperature_c", "last.lat", "last.lon")
 
 
+def _medians(readings: pa.Table, within_km: float) -> pa.Table:
+    """The cities of one cube (``own``) beside the median of all given cities near them in the same hour."""
+    hour, temperature, lat, lon, own = (readings[name].to_numpy() for name in ("utc_hour", "temperature_c", *POSITION, "own"))
+    order = np.lexsort((temperature, hour))
+    hour, temperature, lat, lon, own = hour[order], temperature[order], np.radians(lat[order]), np.radians(lon[order]), own[order]
+    axes = (np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat))
+    # The straight line between two places ``within_km`` apart, on a sphere of radius 1.
+    longest = 2 * np.sin(min(within_km / (2 * EARTH_RADIUS_KM), np.pi / 2))
+    count, median = np.zeros(len(hour), np.int64), np.zeros(len(hour))
+    bounds = np.concatenate([[0], np.flatnonzero(np.diff(hour)) + 1, [len(hour)]])
+    for first, last in zip(bounds[:-1], bounds[1:], strict=True):
+        cities = first + np.flatnonzero(own[first:last])
+        step = max(1, MOST_DISTANCES // int(last - first))
+        for start in range(0, len(cities), step):
+            part = cities[start : start + step]
+            near = sum((axis[part, None] - axis[first:last]) ** 2 for axis in axes) <= longest**2
+            near[np.arange(len(part)), part - first] = False
+            # Columns are in order of temperature, so the median is where half of the near ones are counted.
+            upto = near.cumsum(axis=1, dtype=np.int32)
+            count[part] = upto[:, -1]
+            median[part] = temperature[first + (upto >= (upto[:, -1:] + 1) // 2).argmax(axis=1)]
+    kept = readings.select(["city_id", "utc_hour", "temperature_c"]).take(pa.array(order[own]))
+    alone, difference = count[own] == 0, (temperature - median)[own]
+    found = [pa.array(count[own]), pa.array(median[own], mask=alone), pa.array(difference, mask=alone)]
+    return pa.table([*kept.columns, *found], names=[*kept.column_names, "neighbours", "neighbour_median", "difference"])
+
+
 def neighbour_temperatures(landing: DataFrame, within_km: float = NEAR_KM) -> DataFrame:
     """Every city's temperature in an hour beside the median of the cities within ``within_km``.
 
     The median of an even number of temperatures is the lower of the middle two. A city
-    without neighbours in an hour has a NULL median and difference.
+    without neighbours in an hour has a NULL median and difference. Readings are sent to
+    the cubes around them, and pairs of cities exist only there, never as rows.
     """
-    readings = hourly_readings(landing).checkpoint()
-    # Distances are computed once for each pair of places, not for each hour.
-    pairs = near_positions(readings.select(*POSITION).distinct(), within_km)
-    others = readings.select("utc_hour", F.col("city_id").alias("other"), F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"), F.col("temperature_c").alias("t"))
-    around = (
-        readings.join(pairs, list(POSITION))
-        .join(others, ["utc_hour", "other_lat", "other_lon"])
-        .where("city_id != other")
-        .groupBy("city_id", "utc_hour")
-        .agg(F.count("*").alias("neighbours"), F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY t)").alias("neighbour_median"))
-    )
-    return readings.join(around, ["city_id", "utc_hour"], "left").select(
-        "city_id",
-        "utc_hour",
-        "temperature_c",
-        F.coalesce("neighbours", F.lit(0)).cast("bigint").alias("neighbours"),
-        "neighbour_median",
-        (F.col("temperature_c") - F.col("neighbour_median")).alias("difference"),
-    )
+    readings = with_cubes(hourly_readings(landing), within_km).checkpoint()
+    cubes = readings.select(*"xyz").distinct()
+    sent = in_touching_cubes(readings.withColumn("home", F.struct(*"xyz"))).join(cubes, list("xyz"), "left_semi")
+    sent = sent.withColumn("own", F.col("home") == F.struct(*"xyz")).drop("home")
+    schema = "city_id int, utc_hour bigint, temperature_c double, neighbours bigint, neighbour_median double, difference double"
+    # A day at a time: few enough rows for one task, and few groups.
+    day = F.floor(F.col("utc_hour") / 86400).alias("day")
+    return sent.groupBy(day, *"xyz").applyInArrow(lambda group: _medians(group, within_km), schema)

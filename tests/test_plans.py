@@ -58,3 +58,7 @@ def test_hours_are_validated_in_one_pass(spark, capsys):
 
 def test_stale_cities_parse_files_once(spark, capsys):
     assert "FileScan" not in plan_of(jobs.stale_cities(spark, data_dir("sf0.01")), capsys)
+
+
+def test_neighbours_never_stand_in_rows_of_pairs(spark, capsys):
+    assert "Inner" not in plan_of(jobs.neighbour_temperature_check(spark, data_dir("sf0.01")), capsys)
