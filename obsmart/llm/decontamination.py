@@ -22,6 +22,8 @@ WINDOW = 10
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Where a word of a text in upper and lower case ends and a gap begins.
 WORD_END = r"(?<=[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])(?=[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])"
+#: Marks that end a sentence, at the start of a gap.
+SENTENCE_END = r"^[.!?]+"
 #: Most window hashes that are sent to every task; a larger set is joined by shuffling all windows of the documents.
 MOST_BROADCAST = 4_000_000
 
@@ -124,12 +126,23 @@ def remove_documents(docs: DataFrame, items: DataFrame, text: str = "text", **na
 def remove_passages(docs: DataFrame, items: DataFrame, text: str = "text", **names) -> DataFrame:
     """``docs`` without the words inside found windows; a removed word takes the gap before it along.
 
+    Marks that end the sentence before a removed passage belong to that sentence and stay.
+
     Other texts stay as they are, null included. A column named ``found`` is dropped.
     """
     marked = find_passages(docs, items, text, **names)
     # A last part without a word is the gap at the end of the text.
-    kept = F.array_except(F.sequence(F.lit(0), F.col("found.n_words").cast("int")), F.col("found.hit_words"))
-    cut = _with(F.split(F.col(text), WORD_END), lambda parts: F.array_join(F.transform(kept, lambda at: F.get(parts, at)), ""))
+    hit = F.col("found.hit_words")
+    kept = F.array_except(F.sequence(F.lit(0), F.col("found.n_words").cast("int")), hit)
+    begins = F.array_intersect(F.transform(kept, lambda at: at + 1), hit)
+    # Even numbers stand for whole parts, odd ones for the marks at the start of a removed part.
+    pieces = F.array_sort(F.concat(F.transform(kept, lambda at: 2 * at), F.transform(begins, lambda at: 2 * at + 1)))
+
+    def piece(parts: Column, number: Column) -> Column:
+        part = F.get(parts, F.shiftright(number, 1))
+        return F.when(number % 2 == 0, part).otherwise(F.regexp_extract(part, SENTENCE_END, 0))
+
+    cut = _with(F.split(F.col(text), WORD_END), lambda parts: F.array_join(F.transform(pieces, lambda number: piece(parts, number)), ""))
     return marked.withColumn(text, F.when(F.size("found.hit_words") > 0, cut).otherwise(F.col(text))).drop("found")
 
 
