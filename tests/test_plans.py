@@ -6,6 +6,7 @@ import pytest
 
 from obsmart import jobs
 from obsmart.config import read_table
+from obsmart.plans import star as S
 from obsmart.plans import transform as TR
 from tests.conftest import data_dir
 
@@ -62,3 +63,13 @@ def test_stale_cities_parse_files_once(spark, capsys):
 
 def test_neighbours_never_stand_in_rows_of_pairs(spark, capsys):
     assert "Inner" not in plan_of(jobs.neighbour_temperature_check(spark, data_dir("sf0.01")), capsys)
+
+
+def test_rows_of_known_keys_are_dropped_before_first_rows_are_sought(spark, capsys):
+    staged = spark.createDataFrame([("01:00:00", "b"), ("02:00:00", "d"), ("02:00:00", "c"), (None, "e"), ("03:00:00", "f")], "time string, fetch_id string")
+    stored = spark.createDataFrame([("01:00:00",), ("01:00:00",), (None,)], "time string")
+    added = S.dimension_additions(staged, stored, "time", ["fetch_id"])
+    assert sorted((r.time, r.fetch_id) for r in added.collect()) == [("02:00:00", "c"), ("03:00:00", "f")]
+    plan = plan_of(added, capsys)
+    # The plan lists the last step first.
+    assert plan.index("Window") < plan.index("LeftAnti")
