@@ -9,13 +9,13 @@ at least one band of values; pairs that meet in a band are compared by their tru
 from __future__ import annotations
 
 import hashlib
-import math
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -31,9 +31,11 @@ BAND_VALUES = 7
 BANDS = PERMUTATIONS // BAND_VALUES
 #: Groups of up to so many texts are compared pair by pair.
 FEW = 16
-#: Sets whose sizes differ by less than this factor share a size level.
-LEVEL = 1.01
+#: So many nodes of each large group tell which shingles are frequent there.
+SAMPLE = 200
 NEAR = 0.8
+#: Texts that a task unpacks and compares at a time.
+UNPACKED = 500
 #: Bits of the filter that keeps sets of texts without a partner from being moved.
 FILTER_BITS = 1 << 23
 _rng = np.random.default_rng(5)
@@ -140,59 +142,71 @@ def _near(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(common >= NEAR * (F.size("a") + F.size("b") - common)).select("left", "right")
 
 
+def _frequent(rows: pa.Table) -> pa.Table:
+    """The shingles that several of one centre's nodes have, the rarest first."""
+    found, counts = np.unique(pc.list_flatten(rows["items"]).to_numpy(), return_counts=True)
+    several = counts > 1
+    ordered = found[several][np.lexsort((found[several], counts[several]))]
+    return pa.table({"centre": rows["centre"][:1], "often": pa.array([ordered], pa.list_(pa.int32()))})
+
+
 def _compared_with_centres(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Compare each node with the centre of its groups: ``node``, ``centre``, whether they are ``near``, ``keys`` for finer groups.
+    """Compare each node with the centre of its groups: ``node``, ``centre``, whether they are ``near``, ``size`` and ``keys`` for finer groups.
 
-    Two near sets of p and q shingles share at least NEAR / (1 + NEAR) * (p + q) of them, so with all shingles in one
-    order, the first few of both have one in common. Those outside the centre come first in that order: they are
-    what sets a text apart from the many around the centre. How many are needed depends on the sizes,
-    so there are separate keys for each pair of size levels.
+    Two near sets share most shingles, so with all shingles in one order, the first few of both have one in
+    common. Any order will do, and the rarest come first: what many texts around a centre share then hardly ever
+    brings two of them together. How rare a shingle is gets counted among ``SAMPLE`` nodes of each centre, which decides how many
+    pairs are compared but never which are found.
     """
-    level = F.floor(F.log(F.size("items")) / math.log(LEVEL)).cast("int")
-    levels = members.join(sets.select("node", level.alias("level")), "node").groupBy("centre").agg(F.collect_set("level").alias("levels"))
     pairs = members.where("node <> centre").distinct()
-    both = pairs.join(sets.toDF("node", "a"), "node").join(sets.toDF("centre", "b").join(levels, "centre"), "centre")
-    both = both.select("node", "centre", "levels", F.size("a").alias("p"), F.size("b").alias("q"), F.array_intersect("a", "b").alias("shared"), F.array_except("a", "b").alias("own"))
-    common = F.size("shared")
-    mine = F.floor(F.log("p") / math.log(LEVEL)).cast("int")
-
-    def keys(other: Column) -> Column:
-        least = F.pow(F.lit(LEVEL), other) * (1 - 1e-9)
-        needed = F.ceil(NEAR / (1 + NEAR) * (F.col("p") + least) - 1e-6)
-        first = F.slice(F.concat("own", "shared"), 1, F.greatest(F.lit(0), F.col("p") - needed + 1).cast("int"))
-        return F.transform(first, lambda item: F.xxhash64("centre", item, F.least(mine, other), F.greatest(mine, other)))
-
-    possible = F.filter("levels", lambda g: (F.pow(F.lit(LEVEL), g + 1) >= NEAR * F.col("p") * (1 - 1e-9)) & (F.pow(F.lit(LEVEL), g) * NEAR <= F.col("p") * (1 + 1e-9)))
-    near = common >= NEAR * (F.col("p") + F.col("q") - common)
-    return both.select("node", "centre", near.alias("near"), F.flatten(F.transform(possible, keys)).alias("keys"))
+    place = F.row_number().over(Window.partitionBy("centre").orderBy(F.xxhash64("node"), "node"))
+    some = pairs.withColumn("place", place).where(F.col("place") <= SAMPLE).select("centre", "node").join(sets, "node").select("centre", "items")
+    often = some.groupBy("centre").applyInArrow(_frequent, "centre long, often array<int>")
+    both = pairs.join(sets.toDF("node", "a"), "node").join(sets.toDF("centre", "b").join(often, "centre"), "centre")
+    p, q, common = F.size("a"), F.size("b"), F.size(F.array_intersect("a", "b"))
+    first = F.slice(F.concat(F.array_except("a", "often"), F.array_intersect("often", "a")), 1, (p - F.ceil(NEAR * p - 1e-6) + 1).cast("int"))
+    keys = F.transform(first, lambda item: F.xxhash64("centre", item))
+    return both.select("node", "centre", (common >= NEAR * (p + q - common)).alias("near"), p.alias("size"), keys.alias("keys"))
 
 
 def _across(groups: DataFrame) -> DataFrame:
-    """Pairs (left, right) of nodes that share a group (``key``) but no ``class``."""
-    other = groups.select("key", F.col("node").alias("right"), F.col("class").alias("apart"))
-    return groups.join(other, "key").where("node < right AND class <> apart").select(F.col("node").alias("left"), "right")
+    """Pairs (left, right) of nodes that share a finer group (``key``) but no ``class``, and may be near.
+
+    ``place`` is where the key's shingle stands in the order of the node's ``size`` shingles. Near sets of p and q shingles
+    share at least NEAR / (1 + NEAR) * (p + q) of them, and all these stand at or after the first one they share.
+    Nodes of the greatest class in a group only meet the others.
+    """
+    members = groups.select("node", "class").distinct().groupBy("class").agg(F.count("*").alias("n"))
+    greatest = groups.join(members, "class").groupBy("key").agg(F.max(F.struct("n", "class"))["class"].alias("main"), F.min("class").alias("c"), F.max("class").alias("d"))
+    # Groups that are one class are settled.
+    mixed = groups.join(greatest.where("c < d").select("key", "main"), "key").withColumn("main", F.col("class") == F.col("main")).checkpoint()
+    other = mixed.select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "class", "size", "place", "main")])
+    shared = NEAR / (1 + NEAR) * (F.col("size") + F.col("other_size")) - 1e-6
+    possible = (F.col("size") - F.col("place") >= shared) & (F.col("other_size") - F.col("other_place") >= shared)
+    once = F.col("other_main") | (F.col("node") < F.col("other_node"))
+    met = mixed.where(~F.col("main")).join(other, "key").where(once & (F.col("class") != F.col("other_class")) & possible)
+    return met.select(F.least("node", "other_node").alias("left"), F.greatest("node", "other_node").alias("right"))
 
 
 def _links(groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between near nodes that share a group (``key``, ``node``), enough of them to join all that are linked.
 
     Groups of up to ``FEW`` nodes are compared pair by pair. In a larger one all nodes are compared with its centre, the
-    node that meets most others. That joins most near copies; the rest are dealt to finer groups, and only nodes of
-    different classes still meet there. Many texts that are alike but not near can so cost more than in proportion to their number.
+    node that meets most others. That joins most near copies; the rest are dealt to finer groups by their rarest
+    shingles, and only nodes of different classes still meet there.
     """
     counts = groups.groupBy("key").agg(F.count("*").alias("n"))
     counted = groups.join(counts, "key").checkpoint()
-    pairs = _across(counted.where(F.col("n") <= FEW).withColumn("class", F.col("node")))
+    few = counted.where(F.col("n") <= FEW)
+    pairs = few.select("key", F.col("node").alias("left")).join(few.select("key", F.col("node").alias("right")), "key").where("left < right").select("left", "right")
     many = counted.where(F.col("n") > FEW)
     weight = many.groupBy("node").agg(F.sum("n").alias("weight"))
     centres = many.join(weight, "node").groupBy("key").agg(F.max_by("node", F.struct("weight", "node")).alias("centre"))
     compared = _compared_with_centres(many.join(centres, "key").select("node", "centre"), sets).checkpoint()
     links = _near(pairs, sets).union(compared.where("near").select("node", "centre")).checkpoint()
-    finer = compared.select("node", F.explode("keys").alias("key")).distinct()
-    classed = finer.join(components(links), "node", "left").select("key", "node", F.coalesce("component", "node").alias("class"))
-    # Groups that are one class are settled.
-    several = classed.groupBy("key").agg(F.min("class").alias("c"), F.max("class").alias("d")).where("c < d").select("key")
-    return links.union(_near(_across(classed.join(several, "key").checkpoint()), sets).checkpoint())
+    finer = compared.select("node", "size", F.posexplode("keys").alias("place", "key"))
+    classed = finer.join(components(links), "node", "left").withColumn("class", F.coalesce("component", "node")).drop("component")
+    return links.union(_near(_across(classed), sets).checkpoint())
 
 
 def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -229,11 +243,14 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each text with the row after it; rows marked as copied only serve the row before."""
     held = None
     for batch in batches:
-        table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-        for rows in table.to_batches():
-            count = rows.num_rows
-            held = rows.slice(count - 1)
-            own = np.flatnonzero(~rows.column("copied").to_numpy(zero_copy_only=False)[: count - 1])
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch] if held is None else [held, batch])
+        held = batch.take(pa.array([batch.num_rows - 1]))
+        # A few texts at a time are unpacked; each part begins with the row that ended the one before.
+        for at in range(0, table.num_rows - 1, UNPACKED):
+            rows = table.slice(at, UNPACKED + 1).combine_chunks().to_batches()[0]
+            own = np.flatnonzero(~rows.column("copied").to_numpy(zero_copy_only=False)[: rows.num_rows - 1])
             if not len(own):
                 continue
             strings = [zlib.decompress(t).decode() if t else "" for t in rows.column("text").to_pylist()]

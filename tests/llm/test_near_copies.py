@@ -66,3 +66,24 @@ def test_no_link_is_lost_in_a_group_of_alike_sets_that_are_mostly_not_near(spark
                 changed = True
     assert 1 < len(set(least)) < len(sets)
     assert [found.get(k, k) for k in range(len(sets))] == least
+
+
+def test_alike_sets_that_are_not_near_are_hardly_compared(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    # Each set has some of the base's items replaced, every item by one of two others, so edits are shared by many sets.
+    base, sets = np.arange(150), []
+    for _ in range(600):
+        edited = rng.random(150) < rng.choice([0.01, 0.15, 0.3])
+        unique = rng.random(150) < 0.5
+        other = np.where(unique, rng.integers(10_000, 2**30, 150), 1000 + base * 2 + rng.integers(0, 2, 150))
+        sets.append(sorted(set(np.where(edited, other, base).tolist())))
+    table = spark.createDataFrame(list(enumerate(sets)), "node long, items array<int>")
+    compared, near = [], minhash._near
+
+    def counted(pairs, stored):
+        compared.append(pairs.distinct().count())
+        return near(pairs, stored)
+
+    monkeypatch.setattr(minhash, "_near", counted)
+    minhash._links(table.selectExpr("0L AS key", "node"), table).count()
+    assert sum(compared) < 10 * len(sets)
