@@ -21,7 +21,11 @@ def write_feed(landing: DataFrame, feed_dir: str, slices: int = 8, then: Callabl
     whole: ``then`` is called after each slice, to run the stream until it has
     caught up. The folder exists afterwards even if there are no rows. Returns
     the number of slices.
+
+    A landing table is often stored in order of time, so a slice comes from a few of its
+    files only. Its rows are dealt out evenly, for writing them and for those who read the feed.
     """
+    tasks = landing.sparkSession.sparkContext.defaultParallelism
     timed = landing.select("object_key", "landed_ts", "body").withColumn(
         "_t", F.coalesce(clock.epoch_seconds(F.col("landed_ts")).cast("double"), F.lit(0.0))
     )
@@ -35,7 +39,7 @@ def write_feed(landing: DataFrame, feed_dir: str, slices: int = 8, then: Callabl
             part = part.where(F.col("_t") >= lo)
         if hi is not None:
             part = part.where(F.col("_t") < hi)
-        part.drop("_t").write.mode("append").parquet(feed_dir)
+        part.drop("_t").repartition(tasks, "object_key", "landed_ts").write.mode("append").parquet(feed_dir)
         written += 1
         if then is not None:
             then()

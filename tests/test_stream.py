@@ -110,3 +110,11 @@ def test_restart_mid_stream_equals_uninterrupted(spark, scratch):
     for table in ("dim_location", "ingest_metadata", "dim_date", "dim_time", "dim_weather_condition", "fact_weather"):
         ids = [r["id"] for r in parts.read(table).collect()]
         assert len(ids) == len(set(ids)), table
+
+
+def test_slices_of_a_table_in_order_of_time_are_dealt_out_evenly(spark, scratch):
+    rows = spark.range(0, 8000, 1, 8).selectExpr("CAST(id AS STRING) AS object_key", "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, 0, id) AS landed_ts", "'{}' AS body")
+    write_feed(rows, scratch + "/feed", 4)
+    files = spark.read.parquet(scratch + "/feed").groupBy("_metadata.file_name").count().collect()
+    assert len(files) == 4 * spark.sparkContext.defaultParallelism
+    assert max(r["count"] for r in files) < 2 * 8000 / len(files)
