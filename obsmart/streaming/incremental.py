@@ -32,7 +32,7 @@ LOGGED_STEPS = ("quarantine", "staging_weather")
 
 def prepare_rows(batch: DataFrame) -> DataFrame:
     """Landed objects of a micro-batch as observations with their violations."""
-    return TR.normalize(spread(batch), extra=("landed_ts",)).withColumn("violations", violation_list())
+    return TR.normalize(spread(batch), extra=("dt", "landed_ts")).withColumn("violations", violation_list())
 
 
 def load_micro_batch(wh: Warehouse, batch: DataFrame, steps: int | None = None, batch_id: int | None = None, stream: str = "") -> None:
