@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +31,10 @@ ARRIVAL_ORDER = ["landed_ts", "object_key"]
 LOGGED_STEPS = ("quarantine", "staging_weather")
 
 
+class LoadStopped(Exception):
+    """A load was asked to stop between two tables."""
+
+
 def prepare_rows(batch: DataFrame) -> DataFrame:
     """Landed objects of a micro-batch as observations with their violations."""
     return TR.normalize(spread(batch), extra=("dt", "landed_ts")).withColumn("violations", violation_list())
@@ -62,11 +67,20 @@ def load_micro_batch(wh: Warehouse, batch: DataFrame, steps: int | None = None,
 
 
 def start(
-    spark: SparkSession, stream: DataFrame, wh: Warehouse, checkpoint: str, continuous: bool = False
+    spark: SparkSession, stream: DataFrame, wh: Warehouse, checkpoint: str, continuous: bool = False, steps: int | None = None
 ) -> StreamingQuery:
-    """Start the load; with ``continuous`` it polls hourly, else it stops once caught up."""
+    """Start the load; with ``continuous`` it polls hourly, else it stops once caught up.
+
+    With ``steps`` it fails in its first micro-batch, after so many steps.
+    """
+
+    def load(files: DataFrame, epoch: int) -> None:
+        load_micro_batch(wh, files, steps, batch_id=epoch, stream=checkpoint)
+        if steps is not None:
+            raise LoadStopped(f"after {steps} steps")
+
     writer = (
-        stream.writeStream.foreachBatch(lambda df, epoch: load_micro_batch(wh, df, batch_id=epoch, stream=checkpoint))
+        stream.writeStream.foreachBatch(load)
         .option("checkpointLocation", checkpoint)
         .queryName(f"weather_load_{abs(hash(checkpoint)) % 10**8}")
     )
@@ -79,3 +93,12 @@ def run_until_caught_up(spark: SparkSession, stream: DataFrame, wh: Warehouse, c
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def run_until_stopped(spark: SparkSession, stream: DataFrame, wh: Warehouse, checkpoint: str, steps: int) -> None:
+    """Run the load until it fails in a micro-batch after ``steps`` steps, as a crash between two tables would."""
+    try:
+        start(spark, stream, wh, checkpoint, steps=steps).awaitTermination()
+    except StreamingQueryException as failed:
+        if LoadStopped.__name__ not in str(failed):
+            raise

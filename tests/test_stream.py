@@ -118,3 +118,14 @@ def test_slices_of_a_table_in_order_of_time_are_dealt_out_evenly(spark, scratch)
     files = spark.read.parquet(scratch + "/feed").groupBy("_metadata.file_name").count().collect()
     assert len(files) == 4 * spark.sparkContext.defaultParallelism
     assert max(r["count"] for r in files) < 2 * 8000 / len(files)
+
+
+def test_a_stopped_micro_batch_is_replayed_without_staging_twice(spark, scratch):
+    root = data_dir("sf0.001")
+    write_feed(read_table(spark, root, "raw_landing"), scratch + "/feed", 1)
+    once, stopped = (Warehouse(spark, f"{scratch}/{name}").seed(Star.stored(spark, root)) for name in ("once", "stopped"))
+    incremental.run_until_caught_up(spark, read_feed(spark, scratch + "/feed"), once, scratch + "/ck-once")
+    incremental.run_until_stopped(spark, read_feed(spark, scratch + "/feed"), stopped, scratch + "/ck", steps=3)
+    assert stopped.read("fact_weather").count() < once.read("fact_weather").count()
+    incremental.run_until_caught_up(spark, read_feed(spark, scratch + "/feed"), stopped, scratch + "/ck")
+    assert stopped.counts() == once.counts()
