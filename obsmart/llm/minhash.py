@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.storagelevel import StorageLevel
 
 from obsmart.config import read_table
 from obsmart.llm.components import components
@@ -31,7 +32,7 @@ BAND_VALUES = 7
 BANDS = PERMUTATIONS // BAND_VALUES
 #: Groups of up to so many texts are compared pair by pair.
 FEW = 16
-#: So many nodes of each large group tell which shingles are frequent there.
+#: So many nodes of each region of large groups tell which shingles are frequent there.
 SAMPLE = 200
 NEAR = 0.8
 #: Texts that a task unpacks and compares at a time.
@@ -112,7 +113,8 @@ def _banded(text: Column) -> Column:
 def _stored_sets(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """``node`` and ``items``, the set of shingles, for the given nodes and a few others.
 
-    Half of each hash is enough to compare two sets, and halves what is stored and moved.
+    Half of each hash is enough to compare two sets, and halves what is stored and moved. The sets are kept on disk,
+    dealt by ``node``, so that joins on it leave them where they are; the caller unpersists them.
     """
     places = nodes.select(F.pmod("node", F.lit(FILTER_BITS)).alias("place"))
     bits = places.groupBy(F.expr("place div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, CAST(place % 64 AS INT)))").alias("bits"))
@@ -121,15 +123,19 @@ def _stored_sets(nodes: DataFrame, texts: DataFrame) -> DataFrame:
         wanted[word] = found
 
     def run(column: pa.Array) -> pa.Array:
-        nodes, sets = [], []
+        nodes, sets, known = [], [], set()
         for found in shingle_sets(column):
             node = set_id(found)
             nodes.append(node)
-            sets.append(np.unique(found >> np.uint64(32)).astype(np.uint32).view(np.int32) if int(wanted[node % FILTER_BITS // 64]) >> (node % 64) & 1 else None)
+            needed = node not in known and int(wanted[node % FILTER_BITS // 64]) >> (node % 64) & 1
+            known.add(node)
+            sets.append(np.unique(found >> np.uint64(32)).astype(np.uint32).view(np.int32) if needed else None)
         return pa.StructArray.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.list_(pa.int32()))], ["node", "items"])
 
     described = texts.select(F.arrow_udf(run, "node long, items array<int>").asNondeterministic()("text").alias("s")).select("s.*")
-    return described.where("items IS NOT NULL").groupBy("node").agg(F.first("items").alias("items")).checkpoint()
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = described.where("items IS NOT NULL").repartition(partitions, "node")
+    return dealt.groupBy("node").agg(F.first("items").alias("items")).persist(StorageLevel.DISK_ONLY)
 
 
 def _near(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -143,43 +149,55 @@ def _near(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _frequent(rows: pa.Table) -> pa.Table:
-    """The shingles that several of one centre's nodes have, the rarest first."""
+    """The shingles that several of one region's nodes have, the rarest first."""
     found, counts = np.unique(pc.list_flatten(rows["items"]).to_numpy(), return_counts=True)
     several = counts > 1
     ordered = found[several][np.lexsort((found[several], counts[several]))]
-    return pa.table({"centre": rows["centre"][:1], "often": pa.array([ordered], pa.list_(pa.int32()))})
+    return pa.table({"region": rows["region"][:1], "often": pa.array([ordered], pa.list_(pa.int32()))})
 
 
-def _compared_with_centres(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Compare each node with the centre of its groups: ``node``, ``centre``, whether they are ``near``, ``size`` and ``keys`` for finer groups.
+def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``node``, ``region``, ``class`` and the class's number ``n`` of nodes, for regions that hold several classes.
+
+    A region is all large groups whose centres are of one class, and is named by that class.
+    """
+    own, centres = classes.toDF("node", "class"), classes.toDF("centre", "region")
+    placed = members.join(own, "node", "left").join(centres, "centre", "left")
+    placed = placed.select("node", F.coalesce("region", "centre").alias("region"), F.coalesce("class", "node").alias("class")).distinct().checkpoint()
+    mixed = placed.where("class <> region").select("region").distinct()
+    return placed.join(mixed, "region", "left_semi").join(placed.groupBy("class").agg(F.count("*").alias("n")), "class").select("node", "region", "class", "n")
+
+
+def _finer_groups(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Deal the nodes of each region to finer groups (``key``) by their rarest shingles, with the ``size`` of each set.
 
     Two near sets share most shingles, so with all shingles in one order, the first few of both have one in
-    common. Any order will do, and the rarest come first: what many texts around a centre share then hardly ever
-    brings two of them together. How rare a shingle is gets counted among ``SAMPLE`` nodes of each centre, which decides how many
-    pairs are compared but never which are found.
+    common. Any order will do, and the rarest come first: what many texts of a region share then hardly ever
+    brings two of them together. How rare a shingle is gets counted among ``SAMPLE`` nodes of each region, which decides how many
+    pairs are compared but never which are found. ``place`` is where the key's shingle stands in the order of the node's shingles.
     """
-    pairs = members.where("node <> centre").distinct()
-    place = F.row_number().over(Window.partitionBy("centre").orderBy(F.xxhash64("node"), "node"))
-    some = pairs.withColumn("place", place).where(F.col("place") <= SAMPLE).select("centre", "node").join(sets, "node").select("centre", "items")
-    often = some.groupBy("centre").applyInArrow(_frequent, "centre long, often array<int>")
-    both = pairs.join(sets.toDF("node", "a"), "node").join(sets.toDF("centre", "b").join(often, "centre"), "centre")
-    p, q, common = F.size("a"), F.size("b"), F.size(F.array_intersect("a", "b"))
-    first = F.slice(F.concat(F.array_except("a", "often"), F.array_intersect("often", "a")), 1, (p - F.ceil(NEAR * p - 1e-6) + 1).cast("int"))
-    keys = F.transform(first, lambda item: F.xxhash64("centre", item))
-    return both.select("node", "centre", (common >= NEAR * (p + q - common)).alias("near"), p.alias("size"), keys.alias("keys"))
+    rank = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("node"), "node"))
+    some = placed.withColumn("rank", rank).where(F.col("rank") <= SAMPLE).select("region", "node").join(sets, "node").select("region", "items")
+    often = some.groupBy("region").applyInArrow(_frequent, "region long, often array<int>")
+    known = placed.join(sets, "node").join(often, "region")
+    size = F.size("items")
+    ordered = F.concat(F.array_except("items", "often"), F.array_intersect("often", "items"))
+    first = F.slice(ordered, 1, (size - F.ceil(NEAR * size - 1e-6) + 1).cast("int"))
+    keys = F.transform(first, lambda item: F.xxhash64("region", item))
+    return known.select("node", "class", "n", size.alias("size"), F.posexplode(keys).alias("place", "key"))
 
 
 def _across(groups: DataFrame) -> DataFrame:
     """Pairs (left, right) of nodes that share a finer group (``key``) but no ``class``, and may be near.
 
-    ``place`` is where the key's shingle stands in the order of the node's ``size`` shingles. Near sets of p and q shingles
-    share at least NEAR / (1 + NEAR) * (p + q) of them, and all these stand at or after the first one they share.
-    Nodes of the greatest class in a group only meet the others.
+    Near sets of p and q shingles share at least NEAR / (1 + NEAR) * (p + q) of them, and all these stand at or after the
+    first one they share. Nodes of the greatest class in a group only meet the others.
     """
-    members = groups.select("node", "class").distinct().groupBy("class").agg(F.count("*").alias("n"))
-    greatest = groups.join(members, "class").groupBy("key").agg(F.max(F.struct("n", "class"))["class"].alias("main"), F.min("class").alias("c"), F.max("class").alias("d"))
+    group = Window.partitionBy("key")
+    greatest = F.max(F.struct("n", "class")).over(group)["class"]
+    marked = groups.withColumns({"main": F.col("class") == greatest, "c": F.min("class").over(group), "d": F.max("class").over(group)})
     # Groups that are one class are settled.
-    mixed = groups.join(greatest.where("c < d").select("key", "main"), "key").withColumn("main", F.col("class") == F.col("main")).checkpoint()
+    mixed = marked.where("c < d").select("key", "node", "class", "size", "place", "main").checkpoint()
     other = mixed.select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "class", "size", "place", "main")])
     shared = NEAR / (1 + NEAR) * (F.col("size") + F.col("other_size")) - 1e-6
     possible = (F.col("size") - F.col("place") >= shared) & (F.col("other_size") - F.col("other_place") >= shared)
@@ -192,8 +210,8 @@ def _links(groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between near nodes that share a group (``key``, ``node``), enough of them to join all that are linked.
 
     Groups of up to ``FEW`` nodes are compared pair by pair. In a larger one all nodes are compared with its centre, the
-    node that meets most others. That joins most near copies; the rest are dealt to finer groups by their rarest
-    shingles, and only nodes of different classes still meet there.
+    node that meets most others. That joins most near copies. Where a region of such groups still holds several classes,
+    its nodes are dealt to finer groups by their rarest shingles, and only nodes of different classes meet there.
     """
     counts = groups.groupBy("key").agg(F.count("*").alias("n"))
     counted = groups.join(counts, "key").checkpoint()
@@ -202,11 +220,10 @@ def _links(groups: DataFrame, sets: DataFrame) -> DataFrame:
     many = counted.where(F.col("n") > FEW)
     weight = many.groupBy("node").agg(F.sum("n").alias("weight"))
     centres = many.join(weight, "node").groupBy("key").agg(F.max_by("node", F.struct("weight", "node")).alias("centre"))
-    compared = _compared_with_centres(many.join(centres, "key").select("node", "centre"), sets).checkpoint()
-    links = _near(pairs, sets).union(compared.where("near").select("node", "centre")).checkpoint()
-    finer = compared.select("node", "size", F.posexplode("keys").alias("place", "key"))
-    classed = finer.join(components(links), "node", "left").withColumn("class", F.coalesce("component", "node")).drop("component")
-    return links.union(_near(_across(classed), sets).checkpoint())
+    members = many.join(centres, "key").where("node <> centre").select("centre", "node").distinct().checkpoint()
+    classes = components(_near(pairs.union(members), sets))
+    finer = _finer_groups(_unsettled(members, classes), sets)
+    return classes.union(_near(_across(finer), sets).checkpoint())
 
 
 def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -219,10 +236,12 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
     rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     marked = rows.select("key", _banded(F.col("text")).alias("s")).select("key", "s.*")
     nodes = marked.groupBy("node").agg(F.min("key").alias("least"), F.count("*").alias("n"), F.first("bands").alias("bands")).checkpoint()
-    spread = nodes.select("node", F.posexplode("bands").alias("band", "value")).select("node", F.xxhash64("band", "value").alias("key"))
+    spread = nodes.select("node", F.posexplode("bands").alias("band", "value")).select("node", F.xxhash64("band", "value").alias("key")).repartition("key")
     ends = spread.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     shared = spread.join(ends, "key").select("key", "node").checkpoint()
-    joined = components(_links(shared, _stored_sets(shared.select("node").distinct(), rows)))
+    sets = _stored_sets(shared.select("node").distinct(), rows)
+    joined = components(_links(shared, sets))
+    sets.unpersist()
     group = nodes.join(joined, "node", "left").where("n > 1 OR component IS NOT NULL").select("node", "least", F.coalesce("component", "node").alias("group"))
     return group.join(group.groupBy("group").agg(F.min("least").alias("class_id")), "group").select("node", "class_id")
 

@@ -87,3 +87,20 @@ def test_alike_sets_that_are_not_near_are_hardly_compared(spark, monkeypatch):
     monkeypatch.setattr(minhash, "_near", counted)
     minhash._links(table.selectExpr("0L AS key", "node"), table).count()
     assert sum(compared) < 20 * len(sets)
+
+
+def test_nodes_of_several_large_groups_are_dealt_to_finer_groups_once(spark, monkeypatch):
+    # Nodes 0 to 38 are compared with two centres, 39 and 40, which are near to each other; nodes 0 to 4 are near to none.
+    sets = [[*range(80), 1000 + k] if k > 4 else [*range(50), *range(2000 + 40 * k, 2030 + 40 * k)] for k in range(140)]
+    table = spark.createDataFrame(list(enumerate(sets)), "node long, items array<int>")
+    groups = [(0, k) for k in range(41)] + [(1, k) for k in range(40)] + [(2, k) for k in range(40, 140)]
+    dealt, across = [], minhash._across
+
+    def kept(finer):
+        dealt.extend(finer.select("node", "place").collect())
+        return across(finer)
+
+    monkeypatch.setattr(minhash, "_across", kept)
+    found = {r.node: r.component for r in components(minhash._links(spark.createDataFrame(groups, "key long, node long"), table)).collect()}
+    assert {r.node for r in dealt} >= set(range(39)) and len(dealt) == len(set(dealt))
+    assert [found.get(k, k) for k in range(140)] == [min(k, 5) for k in range(140)]
